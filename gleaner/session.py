@@ -34,6 +34,7 @@ def local_session(app: str = "gleaner", cores: str = "*", shuffle_partitions: in
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "16g")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.files.maxPartitionBytes", str(32 * 1024 * 1024))
     )
     spark = builder.getOrCreate()

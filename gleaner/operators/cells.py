@@ -249,3 +249,110 @@ def disambiguate_headers(header_cells: DataFrame, name_col: str = "name") -> Dat
     return header_cells.withColumn(
         name_col, F.when(k == 0, F.col(name_col)).otherwise(F.concat(F.col(name_col), F.lit("_"), k.cast("string")))
     )
+
+
+# ---------------------------------------------------------------------------
+# Records from header-paired cells, and content-based field inference
+# ---------------------------------------------------------------------------
+
+RECORD_FIELDS = ["name", "title", "email", "phone"]
+
+
+def cells_to_records(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rows below each table's header row paired with the header names by position.
+
+    ``headers(page_id, table_pos, hdr_row, col_pos, name)``. Pairs are cut to
+    the shorter of header and row (an inner join on position); rows with no
+    pair are dropped. Each staff field takes the value under the header named
+    exactly after it ('' when absent); ``profile_link_raw`` is the name
+    cell's link as written.
+    """
+    from gleaner.functions.text import staff_value
+
+    data = cells.join(headers.select("page_id", "table_pos", "hdr_row").distinct(), ["page_id", "table_pos"]).where(
+        (F.col("row_pos") > F.col("hdr_row")) & (F.col("tag") == "td")
+    )
+    pairs = data.join(headers.select("page_id", "table_pos", "col_pos", "name"), ["page_id", "table_pos", "col_pos"])
+    pairs = pairs.withColumn("value", staff_value(F.col("raw_text")))
+    aggs = [
+        F.coalesce(F.min_by("value", F.when(F.col("name") == f, F.col("col_pos"))), F.lit("")).alias(f)
+        for f in RECORD_FIELDS
+    ]
+    aggs.append(F.min_by("href", F.when(F.col("name") == "name", F.col("col_pos"))).alias("profile_link_raw"))
+    return pairs.groupBy("page_id", "table_pos", "row_pos").agg(*aggs)
+
+
+def infer_fields(cells: DataFrame) -> DataFrame:
+    """Data rows of tables with a header row, each role from its mapped column or inferred from content.
+
+    A role whose column is unmapped or beyond the row's last cell takes the
+    first cell that looks like it: an email address, a phone number (5+
+    digits), a title (role or sport word) or a name. Twitter has no
+    fallback.
+    """
+    from gleaner.functions.text import flag_email, flag_name, flag_phone, flag_title, staff_value
+
+    header = locate_header_row(cells).select("page_id", "table_pos", F.col("row_pos").alias("hdr_row"))
+    roles = map_columns(cells, locate_header_row(cells))
+    kinds = classify_rows(cells).where(F.col("kind") == "data").select("page_id", "table_pos", "row_pos")
+    data = (
+        cells.join(header, ["page_id", "table_pos"])
+        .where(F.col("row_pos") > F.col("hdr_row"))
+        .join(kinds, ["page_id", "table_pos", "row_pos"], "left_semi")
+        .join(roles, ["page_id", "table_pos"])
+        .withColumn("value", staff_value(F.col("raw_text")))
+    )
+    looks = {
+        "name": flag_name(F.col("text")),
+        "title": flag_title(F.col("text")),
+        "mail": flag_email(F.col("text")),
+        "phone": flag_phone(F.col("text")),
+    }
+    aggs = [F.max("col_pos").alias("last_col")]
+    for role in ["name", "title", "mail", "phone", "twitter"]:
+        aggs.append(F.first(f"{role}_col").alias(f"{role}_col"))
+        aggs.append(F.max(F.when(F.col("col_pos") == F.col(f"{role}_col"), F.col("value"))).alias(f"{role}_mapped"))
+        if role in looks:
+            aggs.append(F.min_by("value", F.when(looks[role], F.col("col_pos"))).alias(f"{role}_found"))
+    per_row = data.groupBy("page_id", "table_pos", "row_pos").agg(*aggs)
+
+    def pick(role: str, out: str):
+        mapped_ok = (F.col(f"{role}_col") >= 0) & (F.col(f"{role}_col") <= F.col("last_col"))
+        fallback = F.col(f"{role}_found") if role in looks else F.lit(None).cast("string")
+        return F.coalesce(F.when(mapped_ok, F.col(f"{role}_mapped")).otherwise(fallback), F.lit("")).alias(out)
+
+    return per_row.select(
+        "page_id", "table_pos", "row_pos",
+        pick("name", "name"), pick("title", "title"), pick("mail", "email"), pick("phone", "phone"),
+        pick("twitter", "twitter"),
+    )
+
+
+# ---------------------------------------------------------------------------
+# Headings before tables
+# ---------------------------------------------------------------------------
+
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "center")
+
+
+def nearest_heading(nodes: DataFrame) -> DataFrame:
+    """Each table (table_pos in document order) with the last non-blank heading that starts before it.
+
+    Tables and headings of a page are merged in document order and the last
+    heading is carried forward with one window per page, an as-of join
+    without any pairing of tables with headings.
+    """
+    heads = nodes.where(F.col("tag").isin(*HEADING_TAGS)).select("page_id", "node_id")
+    texts = inner_text(nodes, heads, within_tags=HEADING_TAGS).select(
+        "page_id", "node_id", collapse_ws(F.col("text")).alias("heading")
+    ).where(F.col("heading") != "")
+    tables = nodes.where(F.col("tag") == "table").select(
+        "page_id", "node_id", F.lit(None).cast("string").alias("heading"), F.lit(True).alias("is_table")
+    )
+    merged = texts.withColumn("is_table", F.lit(False)).unionByName(tables)
+    w = Window.partitionBy("page_id").orderBy("node_id").rowsBetween(Window.unboundedPreceding, 0)
+    carried = merged.withColumn("carried", F.last("heading", ignorenulls=True).over(w)).where(F.col("is_table"))
+    pos = F.row_number().over(Window.partitionBy("page_id").orderBy("node_id")) - 1
+    return carried.select(
+        "page_id", pos.cast("int").alias("table_pos"), F.coalesce("carried", F.lit("")).alias("heading")
+    )

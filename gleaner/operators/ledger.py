@@ -201,7 +201,7 @@ def fold_attempts(attempts: DataFrame) -> DataFrame:
     counted = live.join(first_terminal, "job_id").where(
         F.col("term_id").isNull() | (F.col("attempt_id") <= F.col("term_id"))
     )
-    last_fail = F.max_by(F.col("error"), F.when(~F.col("ok"), F.col("attempt_id")))
+    last_fail = F.max_by(F.nullif(F.col("error"), F.lit("")), F.when(~F.col("ok"), F.col("attempt_id")))
     term_row = F.max_by(F.struct("ok", "error", "ts"), F.when(F.col("attempt_id") == F.col("term_id"), F.col("attempt_id")))
     agg = counted.groupBy("job_id").agg(
         F.count("*").cast("long").alias("n_attempts"),

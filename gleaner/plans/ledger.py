@@ -99,3 +99,149 @@ def crawl_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.try_divide(F.col("done") * 100.0, F.col("jobs")), F.lit(0.0)).alias("pct_done"),
         F.coalesce(F.try_divide(F.col("dead") * 1.0, F.col("done") + F.col("dead")), F.lit(0.0)).alias("fail_rate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+LOAD_SEEDS_SQL = r"""
+SELECT DISTINCT school_id, school_name, regexp_replace(url, '^\s+|\s+$', '', 'g') AS url, is_enabled, table_type
+FROM seeds
+WHERE url IS NOT NULL AND regexp_replace(url, '^\s+|\s+$', '', 'g') <> '' AND is_enabled = 1
+"""
+
+BUILD_DIRECTORY_FRONTIER_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT school_id, school_name, regexp_replace(url, '^\s+|\s+$', '', 'g') AS url, is_enabled
+  FROM seeds
+  WHERE url IS NOT NULL AND regexp_replace(url, '^\s+|\s+$', '', 'g') <> '' AND is_enabled = 1
+)
+SELECT sha256(CAST(school_id AS VARCHAR) || chr(31) || url) AS job_id,
+       'directory' AS type,
+       CAST(json_object('id', school_id, 'name', school_name, 'url', url, 'is_enabled', is_enabled) AS VARCHAR) AS data,
+       CAST(0 AS INTEGER) AS retry_count,
+       CAST(0.0 AS DOUBLE) AS retry_delay
+FROM s
+"""
+
+WRITE_FILLED_SEEDS_SQL = r"""
+SELECT coalesce(school_id, 0) AS school_id, coalesce(school_name, '') AS school_name, coalesce(url, '') AS url,
+       coalesce(is_enabled, 0) AS is_enabled, coalesce(table_type, '') AS table_type
+FROM seeds
+"""
+
+STAFF_API_URLS_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT school_id, regexp_replace(regexp_replace(url, '^\s+|\s+$', '', 'g'), '[?#].*$', '') AS p
+  FROM seeds
+  WHERE table_type = 'type_b_c' AND url IS NOT NULL AND regexp_replace(url, '^\s+|\s+$', '', 'g') <> ''
+)
+SELECT school_id,
+       replace(CASE WHEN regexp_matches(p, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*$') THEN p || '/'
+                    ELSE regexp_replace(p, '[^/]*$', '') END
+               || 'api/v2/staff?$pageIndex=1&$pageSize=500&groupedByCategories=true', '/staff-directory', '') AS api_url
+FROM s
+"""
+
+SCHOOL_KEYWORD_TAGS_SQL = r"""
+SELECT DISTINCT school_id, school_name,
+       list_filter(regexp_split_to_array(coalesce(school_name, ''), '\s+'), lambda x: x IN (
+         'False', 'None', 'True', 'and', 'as', 'assert', 'async', 'await', 'break', 'class', 'continue',
+         'def', 'del', 'elif', 'else', 'except', 'finally', 'for', 'from', 'global', 'if', 'import', 'in',
+         'is', 'lambda', 'nonlocal', 'not', 'or', 'pass', 'raise', 'return', 'try', 'while', 'with', 'yield')) AS tags
+FROM seeds
+"""
+
+NEXT_FETCH_LIST_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT school_id, regexp_replace(url, '^\s+|\s+$', '', 'g') AS url
+  FROM seeds
+  WHERE url IS NOT NULL AND regexp_replace(url, '^\s+|\s+$', '', 'g') <> '' AND is_enabled = 1
+),
+o AS (
+  SELECT url, status, (status = 200 AND body IS NOT NULL) AS ok,
+         row_number() OVER (PARTITION BY url, (status = 200 AND body IS NOT NULL)
+                            ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM snapshots
+),
+per_url AS (
+  SELECT url, bool_or(ok) AS fetched, count(*) FILTER (WHERE NOT ok) AS n_failed,
+         max(status) FILTER (WHERE NOT ok AND rn = 1) AS last_status
+  FROM o GROUP BY url
+)
+SELECT s.school_id, s.url, coalesce(p.n_failed, 0) AS n_failed_fetches, CAST(p.last_status AS INTEGER) AS last_status
+FROM s LEFT JOIN per_url p USING (url)
+WHERE NOT coalesce(p.fetched, false)
+"""
+
+FETCH_OUTCOMES_BY_HOST_SQL = r"""
+WITH b AS (
+  SELECT lower(regexp_replace(regexp_replace(
+           regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*:)?(//([^/?#]*))?', 3), '^.*@', ''), ':[^:]*$', '')) AS host,
+         CASE WHEN status BETWEEN 200 AND 299 THEN '2xx' WHEN status BETWEEN 300 AND 399 THEN '3xx'
+              WHEN status BETWEEN 400 AND 499 THEN '4xx' WHEN status BETWEEN 500 AND 599 THEN '5xx'
+              ELSE 'none' END AS status_class,
+         url, strlen(body) AS nbytes, fetched_at
+  FROM snapshots
+)
+SELECT host, status_class, count(*) AS fetches, count(DISTINCT url) AS urls,
+       coalesce(sum(nbytes), 0) AS bytes, max(fetched_at) AS last_fetched
+FROM b GROUP BY host, status_class
+"""
+
+# The attempt-log fold shared by the three statements below.
+_JOB_STATE_CTE = r"""
+t AS (SELECT DISTINCT job_id, attempt_id, ts, n_rows, error FROM attempts),
+c AS (
+  SELECT *, ((error IS NULL OR error = '') AND coalesce(n_rows > 0, false)) AS ok FROM t
+),
+f AS (
+  SELECT *, (NOT ok AND (lower(coalesce(error, '')) LIKE '%closed%' OR lower(coalesce(error, '')) LIKE '%target%')) AS fatal,
+         sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER (PARTITION BY job_id ORDER BY attempt_id
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fail_no
+  FROM c
+),
+term AS (SELECT job_id, min(attempt_id) FILTER (WHERE ok OR fatal OR fail_no >= 4) AS term_id FROM f GROUP BY job_id),
+k AS (SELECT f.*, term.term_id FROM f JOIN term USING (job_id) WHERE term.term_id IS NULL OR f.attempt_id <= term.term_id),
+state AS (
+  SELECT job_id,
+         CASE WHEN max(term_id) IS NULL THEN 'retry' WHEN bool_or(ok AND attempt_id = term_id) THEN 'done' ELSE 'dead' END AS state,
+         count(*) AS n_attempts,
+         count(*) FILTER (WHERE NOT ok) AS n_failures,
+         CASE WHEN max(term_id) IS NULL THEN pow(2, count(*) FILTER (WHERE NOT ok)) * 3.0 END AS next_wait_s,
+         arg_max_null(nullif(error, ''), attempt_id) FILTER (WHERE NOT ok) AS last_error,
+         arg_max_null(error, attempt_id) FILTER (WHERE attempt_id = term_id) AS terminal_error,
+         arg_max_null(ts, attempt_id) FILTER (WHERE attempt_id = term_id) AS terminal_ts
+  FROM k GROUP BY job_id
+)
+"""
+
+JOB_RETRY_STATE_SQL = "WITH " + _JOB_STATE_CTE + r"""
+SELECT job_id, state, n_attempts, n_failures, next_wait_s, last_error FROM state
+"""
+
+RESUME_PENDING_JOBS_SQL = "WITH " + _JOB_STATE_CTE + r"""
+SELECT j.uuid, j.type, j.data, coalesce(s.n_failures, 0) AS n_failures, coalesce(s.n_failures, 0) > 0 AS is_retry
+FROM jobs j LEFT JOIN state s ON s.job_id = j.uuid
+WHERE j.type = 'directory' AND (s.state IS NULL OR s.state = 'retry')
+"""
+
+UPSERT_DEAD_LETTERS_SQL = "WITH " + _JOB_STATE_CTE + r""",
+fresh AS (
+  SELECT s.job_id AS job_uuid, coalesce(s.terminal_error, '') AS error_message,
+         CASE WHEN j.type = 'directory' THEN 'DirectoryJob' ELSE 'ProfileJob' END AS job_class,
+         s.terminal_ts AS created_at, CAST(NULL AS VARCHAR) AS job, 1 AS is_new
+  FROM state s LEFT JOIN jobs j ON j.uuid = s.job_id
+  WHERE s.state = 'dead'
+),
+both_ AS (
+  SELECT job_uuid, error_message, job_class, created_at, job, 0 AS is_new FROM failed_jobs
+  UNION ALL SELECT * FROM fresh
+)
+SELECT job_uuid, error_message, job_class, created_at, job FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_uuid ORDER BY created_at DESC, is_new DESC, error_message DESC) AS rn
+  FROM both_
+) WHERE rn = 1
+"""

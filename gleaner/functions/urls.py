@@ -73,6 +73,47 @@ def _remove_dots(segments: Column) -> Column:
     return F.when(tail.isin(".", ".."), F.concat(resolved, F.array(F.lit("")))).otherwise(resolved)
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
+
+    Resolution reuses each URL part several times; binding the parts keeps
+    the expression tree linear in size instead of repeating whole subtrees.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _resolve_parts(p: Column) -> Column:
+    """Resolved URL from the bound parts of a base and a relative reference."""
+    base_parts = F.split(p["bp"], "/")
+    base_dir = F.when(F.element_at(base_parts, -1) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)).otherwise(
+        base_parts
+    )
+
+    def merge(m):
+        n = F.size(m)
+        return F.filter(m, lambda x, i: (i == 0) | (i == n - 1) | (x != ""))
+
+    merged = _let(F.concat(base_dir, F.split(p["hp"], "/")), merge)
+    segments = F.when(p["hp"].startswith("/"), F.split(p["hp"], "/")).otherwise(merged)
+
+    def rebuild(joined):
+        path = F.when(joined == "", F.lit("/")).otherwise(joined)
+        path = F.when((p["ba"] != "") & ~path.startswith("/"), F.concat(F.lit("/"), path)).otherwise(path)
+        path = F.when(p["hp"] == "", p["bp"]).otherwise(path)
+        query = F.when(p["hp"] == "", F.when(p["hq"] != "", p["hq"]).otherwise(p["bq"])).otherwise(p["hq"])
+        prefix = F.when(p["ba"] != "", F.concat(p["bs"], F.lit("://"), p["ba"])).otherwise(
+            F.concat(p["bs"], F.lit(":"))
+        )
+        return F.concat(
+            prefix,
+            path,
+            F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+            F.when(p["hf"] != "", F.concat(F.lit("#"), p["hf"])).otherwise(F.lit("")),
+        )
+
+    return _let(F.array_join(_remove_dots(segments), "/"), rebuild)
+
+
 def resolve_url(base: Column, href: Column) -> Column:
     """Resolve ``href`` against ``base`` like ``urllib.parse.urljoin``.
 
@@ -81,40 +122,24 @@ def resolve_url(base: Column, href: Column) -> Column:
     the reference has none); other paths are merged and dot segments removed.
     Null ``href`` gives null.
     """
-    b = _clean(base)
-    h = _clean(href)
-    b_scheme, b_auth, b_path, b_query = scheme_of(b), authority_of(b), _part(b, 5), _part(b, 7)
-    h_path, h_query, h_frag = _part(h, 5), _part(h, 7), _part(h, 9)
 
-    base_parts = F.split(b_path, "/")
-    base_dir = F.when(F.element_at(base_parts, -1) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)).otherwise(
-        base_parts
-    )
-    merged = F.concat(base_dir, F.split(h_path, "/"))
-    n = F.size(merged)
-    merged = F.filter(merged, lambda x, i: (i == 0) | (i == n - 1) | (x != ""))
-    segments = F.when(h_path.startswith("/"), F.split(h_path, "/")).otherwise(merged)
-    joined = F.array_join(_remove_dots(segments), "/")
-    path = F.when(joined == "", F.lit("/")).otherwise(joined)
-    path = F.when((b_auth != "") & ~path.startswith("/"), F.concat(F.lit("/"), path)).otherwise(path)
-
-    query = F.when(h_path == "", F.when(h_query != "", h_query).otherwise(b_query)).otherwise(h_query)
-    path = F.when(h_path == "", b_path).otherwise(path)
-    prefix = F.when(b_auth != "", F.concat(b_scheme, F.lit("://"), b_auth)).otherwise(F.concat(b_scheme, F.lit(":")))
-    rebuilt = F.concat(
-        prefix,
-        path,
-        F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
-        F.when(h_frag != "", F.concat(F.lit("#"), h_frag)).otherwise(F.lit("")),
-    )
-    return (
-        F.when(href.isNull(), F.lit(None).cast("string"))
-        .when(base.isNull() | (b == ""), href)
-        .when(h == "", base)
-        .when(_has(h, r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
-        .when(h.startswith("//"), F.concat(b_scheme, F.lit(":"), h))
-        .otherwise(rebuilt)
-    )
+    def with_clean(c):
+        b, h = c["b"], c["h"]
+        parts = F.struct(
+            scheme_of(b).alias("bs"), authority_of(b).alias("ba"), _part(b, 5).alias("bp"), _part(b, 7).alias("bq"),
+            _part(h, 5).alias("hp"), _part(h, 7).alias("hq"), _part(h, 9).alias("hf"),
+        )
+        return (
+            F.when(c["raw_h"].isNull(), F.lit(None).cast("string"))
+            .when(c["raw_b"].isNull() | (b == ""), c["raw_h"])
+            .when(h == "", c["raw_b"])
+            .when(_has(h, r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
+            .when(h.startswith("//"), F.concat(scheme_of(b), F.lit(":"), h))
+            .otherwise(_let(parts, _resolve_parts))
+        )
+
+    cleaned = F.struct(base.alias("raw_b"), href.alias("raw_h"), _clean(base).alias("b"), _clean(href).alias("h"))
+    return _let(cleaned, with_clean)
 
 
 def concat_url(base: Column, href: Column) -> Column:

@@ -60,6 +60,7 @@ class PageSet:
         bodies = snapshots.select("page_id", "body").join(self.pages.select("page_id"), "page_id", "left_semi")
         self.nodes = parsed(bodies)
         self._cells = None
+        self._layouts = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, ok_status=(200,), html: bool = True,
@@ -77,6 +78,24 @@ class PageSet:
     def usable_html(cls, spark: SparkSession, data_dir: str, ok_status=(200,)) -> "PageSet":
         return cls.from_tables(spark, data_dir, ok_status, html=True)
 
+    @property
+    def layouts(self) -> DataFrame:
+        """``(url, page_id, layout)`` of every page, stored once."""
+        if self._layouts is None:
+            from gleaner.operators.layout import classify_layout
+
+            self._layouts = materialize(classify_layout(self.pages, self.nodes), "layouts")
+        return self._layouts
+
+    def layout_pages(self, layout: str) -> DataFrame:
+        """The pages of one layout."""
+        return self.pages.join(self.layouts.where(F.col("layout") == layout).select("page_id"), "page_id", "left_semi")
+
+    def layout_cells(self, layout: str) -> DataFrame:
+        """The cells of the pages of one layout, stored once."""
+        ids = self.layouts.where(F.col("layout") == layout).select("page_id")
+        return materialize(self.cells.join(ids, "page_id", "left_semi"), f"cells-{layout}")
+
     @property
     def cells(self) -> DataFrame:
         if self._cells is None:

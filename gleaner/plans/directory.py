@@ -45,41 +45,51 @@ def validate_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_layout(ps.pages, ps.nodes)
 
 
-def _layout_pages(ps: PageSet, layout: str) -> DataFrame:
-    kinds = classify_layout(ps.pages, ps.nodes).where(F.col("layout") == layout).select("page_id")
-    return ps.pages.join(kinds, "page_id", "left_semi")
+def extract_layout(ps: PageSet, layout: str) -> DataFrame:
+    """Staff rows of the pages of one layout, by that layout's extractor."""
+    pages = ps.layout_pages(layout)
+    cells = ps.layout_cells(layout)
+    if layout == "sections":
+        return D.extract_sections(pages, ps.nodes, cells)
+    if layout == "toggle":
+        return D.extract_toggle(pages, cells)
+    if layout == "category":
+        return D.extract_category_rows(pages, ps.nodes, cells)
+    return D.extract_roster(pages, cells)
 
 
 def extract_sections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff of pages whose staff-directory sections each hold a heading and a table."""
-    ps = PageSet.usable_html(spark, data_dir)
-    pages = _layout_pages(ps, "sections")
-    cells = ps.cells.join(pages.select("page_id"), "page_id", "left_semi")
-    return D.extract_sections(pages, ps.nodes, cells)
+    return extract_layout(PageSet.usable_html(spark, data_dir), "sections")
 
 
 def extract_toggle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff of toggle-view pages: one table per department."""
-    ps = PageSet.usable_html(spark, data_dir)
-    pages = _layout_pages(ps, "toggle")
-    cells = ps.cells.join(pages.select("page_id"), "page_id", "left_semi")
-    return D.extract_toggle(pages, cells)
+    return extract_layout(PageSet.usable_html(spark, data_dir), "toggle")
 
 
 def extract_category_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff of single-table pages where category rows open departments."""
-    ps = PageSet.usable_html(spark, data_dir)
-    pages = _layout_pages(ps, "category")
-    cells = ps.cells.join(pages.select("page_id"), "page_id", "left_semi")
-    return D.extract_category_rows(pages, ps.nodes, cells)
+    return extract_layout(PageSet.usable_html(spark, data_dir), "category")
 
 
 def extract_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff of roster tables whose first cell holds name and title on separate lines."""
-    ps = PageSet.usable_html(spark, data_dir)
-    pages = _layout_pages(ps, "roster")
-    cells = ps.cells.join(pages.select("page_id"), "page_id", "left_semi")
-    return D.extract_roster(pages, cells)
+    return extract_layout(PageSet.usable_html(spark, data_dir), "roster")
+
+
+TABLE_LAYOUTS = ("sections", "toggle", "category", "roster")
+
+
+def extract_staff(seeds: DataFrame, ps: PageSet) -> DataFrame:
+    """Staff of every seed's page, routed by the page's layout and stamped with the school."""
+    parts = [extract_layout(ps, kind).withColumn("layout", F.lit(kind)) for kind in TABLE_LAYOUTS]
+    staff = parts[0]
+    for p in parts[1:]:
+        staff = staff.unionByName(p)
+    return staff.join(seeds.select("url", "school_id", "school_name"), "url").select(
+        "school_id", "school_name", "url", "layout", *D.STAFF_COLUMNS[1:]
+    )
 
 
 def extract_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +102,4 @@ def extract_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seeds = load_seeds(read_table(spark, data_dir, "seeds"))
     ps = PageSet.from_tables(spark, data_dir, urls=seeds)
-    seed_pages = ps.pages.join(seeds.select("url", "school_id", "school_name"), "url")
-    layout = materialize(classify_layout(seed_pages, ps.nodes), "layouts")
-    parts = []
-    for kind in ("sections", "toggle", "category", "roster"):
-        kp = seed_pages.join(layout.where(F.col("layout") == kind).select("page_id"), "page_id", "left_semi")
-        cells = ps.cells.join(kp.select("page_id"), "page_id", "left_semi")
-        if kind == "sections":
-            part = D.extract_sections(kp, ps.nodes, cells)
-        elif kind == "toggle":
-            part = D.extract_toggle(kp, cells)
-        elif kind == "category":
-            part = D.extract_category_rows(kp, ps.nodes, cells)
-        else:
-            part = D.extract_roster(kp, cells)
-        parts.append(part.withColumn("layout", F.lit(kind)))
-    staff = parts[0]
-    for p in parts[1:]:
-        staff = staff.unionByName(p)
-    return staff.join(seed_pages.select("url", "school_id", "school_name"), "url").select(
-        "school_id", "school_name", "url", "layout", *D.STAFF_COLUMNS[1:]
-    )
-
+    return extract_staff(seeds, ps)

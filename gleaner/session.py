@@ -59,6 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+
+    Used for small intermediates that a plan reads several times: the plan
+    then reads stored rows instead of repeating the work that made them, and a
+    lost executor never re-runs that work.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
     base = ensure_checkpoint_dir(spark)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gleaner.operators.cells import table_cells_full
 from gleaner.operators.dom import shred_pages
-from gleaner.session import ensure_checkpoint_dir
+from gleaner.session import cut_lineage, ensure_checkpoint_dir
 from gleaner.sources.snapshots import usable_snapshot_keys, usable_snapshots
 from gleaner.sources.tables import read_table
 
@@ -26,11 +26,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage (a lost executor never re-runs the upstream work) and
     lets several branches of a plan read one stored copy.
     """
-    spark = df.sparkSession
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return cut_lineage(df, name)
 
 
 def output_path(spark: SparkSession, name: str) -> str:

@@ -59,15 +59,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def cut_lineage(df):
-    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+def cut_lineage(df, name: str = "stored"):
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and return it read back.
 
-    Used for small intermediates that a plan reads several times: the plan
-    then reads stored rows instead of repeating the work that made them, and a
+    Used for intermediates that a plan reads several times: the plan then
+    reads stored rows instead of repeating the work that made them, and a
     lost executor never re-runs that work.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -33,7 +33,8 @@ def usable_snapshot_keys(snapshots: DataFrame, ok_status: Iterable[int] = (200,)
         F.col("page_id"),
     )
     keys = [c for c in SNAPSHOT_COLUMNS if c != "body"]
-    row = F.struct(*[F.col(c) for c in keys], F.regexp_like(F.col("body"), F.lit(r"(?U)^\s*<")).alias("is_html"))
+    is_html = F.col("is_html") if "is_html" in snapshots.columns else F.regexp_like(F.col("body"), F.lit(r"(?U)^\s*<"))
+    row = F.struct(*[F.col(c) for c in keys], is_html.alias("is_html"))
     picked = candidates.groupBy("url").agg(F.max_by(row, rank).alias("s"))
     return picked.select(*[F.col("s")[c].alias(c) for c in keys + ["is_html"]])
 

@@ -103,3 +103,45 @@ def extract_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = load_seeds(read_table(spark, data_dir, "seeds"))
     ps = PageSet.from_tables(spark, data_dir, urls=seeds)
     return extract_staff(seeds, ps)
+
+
+def declared_seeds(spark: SparkSession, data_dir: str, types) -> DataFrame:
+    """Seeds declared with one of the older table types: (school_id, url trimmed, table_type).
+
+    The older sheet is read without the enabled filter: a declared type is
+    itself the request to read the page.
+    """
+    from gleaner.sources.snapshots import trimmed
+
+    seeds = read_table(spark, data_dir, "seeds")
+    url = trimmed(F.col("url"))
+    return (
+        seeds.where(F.col("table_type").isin(*types) & F.col("url").isNotNull() & (url != ""))
+        .select("school_id", url.alias("url"), "table_type")
+        .dropDuplicates(["school_id"])
+    )
+
+
+def extract_headed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff of type B pages: departments from the heading before each table; type_b_b splits name - title."""
+    from gleaner.operators.older_tables import extract_headed_tables
+
+    declared = declared_seeds(spark, data_dir, ["type_b", "type_b_b"])
+    ps = PageSet.from_tables(spark, data_dir, urls=declared)
+    combined = ps.pages.join(declared, "url").groupBy("page_id").agg(
+        F.max(F.col("table_type") == "type_b_b").alias("combined")
+    )
+    staff = extract_headed_tables(ps.pages, ps.nodes, ps.cells, combined)
+    schools = declared.groupBy("url").agg(F.min("school_id").alias("school_id"))
+    return staff.join(schools, "url").select(*D.STAFF_COLUMNS, "school_id")
+
+
+def extract_inline_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff of type A pages: headerless tables whose departments are one-cell rows."""
+    from gleaner.operators.older_tables import extract_inline_departments
+
+    declared = declared_seeds(spark, data_dir, ["type_a"])
+    ps = PageSet.from_tables(spark, data_dir, urls=declared)
+    staff = extract_inline_departments(ps.pages, ps.nodes, ps.cells)
+    schools = declared.groupBy("url").agg(F.min("school_id").alias("school_id"))
+    return staff.join(schools, "url").select(*D.STAFF_COLUMNS, "school_id")

@@ -76,12 +76,11 @@ def score_header(header: str | None) -> str | None:
     return best
 
 
-@F.pandas_udf("string")
-def score_headers_udf(headers: pd.Series) -> pd.Series:
+def _score_series(headers: pd.Series) -> pd.Series:
     return headers.map(score_header)
 
 
 def normalized_header(header: Column, first_pos: Column) -> Column:
     """Score a header column; an empty slug becomes ``column_<first_pos>`` (position of the first identical header)."""
-    scored = score_headers_udf(header)
+    scored = F.pandas_udf(_score_series, "string")(header)
     return F.when(scored == "", F.concat(F.lit("column_"), first_pos.cast("string"))).otherwise(scored)

@@ -64,7 +64,7 @@ def clean_cell(raw: Column) -> Column:
             ok = ok & ~x.contains(m)
         return ok
 
-    first_clean = F.element_at(F.filter(lines, clean_line), 1)
+    first_clean = F.try_element_at(F.filter(lines, clean_line), F.lit(1))
     return (
         F.when(email != "", email)
         .when(phone != "", phone)
@@ -114,7 +114,7 @@ def find_emails(raw: Column) -> Column:
     token that has any, space-joined; '' when none."""
     toks = tokens(raw)
     labelled = _after_label(toks, ["email:", "e"])
-    first_with = F.element_at(F.filter(toks, lambda t: F.regexp_like(t, F.lit(EMAIL_ANYWHERE))), 1)
+    first_with = F.try_element_at(F.filter(toks, lambda t: F.regexp_like(t, F.lit(EMAIL_ANYWHERE))), F.lit(1))
     found = F.array_join(F.regexp_extract_all(first_with, F.lit(EMAIL_ANYWHERE), 0), " ")
     return F.coalesce(labelled, F.when(first_with.isNotNull(), found), F.lit(""))
 
@@ -128,7 +128,7 @@ def find_phones(raw: Column) -> Column:
     token with five or more digits, whole; '' when none."""
     toks = tokens(raw)
     labelled = _after_label(toks, ["phone:", "phone number:", "p"])
-    digits = F.element_at(F.filter(toks, lambda t: F.regexp_count(t, F.lit(r"\d")) >= 5), 1)
+    digits = F.try_element_at(F.filter(toks, lambda t: F.regexp_count(t, F.lit(r"\d")) >= 5), F.lit(1))
     return F.coalesce(labelled, digits, F.lit(""))
 
 

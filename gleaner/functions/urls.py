@@ -69,7 +69,7 @@ def _remove_dots(segments: Column) -> Column:
         return F.when(seg == "..", popped).when(seg == ".", acc).otherwise(F.concat(acc, F.array(seg)))
 
     resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
-    tail = F.element_at(segments, -1)
+    tail = F.try_element_at(segments, F.lit(-1))
     return F.when(tail.isin(".", ".."), F.concat(resolved, F.array(F.lit("")))).otherwise(resolved)
 
 
@@ -79,13 +79,13 @@ def _let(value: Column, body) -> Column:
     Resolution reuses each URL part several times; binding the parts keeps
     the expression tree linear in size instead of repeating whole subtrees.
     """
-    return F.element_at(F.transform(F.array(value), body), 1)
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
 
 
 def _resolve_parts(p: Column) -> Column:
     """Resolved URL from the bound parts of a base and a relative reference."""
     base_parts = F.split(p["bp"], "/")
-    base_dir = F.when(F.element_at(base_parts, -1) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)).otherwise(
+    base_dir = F.when(F.try_element_at(base_parts, F.lit(-1)) != "", F.slice(base_parts, 1, F.size(base_parts) - 1)).otherwise(
         base_parts
     )
 

@@ -70,7 +70,7 @@ def table_cells_full(nodes: DataFrame) -> DataFrame:
             nearest_ancestor_index(["table"]).alias("t_idx"),
             nearest_ancestor(["tr"]).alias("row_id"),
             nearest_ancestor_index(["tr"]).alias("r_idx"),
-            F.when(sec_idx > 0, F.element_at("path", sec_idx)).otherwise(F.lit("")).alias("section"),
+            F.when(sec_idx > 0, F.try_element_at(F.col("path"), sec_idx)).otherwise(F.lit("")).alias("section"),
         )
         .where(F.col("table_id").isNotNull() & (F.col("r_idx") > F.col("t_idx")))
     )

@@ -297,7 +297,7 @@ def nearest_ancestor(tags) -> Column:
     """Id of the nearest enclosing element whose tag is in ``tags``, or null."""
     tags = list(tags)
     k = F.array_position(F.reverse(F.transform(F.col("path"), lambda t: t.isin(tags))), F.lit(True))
-    return F.when(k > 0, F.element_at(F.col("ancestors"), (F.size("ancestors") - k + 1).cast("int")))
+    return F.when(k > 0, F.try_element_at(F.col("ancestors"), (F.size("ancestors") - k + 1).cast("int")))
 
 
 def nearest_ancestor_index(tags) -> Column:

@@ -19,7 +19,7 @@ def layout_markers(nodes: DataFrame) -> DataFrame:
     """Per page: the marker counts that both classification and validation read."""
     els = nodes.where(F.col("tag") != TEXT)
     sd_section = (F.col("tag") == "section") & class_is("staff-directory")
-    parent_tag = F.element_at(F.col("path"), -1)
+    parent_tag = F.try_element_at(F.col("path"), F.lit(-1))
     heading_in_section = is_heading() & (parent_tag == "section")
     return els.groupBy("page_id").agg(
         F.count_if(F.coalesce(attr("id").contains("_viewType_table"), F.lit(False))).alias("n_toggle_ids"),

@@ -145,3 +145,24 @@ def extract_inline_departments_job(spark: SparkSession, data_dir: str) -> DataFr
     staff = extract_inline_departments(ps.pages, ps.nodes, ps.cells)
     schools = declared.groupBy("url").agg(F.min("school_id").alias("school_id"))
     return staff.join(schools, "url").select(*D.STAFF_COLUMNS, "school_id")
+
+
+RECIPE_OUTPUT = ["url", "row_seq", "department", "name", "title", "email", "phone", "profile_link", "recipe"]
+
+
+def extract_with_recipes_job(spark: SparkSession, data_dir: str, recipes: DataFrame | None = None) -> DataFrame:
+    """Staff records of card and list pages read by the recipe table, before dropping non-people."""
+    from gleaner.operators.recipes import default_recipes, extract_with_recipes
+
+    ps = PageSet.usable_html(spark, data_dir)
+    table = recipes if recipes is not None else default_recipes(spark)
+    return extract_with_recipes(ps.pages, ps.nodes, table).select(*RECIPE_OUTPUT)
+
+
+def filter_people_job(spark: SparkSession, data_dir: str, recipes: DataFrame | None = None) -> DataFrame:
+    """Card-page staff records with non-people dropped by each recipe's filters."""
+    from gleaner.operators.recipes import default_recipes, extract_with_recipes, filter_people
+
+    ps = PageSet.usable_html(spark, data_dir)
+    table = recipes if recipes is not None else default_recipes(spark)
+    return filter_people(extract_with_recipes(ps.pages, ps.nodes, table)).select(*RECIPE_OUTPUT)

@@ -267,3 +267,26 @@ def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.pages.select("page_id", "url").join(texts, "page_id", "left").select(
         "url", "page_id", F.coalesce("text", F.lit("")).alias("text")
     )
+
+
+# Default selection of the select_nodes job: the rows of tables inside staff-directory sections.
+DEFAULT_SELECTION = [
+    {"tag": "section", "classes": ["staff-directory"]},
+    {"tag": "table", "axis": "descendant"},
+    {"tag": "tr", "axis": "descendant"},
+]
+
+
+def select_nodes_job(spark: SparkSession, data_dir: str, steps=None) -> DataFrame:
+    """The nodes of every usable page matched by a chain of selection steps, with their text."""
+    from gleaner.operators.dom import collapse_ws, inner_text
+    from gleaner.operators.select import Step, select_nodes
+
+    ps = _page_set(spark, data_dir)
+    chain = [Step(**s) for s in (steps or DEFAULT_SELECTION)]
+    matched = select_nodes(ps.nodes, chain)
+    texts = inner_text(ps.nodes, matched.select("page_id", "node_id"))
+    tags = ps.nodes.select("page_id", "node_id", "tag")
+    return _with_url(ps, matched.join(tags, ["page_id", "node_id"]).join(texts, ["page_id", "node_id"])).select(
+        "url", "page_id", "node_id", "scope_id", "tag", collapse_ws(F.col("text")).alias("text")
+    )

@@ -57,6 +57,7 @@ class PageSet:
         self.nodes = parsed(bodies)
         self._cells = None
         self._layouts = None
+        self._cells_by_layout = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, ok_status=(200,), html: bool = True,
@@ -87,10 +88,22 @@ class PageSet:
         """The pages of one layout."""
         return self.pages.join(self.layouts.where(F.col("layout") == layout).select("page_id"), "page_id", "left_semi")
 
+    @property
+    def cells_by_layout(self) -> DataFrame:
+        """The cell table tagged with each page's layout, stored once and partitioned by layout,
+        so an extractor reads only the files of its own layout."""
+        if self._cells_by_layout is None:
+            cells = self._cells if self._cells is not None else table_cells_full(self.nodes)
+            tagged = cells.join(self.layouts.select("page_id", "layout"), "page_id")
+            spark = self.pages.sparkSession
+            path = output_path(spark, "cells-by-layout")
+            tagged.write.partitionBy("layout").parquet(path)
+            self._cells_by_layout = spark.read.schema(tagged.schema).parquet(path)
+        return self._cells_by_layout
+
     def layout_cells(self, layout: str) -> DataFrame:
-        """The cells of the pages of one layout, stored once."""
-        ids = self.layouts.where(F.col("layout") == layout).select("page_id")
-        return materialize(self.cells.join(ids, "page_id", "left_semi"), f"cells-{layout}")
+        """The cells of the pages of one layout."""
+        return self.cells_by_layout.where(F.col("layout") == layout).drop("layout")
 
     @property
     def cells(self) -> DataFrame:

@@ -166,3 +166,52 @@ def filter_people_job(spark: SparkSession, data_dir: str, recipes: DataFrame | N
     ps = PageSet.usable_html(spark, data_dir)
     table = recipes if recipes is not None else default_recipes(spark)
     return filter_people(extract_with_recipes(ps.pages, ps.nodes, table)).select(*RECIPE_OUTPUT)
+
+
+def _staff_from(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Staff of the seeds' usable HTML pages among the given snapshots."""
+    from gleaner.sources.snapshots import usable_snapshot_keys
+
+    keys = usable_snapshot_keys(snapshots).where(F.col("is_html")).drop("is_html")
+    keys = keys.join(seeds.select("url").distinct(), "url", "left_semi")
+    return extract_staff(seeds, PageSet(snapshots, keys))
+
+
+def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None, school_ids=None,
+                                out: str | None = None) -> DataFrame:
+    """Refresh a saved staff table school by school.
+
+    The saved table is the staff extracted from the fetches made before
+    ``as_of`` (default: 30 days into the crawl). The listed schools (default:
+    every school whose usable page changed since) lose all their saved rows
+    and get the rows extracted from their latest pages; other schools keep
+    theirs. The result is written to a new table (overwrite) and read back.
+    """
+    import datetime as dt
+
+    from gleaner.plans.common import output_path
+    from gleaner.plans.ledger import load_seeds
+    from gleaner.sources.sinks import replace_by_key, write_table
+    from gleaner.sources.snapshots import usable_snapshot_keys
+
+    seeds = load_seeds(read_table(spark, data_dir, "seeds"))
+    snapshots = read_table(spark, data_dir, "snapshots")
+    if as_of is None:
+        first = snapshots.agg(F.min("fetched_at")).first()[0]
+        as_of = (first or dt.datetime(1970, 1, 1)) + dt.timedelta(days=30)
+    earlier = snapshots.where(F.col("fetched_at") < F.lit(as_of))
+    saved = materialize(_staff_from(seeds, earlier), "staff-saved")
+    if school_ids is None:
+        then = usable_snapshot_keys(earlier).select("url", F.col("page_id").alias("then_id"))
+        now = usable_snapshot_keys(snapshots).select("url", F.col("page_id").alias("now_id"))
+        changed = now.join(then, "url", "left").where(
+            F.col("then_id").isNull() | (F.col("then_id") != F.col("now_id"))
+        )
+        listed = seeds.join(changed, "url", "left_semi").select("school_id").distinct()
+    else:
+        listed = spark.createDataFrame([(int(s),) for s in school_ids], "school_id long")
+    fresh = _staff_from(seeds.join(listed, "school_id", "left_semi"), snapshots)
+    replaced = replace_by_key(saved, fresh, ["school_id"], drop_keys=listed)
+    target = out or output_path(spark, "staff")
+    write_table(replaced, target, mode="overwrite")
+    return spark.read.schema(replaced.schema).parquet(target)

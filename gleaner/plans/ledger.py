@@ -28,7 +28,7 @@ def write_filled_seeds_job(spark: SparkSession, data_dir: str, out: str | None =
     target = out or output_path(spark, "filled_seeds")
     filled = L.fill_seed_nulls(read_table(spark, data_dir, "seeds"))
     write_table(filled, target, mode="overwrite")
-    return spark.read.parquet(target)
+    return spark.read.schema(filled.schema).parquet(target)
 
 
 def staff_api_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def upsert_dead_letters_job(spark: SparkSession, data_dir: str, out: str | None
     merged = L.upsert_dead_letters(read_table(spark, data_dir, "failed_jobs"), new)
     target = out or output_path(spark, "dead_letters")
     write_table(merged, target, mode="overwrite")
-    return spark.read.parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)
 
 
 def crawl_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,4 +71,4 @@ def enrich_staff_profiles_job(spark: SparkSession, data_dir: str, out: str | Non
     )
     target = out or output_path(spark, "enriched_profiles")
     write_table(enriched, target, mode="overwrite")
-    return spark.read.parquet(target)
+    return spark.read.schema(enriched.schema).parquet(target)

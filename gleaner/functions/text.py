@@ -213,3 +213,35 @@ def split_pair(text: Column, sep: str, swap: bool = False):
     before = strip(F.when(pos > 0, F.substring(text, F.lit(1), pos - 1)))
     after = strip(F.when(pos > 0, F.substr(text, pos + len(sep))))
     return (after, before) if swap else (before, after)
+
+
+# "City, ST 12345" or "City ST 12345-6789" at the end of an address block.
+CITY_STATE_ZIP = r"(?U)^(.*?),?\s+([A-Z]{2})\s+(\d{5}(?:-\d{4})?)\s*$"
+# "... located in City, ST" or "... is in City, ST" in prose.
+LOCATED_IN = r"(?U)(?:located in|is in)\s+([^,.]+),\s*([A-Z][A-Za-z. ]+?)(?:[.,]|$)"
+# A hometown "City, ST" (or "City, State").
+HOMETOWN = r"(?U)^\s*([^,]+),\s*(.+?)\s*$"
+
+
+def parse_location(lines: Column, style: str = "block") -> list[Column]:
+    """Street, city, state and ZIP from an address given as an array of lines.
+
+    ``block``: the last line is "City, ST ZIP" and the lines before it are the
+    street; ``prose``: "located in City, ST" inside a sentence; ``hometown``:
+    "City, ST" with no street or ZIP. Missing parts are ''. States are trimmed.
+    """
+    text = F.array_join(lines, " ")
+    if style == "prose":
+        city, state = F.regexp_extract(text, LOCATED_IN, 1), F.regexp_extract(text, LOCATED_IN, 2)
+        street, zip_code = F.lit(""), F.lit("")
+    elif style == "hometown":
+        city, state = F.regexp_extract(text, HOMETOWN, 1), F.regexp_extract(text, HOMETOWN, 2)
+        street, zip_code = F.lit(""), F.lit("")
+    else:
+        last = F.coalesce(F.try_element_at(lines, F.lit(-1)), F.lit(""))
+        city = F.regexp_extract(last, CITY_STATE_ZIP, 1)
+        state = F.regexp_extract(last, CITY_STATE_ZIP, 2)
+        zip_code = F.regexp_extract(last, CITY_STATE_ZIP, 3)
+        street = F.array_join(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), ", ")
+    return [strip(street).alias("street"), strip(city).alias("city"), strip(state).alias("state"),
+            strip(zip_code).alias("zip")]

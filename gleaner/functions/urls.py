@@ -165,3 +165,47 @@ def is_internal(href: Column, page_url: Column) -> Column:
     return F.when(F.coalesce(href, F.lit("")) == "", F.lit(False)).when(~href.startswith("http"), F.lit(True)).otherwise(
         same
     )
+
+
+# Id patterns read from link paths and queries (group 1 is the id).
+URL_KEY_PATTERNS = {
+    "team_id": r"player-stats/([^/?#]+)/",          # hockey skater statistics: /player-stats/<team>/<season>
+    "season_id": r"player-stats/[^/?#]+/([^/?#]+)",
+    "player_id": r"/player/([^/?#]+)",               # hockey player profile: /player/<id>/...
+    "conf_id": r"[?&]id=([^&#]*)",                   # conference and member pages: ?id=<id>
+    "listing_id": r"listing/([^?#]+)",               # member listing: /listing/<id>/
+    "team_slug": r"teams/([^?#]+)",                  # member team page: /teams/<slug>/
+    "profile_id": r"/staff-directory/[^/?#]+/([0-9]+)",  # staff profile: /staff-directory/<slug>/<id>
+}
+
+
+def url_keys(url: Column) -> list[Column]:
+    """Ids found in a URL's path and query, one column per kind ('' when absent); slashes removed
+    from listing and team ids."""
+    out = []
+    for name, pattern in URL_KEY_PATTERNS.items():
+        value = F.regexp_extract(url, pattern, 1)
+        if name in ("listing_id", "team_slug"):
+            value = F.regexp_replace(value, "/", "")
+        out.append(value.alias(name))
+    return out
+
+
+# Social sites recognised in links: output column and the host pattern of its links.
+SOCIAL_SITES = [
+    ("facebook_group", r"facebook\.com/groups/"),
+    ("facebook", r"facebook\.com/"),
+    ("x", r"(twitter\.com|//x\.com|\.x\.com)/"),
+    ("instagram", r"instagram\.com/"),
+    ("youtube", r"(youtube\.com|youtu\.be)/"),
+]
+
+
+def social_kind(href: Column, label: Column) -> Column:
+    """Which social column a link fills: by its href, or 'website' when its label says so."""
+    h = F.lower(F.coalesce(href, F.lit("")))
+    kind = None
+    for name, pattern in SOCIAL_SITES:
+        kind = (F.when(F.regexp_like(h, F.lit(pattern)), F.lit(name)) if kind is None
+                else kind.when(F.regexp_like(h, F.lit(pattern)), F.lit(name)))
+    return kind.when(F.lower(F.coalesce(label, F.lit(""))).contains("website"), F.lit("website"))

@@ -290,3 +290,57 @@ def select_nodes_job(spark: SparkSession, data_dir: str, steps=None) -> DataFram
     return _with_url(ps, matched.join(tags, ["page_id", "node_id"]).join(texts, ["page_id", "node_id"])).select(
         "url", "page_id", "node_id", "scope_id", "tag", collapse_ws(F.col("text")).alias("text")
     )
+
+
+def url_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids carried by the URLs of stored fetches and of page links: team, season, player, conference,
+    member listing, team slug and staff profile ids."""
+    from gleaner.functions.urls import resolve_url, url_keys
+    from gleaner.sources.tables import read_table
+
+    ps = _page_set(spark, data_dir)
+    fetched = read_table(spark, data_dir, "snapshots").select("url").distinct()
+    anchors = ps.nodes.where((F.col("tag") == "a") & attr("href").isNotNull()).select("page_id", attr("href").alias("href"))
+    linked = _with_url(ps, anchors.distinct()).select(resolve_url(F.col("url"), F.col("href")).alias("url"))
+    urls = fetched.unionByName(linked).distinct()
+    return urls.select("url", *url_keys(F.col("url")))
+
+
+def pivot_social_links_job(spark: SparkSession, data_dir: str, first_wins: bool = False) -> DataFrame:
+    """Per page, its website, Facebook, Facebook group, X, Instagram and YouTube links
+    (the last link of each kind in document order, or the first with ``first_wins``)."""
+    from gleaner.functions.urls import resolve_url, social_kind
+    from gleaner.operators.dom import inner_text
+
+    ps = _page_set(spark, data_dir)
+    anchors = ps.nodes.where((F.col("tag") == "a") & attr("href").isNotNull()).select(
+        "page_id", "node_id", attr("href").alias("href"), attr("title").alias("title")
+    )
+    labels = inner_text(ps.nodes, anchors.select("page_id", "node_id"), within_tags=["a"])
+    links = anchors.join(labels, ["page_id", "node_id"]).withColumn(
+        "kind", social_kind(F.col("href"), F.concat_ws(" ", F.col("title"), F.col("text")))
+    ).where(F.col("kind").isNotNull())
+    links = _with_url(ps, links).withColumn("link", resolve_url(F.col("url"), F.col("href")))
+    order = -F.col("node_id") if first_wins else F.col("node_id")
+    kinds = ["website", "facebook", "facebook_group", "x", "instagram", "youtube"]
+    return links.groupBy("url").agg(
+        *[F.max_by(F.when(F.col("kind") == k, F.col("link")), F.when(F.col("kind") == k, order)).alias(k)
+          for k in kinds]
+    )
+
+
+def parse_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street, city, state and ZIP of every address block of every usable page (its lines are the
+    block's text pieces)."""
+    from gleaner.functions.text import parse_location, strip
+
+    ps = _page_set(spark, data_dir)
+    blocks = ps.nodes.where(F.col("tag") == "address").select("page_id", F.col("node_id").alias("block_id"))
+    pieces = ps.nodes.where(F.col("tag") == TEXT).select(
+        "page_id", "node_id", strip(F.col("text")).alias("piece"), F.explode("ancestors").alias("block_id")
+    ).where(F.col("piece") != "")
+    lines = pieces.join(blocks, ["page_id", "block_id"]).groupBy("page_id", "block_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("node_id", "piece"))), lambda s: s["piece"]).alias("lines")
+    )
+    return _with_url(ps, lines).select("url", "block_id", F.array_join("lines", " | ").alias("text"),
+                                       *parse_location(F.col("lines")))

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.cells import table_cells_full
 from gleaner.operators.dom import shred_pages
 from gleaner.session import cut_lineage, ensure_checkpoint_dir
-from gleaner.sources.snapshots import usable_snapshot_keys, usable_snapshots
+from gleaner.sources.snapshots import html_only, usable_snapshot_keys, usable_snapshots
 from gleaner.sources.tables import read_table
 
 
@@ -52,9 +54,13 @@ class PageSet:
     """
 
     def __init__(self, snapshots: DataFrame, keys: DataFrame):
-        self.pages = materialize(keys, "pages")
-        bodies = snapshots.select("page_id", "body").join(self.pages.select("page_id"), "page_id", "left_semi")
-        self.nodes = parsed(bodies)
+        pages = materialize(keys, "pages")
+        bodies = snapshots.select("page_id", "body").join(pages.select("page_id"), "page_id", "left_semi")
+        self._init(pages, parsed(bodies))
+
+    def _init(self, pages: DataFrame, nodes: DataFrame) -> None:
+        self.pages = pages
+        self.nodes = nodes
         self._cells = None
         self._layouts = None
         self._cells_by_layout = None
@@ -62,14 +68,28 @@ class PageSet:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, ok_status=(200,), html: bool = True,
                     urls: DataFrame | None = None) -> "PageSet":
-        """The usable page of every URL (optionally only HTML bodies, optionally only the given URLs)."""
+        """The usable page of every URL (optionally only HTML bodies, optionally only the given URLs).
+
+        Candidate fetches are narrowed to the given URLs first, the usable
+        fetch of each URL is chosen with its body in one aggregate (one read of
+        the bodies), and the choice is kept on the executors only while its
+        keys are stored and its bodies parsed.
+        """
         snapshots = read_table(spark, data_dir, "snapshots")
-        keys = usable_snapshot_keys(snapshots, ok_status)
-        if html:
-            keys = keys.where(F.col("is_html"))
+        ok = [int(s) for s in ok_status]
+        candidates = snapshots.where(F.col("status").isin(ok) & F.col("body").isNotNull())
         if urls is not None:
-            keys = keys.join(urls.select("url").distinct(), "url", "left_semi")
-        return cls(snapshots, keys.drop("is_html"))
+            candidates = candidates.join(urls.select("url").distinct(), "url", "left_semi")
+        chosen = usable_snapshots(candidates, ok_status)
+        if html:
+            chosen = html_only(chosen)
+        chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            page_set = cls.__new__(cls)
+            page_set._init(materialize(chosen.drop("body"), "pages"), parsed(chosen.select("page_id", "body")))
+        finally:
+            chosen.unpersist()
+        return page_set
 
     @classmethod
     def usable_html(cls, spark: SparkSession, data_dir: str, ok_status=(200,)) -> "PageSet":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SNAPSHOT_COLUMNS = ["url", "page_id", "final_url", "status", "renderer", "body", "fetched_at"]
 
 
-def usable_snapshot_keys(snapshots: DataFrame, ok_status: Iterable[int] = (200,)) -> DataFrame:
+def usable_snapshot_keys(snapshots: DataFrame, ok_status: Iterable[int] = (200,), with_html: bool = True) -> DataFrame:
     """The chosen fetch of each URL without its body: url, page_id, final_url, status, renderer,
     fetched_at and ``is_html`` (the body's first non-blank character is '<').
 
@@ -33,21 +33,32 @@ def usable_snapshot_keys(snapshots: DataFrame, ok_status: Iterable[int] = (200,)
         F.col("page_id"),
     )
     keys = [c for c in SNAPSHOT_COLUMNS if c != "body"]
-    is_html = F.col("is_html") if "is_html" in snapshots.columns else F.regexp_like(F.col("body"), F.lit(r"(?U)^\s*<"))
-    row = F.struct(*[F.col(c) for c in keys], is_html.alias("is_html"))
-    picked = candidates.groupBy("url").agg(F.max_by(row, rank).alias("s"))
-    return picked.select(*[F.col("s")[c].alias(c) for c in keys + ["is_html"]])
+    fields = [F.col(c) for c in keys]
+    if with_html:
+        is_html = F.col("is_html") if "is_html" in snapshots.columns else F.regexp_like(F.col("body"), F.lit(r"(?U)^\s*<"))
+        fields.append(is_html.alias("is_html"))
+    picked = candidates.groupBy("url").agg(F.max_by(F.struct(*fields), rank).alias("s"))
+    return picked.select(*[F.col("s")[c].alias(c) for c in keys + (["is_html"] if with_html else [])])
 
 
 def usable_snapshots(snapshots: DataFrame, ok_status: Iterable[int] = (200,)) -> DataFrame:
     """One usable body per URL: rendered first, plain HTTP as fallback, latest fetch winning.
 
-    All columns of the chosen row are kept; the body is fetched by
-    ``page_id`` after the choice is made.
+    All columns of the chosen row are kept. The choice is one hash aggregate
+    keyed by URL whose partial (map-side) step already keeps a single fetch
+    per URL and task, so bodies are read once and only the survivors of that
+    step cross the shuffle.
     """
-    keys = usable_snapshot_keys(snapshots, ok_status).drop("is_html")
-    bodies = snapshots.select("page_id", "body")
-    return keys.join(bodies, "page_id").select(*SNAPSHOT_COLUMNS)
+    ok = [int(s) for s in ok_status]
+    candidates = snapshots.where(F.col("status").isin(ok) & F.col("body").isNotNull())
+    rank = F.struct(
+        (F.col("renderer") == F.lit("browser")).cast("int").alias("browser"),
+        F.col("fetched_at"),
+        F.col("page_id"),
+    )
+    row = F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])
+    picked = candidates.groupBy("url").agg(F.max_by(row, rank).alias("s"))
+    return picked.select(*[F.col("s")[c].alias(c) for c in SNAPSHOT_COLUMNS])
 
 
 def html_only(pages: DataFrame) -> DataFrame:

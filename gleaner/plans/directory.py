@@ -215,3 +215,12 @@ def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None,
     target = out or output_path(spark, "staff")
     write_table(replaced, target, mode="overwrite")
     return spark.read.schema(replaced.schema).parquet(target)
+
+
+def mark_crawled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawlable seed with its staff row count and whether its crawl produced anyone."""
+    from gleaner.operators.ordered import mark_crawled
+    from gleaner.plans.ledger import load_seeds
+
+    seeds = load_seeds(read_table(spark, data_dir, "seeds"))
+    return mark_crawled(seeds, extract_staff_job(spark, data_dir))

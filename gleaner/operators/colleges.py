@@ -159,3 +159,25 @@ def njcaa_sports(members: DataFrame) -> DataFrame:
     return entries.where(entry != "").select(
         "member", "member_val", "conf", gender.alias("gender"), sport.alias("sport"), "div"
     ).dropDuplicates(["member_val", "gender", "sport", "div"])
+
+
+def cccaa_members(pages: DataFrame, cells: DataFrame) -> DataFrame:
+    """Community-college members from the rows of the list page's tables.
+
+    Rows are numbered over the whole page in document order; the first row is
+    the header. A later row with four or more cells gives member, city,
+    nickname and conference, each the cell's text as written (not trimmed).
+    Rows with two or three cells lack a field and are left out.
+    """
+    tds = cells.join(pages.select("page_id"), "page_id", "left_semi").where(F.col("tag") == "td")
+    rows = cells.join(pages.select("page_id"), "page_id", "left_semi").select("page_id", "row_id").distinct()
+    rows = rows.withColumn("tr_index", F.row_number().over(Window.partitionBy("page_id").orderBy("row_id")) - 1)
+    td_pos = F.row_number().over(Window.partitionBy("page_id", "row_id").orderBy("cell_id")) - 1
+    per_row = tds.withColumn("k", td_pos).groupBy("page_id", "row_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.max(F.when(F.col("k") == i, F.col("raw_text"))).alias(name)
+          for i, name in enumerate(["member", "city", "nickname", "conference"])],
+    )
+    return per_row.join(rows, ["page_id", "row_id"]).where((F.col("tr_index") > 0) & (F.col("n") >= 4)).select(
+        "page_id", "row_id", "member", "city", "nickname", "conference"
+    )

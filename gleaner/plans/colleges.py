@@ -21,3 +21,17 @@ def njcaa_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def njcaa_sports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member, gender, sport and division."""
     return C.njcaa_sports(materialize(_members(spark, data_dir), "members"))
+
+
+# Path of the community-college association's member list page.
+CCCAA_LIST_PATH = "List_of_3C2A_Schools"
+
+
+def cccaa_members_job(spark: SparkSession, data_dir: str, list_path: str = CCCAA_LIST_PATH) -> DataFrame:
+    """Member, city, nickname and conference from the stored member list page."""
+    from pyspark.sql import functions as F
+
+    ps = PageSet.usable_html(spark, data_dir)
+    pages = ps.pages.where(F.col("url").contains(list_path))
+    return C.cccaa_members(pages, ps.cells).join(ps.pages.select("page_id", "url"), "page_id").orderBy(
+        "url", "row_id").select("url", "member", "city", "nickname", "conference")

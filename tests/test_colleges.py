@@ -43,3 +43,19 @@ def test_members_and_sports(spark):
     sports = sorted((r.gender, r.sport, r.div) for r in colleges.njcaa_sports_job(spark, folder).collect())
     assert sports == [("", "Baseball", "division2"), ("men", "Basketball", "division1"),
                       ("women", "Golf", "non_divisional"), ("women", "Soccer", "division1")]
+
+
+# An invented community-college list page for the test.
+CCCAA = (
+    "<html><body><table><tr><th>School</th><th>City</th></tr>"
+    "<tr><td>Lake College </td><td>Ridgemont</td><td>Lakers</td><td>North</td></tr>"
+    "<tr><td colspan='2'>Region 2</td><td>x</td></tr>"
+    "<tr><td>Pine College</td><td> Vale</td><td>Owls</td><td>South</td><td>extra</td></tr>"
+    "</table></body></html>"
+)
+
+
+def test_cccaa_members(spark):
+    folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/about/List_of_3C2A_Schools", CCCAA)])
+    rows = [tuple(r)[1:] for r in colleges.cccaa_members_job(spark, folder).collect()]
+    assert rows == [("Lake College ", "Ridgemont", "Lakers", "North"), ("Pine College", " Vale", "Owls", "South")]

@@ -181,3 +181,131 @@ def cccaa_members(pages: DataFrame, cells: DataFrame) -> DataFrame:
     return per_row.join(rows, ["page_id", "row_id"]).where((F.col("tr_index") > 0) & (F.col("n") >= 4)).select(
         "page_id", "row_id", "member", "city", "nickname", "conference"
     )
+
+
+# Selection chains of a Christian-college member page.
+NCCAA_STRONGS = [Step(classes=["article-content"]), Step(tag="span"), Step(tag="span"), Step(tag="strong")]
+NCCAA_BLUE_LINKS = [Step(classes=["article-content"]), Step(tag="span"), Step(tag="span"), Step(tag="b"),
+                    Step(tag="a")]
+NCCAA_CELL_LINKS = [Step(classes=["article-content"]), Step(tag="td"), Step(tag="a", axis="child")]
+NCCAA_ICON_LINKS = [Step(classes=["article-content"]), Step(tag="td"), Step(tag="a")]
+NCCAA_ROWS = [Step(classes=["article-content"]), Step(tag="table"), Step(tag="tr")]
+NCCAA_LOGOS = [Step(tag="table"), Step(tag="td"), Step(tag="img")]
+# Division given to sports marked '^' (not sponsored by the association).
+NOT_SPONSORED = "Not sponsored by NCCAA"
+
+
+def _parent_value(parent_text: Column, label: str | None = None) -> Column:
+    """The piece after the first ':' of a label's parent text (only when ``label`` occurs), trimmed."""
+    value = strip(F.coalesce(F.get(F.split(parent_text, ":"), 1), F.lit("")))
+    return value if label is None else F.when(parent_text.contains(label), value).otherwise(F.lit(""))
+
+
+def nccaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One 21-column row per Christian-college member page.
+
+    Labelled facts are read from the parents of the page's bold labels (the
+    piece after the first colon); the address block is the first label's
+    lines (street, "City, ST ZIP", phone); the footnote is the last table
+    row's text without '*', kept only when it names a Division.
+    """
+    own = nodes.join(pages.select("page_id"), "page_id", "left_semi")
+    strongs = _numbered(own, NCCAA_STRONGS)
+    parents = strongs.join(own.select("page_id", "node_id", "parent_id"), ["page_id", "node_id"])
+    parent_texts = _text_of(own, parents.select("page_id", F.col("parent_id").alias("node_id"))) \
+        .withColumnRenamed("node_id", "parent_id")
+    labelled = parents.join(parent_texts, ["page_id", "parent_id"]).join(
+        _text_of(own, strongs).withColumnRenamed("text", "own_text"), ["page_id", "node_id"])
+    facts = labelled.groupBy("page_id").agg(
+        _pick("own_text", 0).alias("address_text"),
+        *[_pick("text", k).alias(f"p{k}") for k in (2, 3, 4, 5, 7, 8, 9)],
+    )
+    blue = _numbered(own, NCCAA_BLUE_LINKS).join(
+        own.select("page_id", "node_id", F.col("attrs")["href"].alias("href")), ["page_id", "node_id"]
+    ).groupBy("page_id").agg(_pick("href", 4).alias("blue4"), _pick("href", 5).alias("blue5"))
+    cell_links = _numbered(own, NCCAA_CELL_LINKS).join(
+        own.select("page_id", "node_id", F.col("attrs")["href"].alias("href")), ["page_id", "node_id"]
+    ).groupBy("page_id").agg(_pick("href", 0).alias("cell0"), _pick("href", 1).alias("cell1"))
+    icons = _first_below(own, "img", _numbered(own, NCCAA_ICON_LINKS)).join(
+        own.select("page_id", "node_id", F.col("attrs")["href"].alias("href")), ["page_id", "node_id"]
+    ).select("page_id", "node_id", "href", F.col("attrs")["src"].alias("src"))
+    social = icons.groupBy("page_id").agg(
+        F.max_by(F.when(F.col("src").contains("facebook"), F.col("href")),
+                 F.when(F.col("src").contains("facebook"), F.col("node_id"))).alias("athletics_facebook"),
+        F.max_by(F.when(F.col("src").contains("twitter"), F.col("href")),
+                 F.when(F.col("src").contains("twitter"), F.col("node_id"))).alias("athletics_x"),
+    )
+    rows = _numbered(own, NCCAA_ROWS)
+    last_rows = rows.withColumn("from_end", F.row_number().over(Window.partitionBy("page_id").orderBy(F.col("k").desc()))) \
+        .where(F.col("from_end") == 1)
+    footnote = _text_of(own, last_rows).select("page_id", strip(F.regexp_replace("text", r"\*", "")).alias("note"))
+    logos = _numbered(own, NCCAA_LOGOS).where(F.col("k") == 0).join(
+        own.select("page_id", "node_id", F.col("attrs")["src"].alias("logo_src")), ["page_id", "node_id"]
+    ).select("page_id", "logo_src")
+    h1s = own.where(F.col("tag") == "h1").select("page_id", "node_id")
+    h1s = h1s.withColumn("k", F.row_number().over(Window.partitionBy("page_id").orderBy("node_id")) - 1).where(F.col("k") == 1)
+    names = _text_of(own, h1s).select("page_id", F.col("text").alias("member"))
+
+    m = pages.select("page_id", "url")
+    for part in (names, logos, facts, blue, cell_links, social, footnote):
+        m = m.join(part, "page_id", "left")
+    root = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
+
+    def rooted(c):
+        return F.when(c.contains("http"), c).otherwise(F.concat(root, c))
+
+    lines = F.split(F.coalesce(F.col("address_text"), F.lit("")), "\n")
+    area = strip(F.coalesce(F.get(lines, 1), F.lit("")))
+    has_comma = area.contains(",")
+    after = F.split(strip(F.coalesce(F.get(F.split(area, ","), 1), F.lit(""))), " ")
+    words = F.split(area, " ")
+    coed = _parent_value(F.col("p9"), "Coed")
+    note = F.coalesce(F.col("note"), F.lit(""))
+    return m.select(
+        F.regexp_replace(F.regexp_extract(F.col("url"), r"\?id=(.*)$", 1), "&", "").alias("member_val"),
+        F.coalesce("member", F.lit("")).alias("member"),
+        F.col("url").alias("member_url"),
+        rooted(F.coalesce("logo_src", F.lit(""))).alias("team_logo_url"),
+        F.coalesce(F.get(lines, 0), F.lit("")).alias("address"),
+        F.when(has_comma, F.get(F.split(area, ","), 0)).otherwise(F.coalesce(F.get(words, 0), F.lit(""))).alias("city"),
+        F.when(has_comma, F.coalesce(F.get(after, 0), F.lit(""))).otherwise(F.coalesce(F.get(words, 1), F.lit(""))).alias(
+            "state"),
+        F.when(has_comma, F.coalesce(F.get(after, 1), F.lit(""))).otherwise(
+            F.array_join(F.slice(words, 3, 1_000_000), " ")).alias("zip"),
+        F.coalesce(F.get(lines, 2), F.lit("")).alias("member_phone"),
+        rooted(F.coalesce("blue4", "cell0", F.lit(""))).alias("institut_url"),
+        rooted(F.coalesce("blue5", "cell1", F.lit(""))).alias("athletics_url"),
+        F.coalesce("athletics_facebook", F.lit("")).alias("athletics_facebook"),
+        F.coalesce("athletics_x", F.lit("")).alias("athletics_x"),
+        _parent_value(F.col("p2")).alias("div"),
+        _parent_value(F.col("p3")).alias("conf"),
+        _parent_value(F.col("p4")).alias("mascot"),
+        _parent_value(F.col("p5")).alias("affiliation"),
+        _parent_value(F.col("p7"), "Men").alias("mens_sports"),
+        _parent_value(F.col("p8"), "Women").alias("womens_sports"),
+        F.coalesce(F.get(F.split(coed, "\n"), 0), F.lit("")).alias("coed_sports"),
+        F.when(note.contains("Division"), note).otherwise(F.lit("")).alias("asterix_val"),
+    )
+
+
+def nccaa_sports(members: DataFrame) -> DataFrame:
+    """One row per member, gender and sport of the men's, women's and coed lists.
+
+    A '^' in the entry gives division "Not sponsored by NCCAA"; a '*' gives
+    the footnote's second word; the markers stay in the sport name. Blank
+    entries are dropped (an empty coed list gives no rows).
+    """
+    lists = F.array(
+        F.struct(F.lit("men").alias("gender"), F.col("mens_sports").alias("list")),
+        F.struct(F.lit("women").alias("gender"), F.col("womens_sports").alias("list")),
+        F.struct(F.lit("coed").alias("gender"), F.col("coed_sports").alias("list")),
+    )
+    stacked = members.select("member_val", "member", "div", "conf", "asterix_val", F.explode(lists).alias("s"))
+    items = stacked.select("member_val", "member", "div", "conf", "asterix_val", F.col("s.gender").alias("gender"),
+                           F.explode(F.split(F.coalesce(F.col("s.list"), F.lit("")), ",")).alias("item"))
+    star_div = F.coalesce(F.get(F.split(F.col("asterix_val"), " "), 1), F.lit(""))
+    division = F.when(F.col("item").contains("*"), star_div).when(F.col("item").contains("^"), F.lit(NOT_SPONSORED)) \
+        .otherwise(F.col("div"))
+    return items.where(strip(F.col("item")) != "").select(
+        "member_val", "member", division.alias("div"), "conf", "gender", strip(F.col("item")).alias("sport")
+    )

@@ -35,3 +35,34 @@ def cccaa_members_job(spark: SparkSession, data_dir: str, list_path: str = CCCAA
     pages = ps.pages.where(F.col("url").contains(list_path))
     return C.cccaa_members(pages, ps.cells).join(ps.pages.select("page_id", "url"), "page_id").orderBy(
         "url", "row_id").select("url", "member", "city", "nickname", "conference")
+
+
+# Path of the Christian-college association's member list page.
+NCCAA_LIST_PATH = "Member_Schools"
+
+
+def _nccaa_members(spark: SparkSession, data_dir: str, list_path: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from gleaner.functions.urls import resolve_url
+    from gleaner.operators.select import Step, select_nodes
+
+    ps = PageSet.usable_html(spark, data_dir)
+    lists = ps.pages.where(F.col("url").contains(list_path)).select("page_id", F.col("url").alias("list_url"))
+    anchors = select_nodes(ps.nodes.join(lists.select("page_id"), "page_id", "left_semi"),
+                           [Step(tag="table"), Step(tag="td"), Step(tag="a")])
+    hrefs = anchors.join(ps.nodes.select("page_id", "node_id", F.col("attrs")["href"].alias("href")),
+                         ["page_id", "node_id"]).join(lists, "page_id").where(
+        F.col("href").isNotNull() & ~F.col("href").contains("#"))
+    targets = hrefs.select(resolve_url(F.col("list_url"), F.col("href")).alias("url")).distinct()
+    return C.nccaa_members(ps.pages.join(targets, "url", "left_semi"), ps.nodes)
+
+
+def nccaa_members_job(spark: SparkSession, data_dir: str, list_path: str = NCCAA_LIST_PATH) -> DataFrame:
+    """One 21-column row per member page linked from the stored member list."""
+    return _nccaa_members(spark, data_dir, list_path)
+
+
+def nccaa_sports_job(spark: SparkSession, data_dir: str, list_path: str = NCCAA_LIST_PATH) -> DataFrame:
+    """Men's, women's and coed sports of every member with their division."""
+    return C.nccaa_sports(materialize(_nccaa_members(spark, data_dir, list_path), "members"))

@@ -59,3 +59,44 @@ def test_cccaa_members(spark):
     folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/about/List_of_3C2A_Schools", CCCAA)])
     rows = [tuple(r)[1:] for r in colleges.cccaa_members_job(spark, folder).collect()]
     assert rows == [("Lake College ", "Ridgemont", "Lakers", "North"), ("Pine College", " Vale", "Owls", "South")]
+
+
+# Invented Christian-college pages for the test: a member list and one member page.
+NCCAA_LIST = "<html><body><table><tr><td><a href='/roster.aspx?id=77&'>Vale</a></td><td><a href='#top'>x</a></td></tr></table></body></html>"
+NCCAA_MEMBER = (
+    "<html><body><h1>Association</h1><h1>Vale Bible College</h1>"
+    "<table><tr><td><img src='/logos/vale.png'></td></tr></table>"
+    "<div class='article-content'>"
+    "<span><span><strong>12 Hill St\nRidgemont, VT 05401\n555-0100</strong></span></span>"
+    "<p><span><span><strong>Web</strong></span></span></p>"
+    "<p><span><span><strong>Division</strong>: Division I</span></span></p>"
+    "<p><span><span><strong>Conference</strong>: North</span></span></p>"
+    "<p><span><span><strong>Mascot</strong>: Eagles</span></span></p>"
+    "<p><span><span><strong>Affiliation</strong>: Baptist</span></span></p>"
+    "<p><span><span><strong>Sports</strong></span></span></p>"
+    "<p><span><span><strong>Men</strong>: Soccer, Golf^, Tennis*</span></span></p>"
+    "<p><span><span><strong>Women</strong>: Volleyball</span></span></p>"
+    "<p><span><span><strong>Coed</strong>: </span></span></p>"
+    "<table><tr><td><a href='https://vale.example.edu'>site</a></td><td><a href='/athletics'>ath</a></td>"
+    "<td><a href='https://facebook.com/vale'><img src='/i/facebook.png'></a></td></tr>"
+    "<tr><td><span><span>* Division II</span></span></td></tr></table>"
+    "</div></body></html>"
+)
+
+
+def test_nccaa_members_and_sports(spark):
+    folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/sports/Member_Schools_17-18.aspx", NCCAA_LIST),
+                                            snapshot(2, f"{ROOT}/roster.aspx?id=77&", NCCAA_MEMBER)])
+    rows = colleges.nccaa_members_job(spark, folder).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.member_val, r.member, r.team_logo_url) == ("77", "Vale Bible College", f"{ROOT}/logos/vale.png")
+    assert (r.address, r.city, r.state, r.zip, r.member_phone) == ("12 Hill St", "Ridgemont", "VT", "05401", "555-0100")
+    assert (r.div, r.conf, r.mascot, r.affiliation) == ("Division I", "North", "Eagles", "Baptist")
+    assert (r.mens_sports, r.womens_sports, r.coed_sports) == ("Soccer, Golf^, Tennis*", "Volleyball", "")
+    assert (r.institut_url, r.athletics_url, r.athletics_facebook) == (
+        "https://vale.example.edu", f"{ROOT}/athletics", "https://facebook.com/vale")
+    assert r.asterix_val == "Division II"
+    sports = sorted((s.gender, s.sport, s.div) for s in colleges.nccaa_sports_job(spark, folder).collect())
+    assert sports == [("men", "Golf^", "Not sponsored by NCCAA"), ("men", "Soccer", "Division I"),
+                      ("men", "Tennis*", "II"), ("women", "Volleyball", "Division I")]

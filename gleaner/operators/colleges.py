@@ -309,3 +309,103 @@ def nccaa_sports(members: DataFrame) -> DataFrame:
     return items.where(strip(F.col("item")) != "").select(
         "member_val", "member", division.alias("div"), "conf", "gender", strip(F.col("item")).alias("sport")
     )
+
+
+# Tables of a member detail page of the largest association (the contact table is excluded).
+NCAA_TABLE_BODIES = [Step(classes=["institutionDetail"]), Step(tag="section"),
+                     Step(tag="table", not_classes=["coo-table"]), Step(tag="tbody")]
+NCAA_YEAR = [Step(classes=["institutionDetail"]), Step(tag="section", nth=2), Step(classes=["panel-heading"]),
+             Step(tag="span", nth=1)]
+
+
+def _detail_rows(own: DataFrame) -> DataFrame:
+    """``(page_id, body_k, row_id, cell_k, cell_id)``: td cells of the rows after the first of each
+    detail table body; ``body_k`` numbers the bodies of a page and ``cell_k`` the cells of a row."""
+    bodies = _numbered(own, NCAA_TABLE_BODIES).select("page_id", F.col("node_id").alias("tbody_id"),
+                                                      F.col("k").alias("body_k"))
+    trs = own.where(F.col("tag") == "tr").select("page_id", F.col("node_id").alias("row_id"), F.col("parent_id").alias("tbody_id"))
+    rows = trs.join(bodies, ["page_id", "tbody_id"])
+    rows = rows.withColumn("tr_k", F.row_number().over(Window.partitionBy("page_id", "tbody_id").orderBy("row_id")) - 1) \
+        .where(F.col("tr_k") > 0)
+    tds = own.where(F.col("tag") == "td").select("page_id", F.col("node_id").alias("cell_id"), F.col("parent_id").alias("row_id"))
+    tds = tds.join(rows, ["page_id", "row_id"])
+    return tds.withColumn("cell_k", F.row_number().over(Window.partitionBy("page_id", "row_id").orderBy("cell_id")) - 1)
+
+
+def _span_join(own: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(page_id, cell_id, spans)``: the stripped texts of each cell's spans joined without a separator."""
+    spans = own.where(F.col("tag") == "span").select("page_id", "node_id", F.explode("ancestors").alias("cell_id")) \
+        .join(cells.select("page_id", "cell_id"), ["page_id", "cell_id"])
+    texts = _text_of(own, spans.select("page_id", "node_id"))
+    joined = spans.join(texts, ["page_id", "node_id"]).groupBy("page_id", "cell_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("node_id", strip(F.col("text")).alias("t")))),
+                                 lambda s: s["t"]), "").alias("spans"))
+    return cells.select("page_id", "cell_id").join(joined, ["page_id", "cell_id"], "left")
+
+
+def _member_names(own: DataFrame) -> DataFrame:
+    """``(page_id, member)``: the stripped texts of the first ``h1``'s spans joined with a space."""
+    h1 = own.where(F.col("tag") == "h1").groupBy("page_id").agg(F.min("node_id").alias("h1_id"))
+    spans = own.where(F.col("tag") == "span").select("page_id", "node_id", F.explode("ancestors").alias("h1_id")) \
+        .join(h1, ["page_id", "h1_id"])
+    texts = _text_of(own, spans.select("page_id", "node_id"))
+    return spans.join(texts, ["page_id", "node_id"]).groupBy("page_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("node_id", strip(F.col("text")).alias("t")))),
+                                 lambda s: s["t"]), " ").alias("member"))
+
+
+def _org_id(url: Column) -> Column:
+    return F.regexp_extract(url, r"[?&]id=([^&#]*)", 1)
+
+
+def ncaa_admins(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Administrators of each member detail page: the first detail table without its first row; title
+    and name are the joined span texts of the first two cells; rows with a blank name are dropped."""
+    own = nodes.join(pages.select("page_id"), "page_id", "left_semi")
+    cells = _detail_rows(own).where((F.col("body_k") == 0) & (F.col("cell_k") <= 1))
+    values = _span_join(own, cells).join(cells, ["page_id", "cell_id"])
+    per_row = values.groupBy("page_id", "row_id").agg(
+        F.max(F.when(F.col("cell_k") == 0, F.col("spans"))).alias("title"),
+        F.max(F.when(F.col("cell_k") == 1, F.col("spans"))).alias("raw_name"),
+    )
+    name = F.regexp_replace(strip(F.coalesce(F.col("raw_name"), F.lit(""))), r"(?U)\s+", " ")
+    return per_row.join(_member_names(own), "page_id", "left").join(pages.select("page_id", "url"), "page_id") \
+        .where(name != "").select(
+            F.coalesce("member", F.lit("")).alias("member"), _org_id(F.col("url")).alias("member_val"),
+            name.alias("name"), F.coalesce("title", F.lit("")).alias("title"), "row_id")
+
+
+def ncaa_sports(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Sports of each member detail page: the second detail table without its first row; sport, head
+    person (joined span texts), division, conference and its link, and the section's academic year;
+    rows with a blank name are dropped."""
+    own = nodes.join(pages.select("page_id"), "page_id", "left_semi")
+    cells = _detail_rows(own).where((F.col("body_k") == 1) & (F.col("cell_k") <= 3))
+    texts = _text_of(own, cells.select("page_id", F.col("cell_id").alias("node_id"))).withColumnRenamed("node_id", "cell_id")
+    spans = _span_join(own, cells)
+    links = _first_below(own, "a", cells.select("page_id", F.col("cell_id").alias("node_id"))).withColumnRenamed(
+        "node_id", "cell_id")
+    link_texts = _text_of(own, links.select("page_id", F.col("child_id").alias("node_id"))).withColumnRenamed(
+        "node_id", "child_id")
+    links = links.join(link_texts, ["page_id", "child_id"]).select(
+        "page_id", "cell_id", F.col("attrs")["href"].alias("href"), strip(F.col("text")).alias("link_text"))
+    values = cells.join(texts, ["page_id", "cell_id"], "left").join(spans, ["page_id", "cell_id"], "left") \
+        .join(links, ["page_id", "cell_id"], "left")
+    per_row = values.groupBy("page_id", "row_id").agg(
+        F.max(F.when(F.col("cell_k") == 0, strip(F.col("text")))).alias("gender_sport"),
+        F.max(F.when(F.col("cell_k") == 1, F.col("spans"))).alias("raw_name"),
+        F.max(F.when(F.col("cell_k") == 2, strip(F.col("text")))).alias("division"),
+        F.max(F.when(F.col("cell_k") == 3, F.col("link_text"))).alias("conf"),
+        F.max(F.when(F.col("cell_k") == 3, F.col("href"))).alias("conf_href"),
+    )
+    year = _numbered(own, NCAA_YEAR).join(_text_of(own, _numbered(own, NCAA_YEAR)), ["page_id", "node_id"]) \
+        .groupBy("page_id").agg(F.min_by("text", "node_id").alias("academic_year"))
+    name = F.regexp_replace(strip(F.coalesce(F.col("raw_name"), F.lit(""))), r"(?U)\s+", " ")
+    root = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
+    return per_row.join(_member_names(own), "page_id", "left").join(year, "page_id", "left") \
+        .join(pages.select("page_id", "url"), "page_id").where(name != "").select(
+            F.coalesce("member", F.lit("")).alias("member"), _org_id(F.col("url")).alias("member_val"),
+            name.alias("name"), F.coalesce("gender_sport", F.lit("")).alias("gender_sport"),
+            F.coalesce("division", F.lit("")).alias("division"), F.coalesce("conf", F.lit("")).alias("conf"),
+            validate_url(F.concat(root, F.coalesce("conf_href", F.lit("")))).alias("conf_url"),
+            F.coalesce("academic_year", F.lit("")).alias("academic_year"), "row_id")

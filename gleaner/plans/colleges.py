@@ -66,3 +66,26 @@ def nccaa_members_job(spark: SparkSession, data_dir: str, list_path: str = NCCAA
 def nccaa_sports_job(spark: SparkSession, data_dir: str, list_path: str = NCCAA_LIST_PATH) -> DataFrame:
     """Men's, women's and coed sports of every member with their division."""
     return C.nccaa_sports(materialize(_nccaa_members(spark, data_dir, list_path), "members"))
+
+
+# Path of a member detail page of the largest association.
+NCAA_DETAIL_PATH = "orgDetail?id="
+
+
+def _ncaa_pages(spark: SparkSession, data_dir: str, detail_path: str):
+    from pyspark.sql import functions as F
+
+    ps = PageSet.usable_html(spark, data_dir)
+    return ps.pages.where(F.col("url").contains(detail_path)), ps.nodes
+
+
+def ncaa_admins_job(spark: SparkSession, data_dir: str, detail_path: str = NCAA_DETAIL_PATH) -> DataFrame:
+    """Administrator title and name per member detail page."""
+    pages, nodes = _ncaa_pages(spark, data_dir, detail_path)
+    return C.ncaa_admins(pages, nodes).drop("row_id")
+
+
+def ncaa_sports_job(spark: SparkSession, data_dir: str, detail_path: str = NCAA_DETAIL_PATH) -> DataFrame:
+    """Sport, head person, division, conference, its link and academic year per member detail page."""
+    pages, nodes = _ncaa_pages(spark, data_dir, detail_path)
+    return C.ncaa_sports(pages, nodes).drop("row_id")

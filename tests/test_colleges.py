@@ -100,3 +100,28 @@ def test_nccaa_members_and_sports(spark):
     sports = sorted((s.gender, s.sport, s.div) for s in colleges.nccaa_sports_job(spark, folder).collect())
     assert sports == [("men", "Golf^", "Not sponsored by NCCAA"), ("men", "Soccer", "Division I"),
                       ("men", "Tennis*", "II"), ("women", "Volleyball", "Division I")]
+
+
+# An invented member detail page of the largest association for the test.
+NCAA_DETAIL = (
+    "<html><body><h1><img src='/logo.png'><span> Vale </span><span>University</span></h1>"
+    "<div class='institutionDetail'>"
+    "<section><table class='coo-table'><tbody><tr><td>skip</td></tr><tr><td>x</td></tr></tbody></table>"
+    "<table><tbody><tr><td>Title</td><td>Name</td></tr>"
+    "<tr><td><span>Athletics </span><span>Director</span></td><td><span>Jo</span><span>  Lee</span></td></tr>"
+    "<tr><td><span>Compliance</span></td><td><span> </span></td></tr></tbody></table></section>"
+    "<section><div class='panel-heading'><span>2026-27</span><span>other</span></div>"
+    "<table><tbody><tr><td>Sport</td></tr>"
+    "<tr><td> Men's Golf </td><td><span>Sam</span><span> Hart</span></td><td> II </td>"
+    "<td><a href='/directory/orgDetail?id=900'> North Conf </a></td></tr></tbody></table></section>"
+    "</div></body></html>"
+)
+
+
+def test_ncaa_admins_and_sports(spark):
+    folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/directory/orgDetail?id=42", NCAA_DETAIL)])
+    admins = [tuple(r) for r in colleges.ncaa_admins_job(spark, folder).collect()]
+    assert admins == [("Vale University", "42", "JoLee", "AthleticsDirector")]
+    sports = [tuple(r) for r in colleges.ncaa_sports_job(spark, folder).collect()]
+    assert sports == [("Vale University", "42", "SamHart", "Men's Golf", "II", "North Conf",
+                       f"{ROOT}/directory/orgDetail?id=900", "2026-27")]

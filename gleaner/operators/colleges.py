@@ -409,3 +409,132 @@ def ncaa_sports(pages: DataFrame, nodes: DataFrame) -> DataFrame:
             F.coalesce("division", F.lit("")).alias("division"), F.coalesce("conf", F.lit("")).alias("conf"),
             validate_url(F.concat(root, F.coalesce("conf_href", F.lit("")))).alias("conf_url"),
             F.coalesce("academic_year", F.lit("")).alias("academic_year"), "row_id")
+
+
+NCAA_LINK_GROUPS = [Step(classes=["institutionDetail"]), Step(classes=["col-md-4"]), Step(classes=["list-group"])]
+# Labels of the facts block of a member detail page, with their output columns (first label found wins).
+NCAA_FACT_LABELS = [("Since", "since"), ("Public", "private"), ("HBCU", "hbcu"), ("Pronunciation", "pronoun")]
+# Social link titles of a link group, with their column suffixes.
+NCAA_SOCIAL_TITLES = [("Facebook", "facebook"), ("Twitter", "x"), ("Instagram", "inst")]
+
+
+def ncaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One 26-column row per member detail page of the largest association.
+
+    The facts block is the parent of the page's first ``address``: the
+    address spans give street (all but the last three), city, state and ZIP;
+    the spans right after the address give division and active status; the
+    block's first link is the conference; labelled ``div`` rows give since,
+    public or private, HBCU and pronunciation. The first and second link
+    groups give the institution's and the athletics site's links.
+    """
+    own = nodes.join(pages.select("page_id"), "page_id", "left_semi")
+    el = own.where(F.col("tag") != "#text")
+    address = el.where(F.col("tag") == "address").groupBy("page_id").agg(
+        F.min_by(F.struct("node_id", "parent_id"), "node_id").alias("a"))
+    address = address.select("page_id", F.col("a.node_id").alias("address_id"), F.col("a.parent_id").alias("info_id"))
+    # Spans of the address, numbered from the end.
+    addr_spans = el.where(F.col("tag") == "span").select("page_id", "node_id", F.explode("ancestors").alias("address_id")) \
+        .join(address.select("page_id", "address_id"), ["page_id", "address_id"])
+    addr_spans = addr_spans.join(_text_of(own, addr_spans), ["page_id", "node_id"]).withColumn(
+        "from_end", F.row_number().over(Window.partitionBy("page_id").orderBy(F.col("node_id").desc())))
+    addr = addr_spans.groupBy("page_id").agg(
+        F.max(F.when(F.col("from_end") == 3, F.col("text"))).alias("city"),
+        F.max(F.when(F.col("from_end") == 2, F.col("text"))).alias("state"),
+        F.max(F.when(F.col("from_end") == 1, F.col("text"))).alias("zip"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("from_end") > 3, F.struct("node_id", "text")))),
+                                 lambda s: strip(s["text"])), " ").alias("address"),
+    )
+    # Spans right after the address under the same parent: division, then active status.
+    siblings = el.select("page_id", "node_id", "tag", F.col("parent_id").alias("info_id")).join(
+        address.select("page_id", "info_id", "address_id"), ["page_id", "info_id"])
+    siblings = siblings.withColumn("pos", F.row_number().over(Window.partitionBy("page_id").orderBy("node_id")))
+    addr_pos = siblings.where(F.col("node_id") == F.col("address_id")).select("page_id", F.col("pos").alias("addr_pos"))
+    after = siblings.join(addr_pos, "page_id").where(F.col("tag") == "span").select(
+        "page_id", "node_id", (F.col("pos") - F.col("addr_pos")).alias("gap"))
+    status = after.where(F.col("gap").isin(1, 2)).join(_text_of(own, after), ["page_id", "node_id"]).groupBy("page_id").agg(
+        F.max(F.when(F.col("gap") == 1, F.col("text"))).alias("division"),
+        F.max(F.when(F.col("gap") == 2, F.col("text"))).alias("active"))
+    # Conference link and labelled facts of the facts block.
+    info = address.select("page_id", F.col("info_id").alias("node_id"))
+    conf = _first_below(own, "a", info).select("page_id", "child_id", F.col("attrs")["href"].alias("conf_href"))
+    conf = conf.join(_text_of(own, conf.select("page_id", F.col("child_id").alias("node_id"))).withColumnRenamed(
+        "node_id", "child_id"), ["page_id", "child_id"]).select("page_id", "conf_href", F.col("text").alias("conf_name"))
+    divs = el.where(F.col("tag") == "div").select("page_id", "node_id", F.explode("ancestors").alias("info_id")) \
+        .join(address.select("page_id", "info_id"), ["page_id", "info_id"])
+    div_texts = _text_of(own, divs)
+    label = None
+    for word, name in NCAA_FACT_LABELS:
+        label = F.when(F.col("text").contains(word), F.lit(name)) if label is None else \
+            label.when(F.col("text").contains(word), F.lit(name))
+    div_vals = divs.join(div_texts, ["page_id", "node_id"]).withColumn("label", label).where(F.col("label").isNotNull()) \
+        .join(_span_text(own, divs).withColumnRenamed("text", "value"), ["page_id", "node_id"], "left")
+    facts = div_vals.groupBy("page_id").agg(
+        *[F.max_by(F.when(F.col("label") == name, F.col("value")), F.when(F.col("label") == name, F.col("node_id")))
+          .alias(name) for _, name in NCAA_FACT_LABELS])
+    # Link groups.
+    groups = _numbered(own, NCAA_LINK_GROUPS).where(F.col("k") <= 1).select(
+        "page_id", F.col("node_id").alias("group_id"), "k")
+    items = el.where((F.col("tag") == "a") & F.array_contains(class_tokens_of(), "list-group-item")).select(
+        "page_id", "node_id", F.col("attrs")["href"].alias("href"), F.explode("ancestors").alias("group_id")
+    ).join(groups, ["page_id", "group_id"])
+    items = items.withColumn("n", F.row_number().over(Window.partitionBy("page_id", "group_id").orderBy("node_id")))
+    socials = el.where(F.col("tag") == "a").select(
+        "page_id", "node_id", "parent_id", F.col("attrs")["href"].alias("href"), F.col("attrs")["title"].alias("title"),
+        F.explode("ancestors").alias("group_id")).join(groups, ["page_id", "group_id"])
+    li_items = el.where((F.col("tag") == "li") & F.array_contains(class_tokens_of(), "list-group-item")).select(
+        "page_id", F.col("node_id").alias("li_id"))
+    socials = socials.join(
+        el.where(F.col("tag") == "a").select("page_id", "node_id", F.explode("ancestors").alias("li_id")).join(
+            li_items, ["page_id", "li_id"]).select("page_id", "node_id").distinct(), ["page_id", "node_id"], "left_semi")
+    prefix = {0: "inst", 1: "athlete"}
+    link_cols = []
+    for k, pre in prefix.items():
+        link_cols.append(F.max(F.when((F.col("k") == k) & (F.col("n") == 2), F.col("href"))).alias(f"{pre}_link"))
+    link_vals = items.groupBy("page_id").agg(*link_cols)
+    social_cols = []
+    for k, pre in prefix.items():
+        for title, suffix in NCAA_SOCIAL_TITLES:
+            hit = (F.col("k") == k) & (F.col("title") == title)
+            social_cols.append(F.min_by(F.when(hit, F.col("href")), F.when(hit, F.col("node_id"))).alias(f"{pre}_{suffix}"))
+    social_vals = socials.groupBy("page_id").agg(*social_cols)
+    heads = el.where(F.col("tag") == "h4").groupBy("page_id").agg(F.min("node_id").alias("node_id"))
+    teams = _text_of(own, heads).select("page_id", F.col("text").alias("team_name"))
+    logos = _first_below(own, "img", el.where(F.col("tag") == "h1").groupBy("page_id").agg(F.min("node_id").alias("node_id"))) \
+        .select("page_id", F.col("attrs")["src"].alias("logo_src"))
+
+    m = pages.select("page_id", "url")
+    for part in (_member_names(own), teams, logos, addr, status, conf, facts, link_vals, social_vals):
+        m = m.join(part, "page_id", "left")
+    root = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
+    logo = F.coalesce(F.col("logo_src"), F.lit(""))
+    conf_name = F.coalesce(F.col("conf_name"), F.lit(""))
+    conf_url = F.when(conf_name != "", F.concat(root, F.coalesce(F.col("conf_href"), F.lit("")))).otherwise(F.lit(""))
+
+    def text(c):
+        return F.coalesce(F.col(c), F.lit(""))
+
+    def link(c):
+        return validate_url(F.coalesce(F.col(c), F.lit("")))
+
+    return m.select(
+        _org_id(F.col("url")).alias("member_val"), text("member").alias("member"), F.col("url").alias("member_url"),
+        text("team_name").alias("name"),
+        F.when(logo.contains("http"), logo).otherwise(F.concat(root, logo)).alias("logo"),
+        text("address").alias("address"), text("city").alias("city"), text("state").alias("state"),
+        text("zip").alias("zip"), text("division").alias("division"), text("active").alias("active"),
+        conf_name.alias("conf_name"), conf_url.alias("conf_url"),
+        F.coalesce(F.get(F.split(conf_url, "id="), 1), F.lit("")).alias("conf_val"),
+        text("pronoun").alias("pronoun"), text("since").alias("since"), text("private").alias("private"),
+        text("hbcu").alias("hbcu"),
+        link("inst_link").alias("inst_link"), link("inst_facebook").alias("inst_facebook"),
+        link("inst_x").alias("inst_x"), link("inst_inst").alias("inst_inst"),
+        link("athlete_link").alias("athlete_link"), link("athlete_facebook").alias("athlete_facebook"),
+        link("athlete_x").alias("athlete_x"), link("athlete_inst").alias("athlete_inst"),
+    )
+
+
+def class_tokens_of() -> Column:
+    from gleaner.operators.dom import class_tokens
+
+    return class_tokens()

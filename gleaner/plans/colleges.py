@@ -89,3 +89,9 @@ def ncaa_sports_job(spark: SparkSession, data_dir: str, detail_path: str = NCAA_
     """Sport, head person, division, conference, its link and academic year per member detail page."""
     pages, nodes = _ncaa_pages(spark, data_dir, detail_path)
     return C.ncaa_sports(pages, nodes).drop("row_id")
+
+
+def ncaa_members_job(spark: SparkSession, data_dir: str, detail_path: str = NCAA_DETAIL_PATH) -> DataFrame:
+    """One 26-column row per member detail page of the largest association."""
+    pages, nodes = _ncaa_pages(spark, data_dir, detail_path)
+    return C.ncaa_members(pages, nodes)

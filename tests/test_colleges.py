@@ -125,3 +125,34 @@ def test_ncaa_admins_and_sports(spark):
     sports = [tuple(r) for r in colleges.ncaa_sports_job(spark, folder).collect()]
     assert sports == [("Vale University", "42", "SamHart", "Men's Golf", "II", "North Conf",
                        f"{ROOT}/directory/orgDetail?id=900", "2026-27")]
+
+
+# An invented member detail page with its facts block and link groups, for the test.
+NCAA_MEMBER = (
+    "<html><body><h1><img src='/logos/vale.png'><span>Vale</span><span>University</span></h1><h4>Vale Eagles</h4>"
+    "<div class='info'><address><span>1 Main St</span><span>Suite 2</span><span>Ridgemont</span><span>VT</span>"
+    "<span>05401</span></address><span>Division II</span><span>Active</span>"
+    "<a href='/directory/conf?id=55'>North Conference</a>"
+    "<div>Member Since <span>1950</span></div><div>Public/Private <span>Private</span></div>"
+    "<div>HBCU <span>No</span></div></div>"
+    "<div class='institutionDetail'><div class='col-md-4'>"
+    "<ul class='list-group'><a class='list-group-item' href='#'>Institution</a>"
+    "<a class='list-group-item' href='https://vale.example.edu'>Website</a>"
+    "<li class='list-group-item'><a title='Facebook' href='https://facebook.com/vale'>f</a></li></ul>"
+    "<ul class='list-group'><a class='list-group-item' href='#'>Athletics</a>"
+    "<a class='list-group-item' href='https://athletics.vale.example.edu'>Website</a>"
+    "<li class='list-group-item'><a title='Twitter' href='https://twitter.com/valeath'>t</a></li></ul>"
+    "</div></div></body></html>"
+)
+
+
+def test_ncaa_members(spark):
+    folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/directory/orgDetail?id=42", NCAA_MEMBER)])
+    r = colleges.ncaa_members_job(spark, folder).collect()[0]
+    assert (r.member_val, r.member, r.name, r.logo) == ("42", "Vale University", "Vale Eagles", f"{ROOT}/logos/vale.png")
+    assert (r.address, r.city, r.state, r.zip) == ("1 Main St Suite 2", "Ridgemont", "VT", "05401")
+    assert (r.division, r.active, r.conf_name, r.conf_val) == ("Division II", "Active", "North Conference", "55")
+    assert (r.since, r.private, r.hbcu, r.pronoun) == ("1950", "Private", "No", "")
+    assert (r.inst_link, r.inst_facebook, r.athlete_link, r.athlete_x) == (
+        "https://vale.example.edu", "https://facebook.com/vale", "https://athletics.vale.example.edu",
+        "https://twitter.com/valeath")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import strip
 from gleaner.functions.urls import resolve_url, validate_url
-from gleaner.operators.dom import inner_text
+from gleaner.operators.dom import class_tokens, inner_text
 from gleaner.operators.select import Step, select_nodes
 
 MEMBER_COLUMNS = [
@@ -475,14 +475,14 @@ def ncaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     # Link groups.
     groups = _numbered(own, NCAA_LINK_GROUPS).where(F.col("k") <= 1).select(
         "page_id", F.col("node_id").alias("group_id"), "k")
-    items = el.where((F.col("tag") == "a") & F.array_contains(class_tokens_of(), "list-group-item")).select(
+    items = el.where((F.col("tag") == "a") & F.array_contains(class_tokens(), "list-group-item")).select(
         "page_id", "node_id", F.col("attrs")["href"].alias("href"), F.explode("ancestors").alias("group_id")
     ).join(groups, ["page_id", "group_id"])
     items = items.withColumn("n", F.row_number().over(Window.partitionBy("page_id", "group_id").orderBy("node_id")))
     socials = el.where(F.col("tag") == "a").select(
         "page_id", "node_id", "parent_id", F.col("attrs")["href"].alias("href"), F.col("attrs")["title"].alias("title"),
         F.explode("ancestors").alias("group_id")).join(groups, ["page_id", "group_id"])
-    li_items = el.where((F.col("tag") == "li") & F.array_contains(class_tokens_of(), "list-group-item")).select(
+    li_items = el.where((F.col("tag") == "li") & F.array_contains(class_tokens(), "list-group-item")).select(
         "page_id", F.col("node_id").alias("li_id"))
     socials = socials.join(
         el.where(F.col("tag") == "a").select("page_id", "node_id", F.explode("ancestors").alias("li_id")).join(
@@ -533,8 +533,3 @@ def ncaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
         link("athlete_x").alias("athlete_x"), link("athlete_inst").alias("athlete_inst"),
     )
 
-
-def class_tokens_of() -> Column:
-    from gleaner.operators.dom import class_tokens
-
-    return class_tokens()

@@ -16,6 +16,7 @@ from gleaner.functions.text import strip
 from gleaner.functions.urls import resolve_url, validate_url
 from gleaner.operators.dom import class_tokens, inner_text
 from gleaner.operators.select import Step, select_nodes
+from gleaner.session import cut_lineage
 
 MEMBER_COLUMNS = [
     "member_val", "member", "member_url", "team_avatar", "address", "city", "state", "member_since",
@@ -533,3 +534,145 @@ def ncaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
         link("athlete_x").alias("athlete_x"), link("athlete_inst").alias("athlete_inst"),
     )
 
+
+
+# Water-ski member pages: officer labels (tested in this order) and their columns.
+NCWSA_OFFICERS = [("Vice President", "vice_president"), ("President", "president"), ("Treasurer", "treasurer"),
+                  ("Secretary", "secretary"), ("Team Email", "team_email")]
+# Social links of a list of labelled items: label in the item text and the column it fills.
+NCWSA_ITEM_LABELS = [("Website", "institut_url"), ("Facebook", "athletics_facebook"),
+                     ("Instagram", "athletics_instagram"), ("Twitter", "athletics_x")]
+# Social links of a paragraph: href test and the column it fills (first test that holds).
+NCWSA_HREF_RULES = [("facebook.*group|group.*facebook", "athletics_facebook_group"), ("facebook", "athletics_facebook"),
+                    ("instagram", "athletics_instagram"), ("twitter", "athletics_x"), ("youtube", "athletics_youtube")]
+NCWSA_SOCIAL = ["institut_url", "athletics_facebook", "athletics_x", "athletics_instagram", "athletics_facebook_group",
+                "athletics_youtube"]
+NCWSA_COLUMNS = ["member_val", "member", "member_url", "team_logo_url", "president", "city", "state", "vice_president",
+                 "treasurer", "secretary", "team_email", *NCWSA_SOCIAL, "gender", "sport"]
+
+
+def _first_text(col: Column) -> Column:
+    return F.coalesce(col, F.lit(""))
+
+
+def ncwsa_members(list_pages: DataFrame, pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One 20-column row per team of the stored team list, with the facts of its stored team page.
+
+    The list's items name the teams; a linked item is joined (left) to the
+    page at its link. From the page: the article heading and logo; officers
+    from the first info list whose first item has a colon (labels tested
+    "Vice President" before "President"); city and state from the list's last
+    item ("located in City, ST" or "is in City, ST"); social links from the
+    element after the "Social Media" heading (a list, a paragraph, or a
+    figure followed by a table). Gender and sport are constants.
+    """
+    el = nodes.where(F.col("tag") != "#text")
+    items = select_nodes(el.join(list_pages.select("page_id"), "page_id", "left_semi"),
+                         [Step(classes=["wp-block-list"]), Step(tag="li")])
+    item_text = _text_of(nodes, items)
+    item_link = _first_below(nodes, "a", items).select("page_id", "node_id", F.col("attrs")["href"].alias("href"))
+    teams = items.join(item_text, ["page_id", "node_id"]).join(item_link, ["page_id", "node_id"], "left").select(
+        "page_id", F.col("node_id").alias("item_id"), strip(F.col("text")).alias("list_name"), "href")
+    url = F.col("href")
+    parts = F.split(F.coalesce(url, F.lit("")), "/")
+    member_val = F.when(url.isNull(), F.lit("")).when(url.contains("teams/"), F.regexp_replace(
+        F.regexp_extract(url, r"teams/(.*)$", 1), "/", "")).otherwise(
+        F.coalesce(F.try_element_at(parts, F.lit(-2)), F.lit("")))
+    teams = cut_lineage(teams.select("page_id", "item_id", "list_name", F.coalesce(url, F.lit("")).alias("member_url"),
+                                     member_val.alias("member_val")), "teams")
+
+    detail = cut_lineage(pages.join(teams.select(F.col("member_url").alias("url")).distinct(), "url", "left_semi"),
+                         "team-pages")
+    own = cut_lineage(nodes.join(detail.select("page_id"), "page_id", "left_semi"), "team-nodes")
+    oel = own.where(F.col("tag") != "#text")
+    heads = select_nodes(oel, [Step(id="main"), Step(tag="article"), Step(tag="h1", nth=1)])
+    head_text = _text_of(own, heads).select("page_id", strip(F.col("text")).alias("heading"))
+    logo = select_nodes(oel, [Step(id="main"), Step(tag="img", axis="child", nth=1)]).join(
+        oel.select("page_id", "node_id", F.col("attrs")["src"].alias("src")), ["page_id", "node_id"]
+    ).select("page_id", validate_url(F.coalesce("src", F.lit(""))).alias("logo"))
+
+    lists = _numbered(oel, [Step(id="main"), Step(classes=["entry-content"]), Step(tag="ul")]).where(F.col("k") <= 1)
+    lis = oel.where(F.col("tag") == "li").select("page_id", "node_id", F.col("parent_id").alias("ul_id"))
+    lis = lis.join(lists.select("page_id", F.col("node_id").alias("ul_id"), "k"), ["page_id", "ul_id"])
+    lis = lis.join(_text_of(own, lis), ["page_id", "node_id"])
+    first_li = lis.where(F.col("k") == 0).groupBy("page_id").agg(F.min_by("text", "node_id").alias("first_li"))
+    chosen_k = first_li.select("page_id", F.when(F.col("first_li").contains(":"), 0).otherwise(1).alias("k"))
+    info = cut_lineage(lis.join(chosen_k, ["page_id", "k"]), "info-items")
+    officer = None
+    for label, name in NCWSA_OFFICERS:
+        officer = F.when(F.col("text").contains(label), F.lit(name)) if officer is None else \
+            officer.when(F.col("text").contains(label), F.lit(name))
+    value = strip(F.coalesce(F.get(F.split(F.col("text"), ":"), 1), F.lit("")))
+    info = info.withColumn("officer", officer).withColumn("value", value)
+    officers = info.groupBy("page_id").agg(
+        *[F.max_by(F.when(F.col("officer") == n, F.col("value")), F.when(F.col("officer") == n, F.col("node_id")))
+          .alias(n) for _, n in NCWSA_OFFICERS],
+        F.max_by("text", "node_id").alias("last_li"))
+    last = F.coalesce(F.col("last_li"), F.lit(""))
+    location = strip(F.when(last.contains("located in"), F.get(F.split(last, "located in"), 1))
+                     .when(last.contains("is in"), F.get(F.split(last, "is in"), 1)).otherwise(F.lit("")))
+    officers = officers.withColumn("location", location)
+
+    # The element right after each "Social Media" heading, and its kind.
+    h3 = select_nodes(oel, [Step(id="main"), Step(classes=["entry-content"]), Step(tag="h3")])
+    h3 = h3.join(_text_of(own, h3), ["page_id", "node_id"]).where(F.col("text").contains("Social Media")).join(
+        oel.select("page_id", "node_id", "parent_id"), ["page_id", "node_id"]).select(
+        "page_id", F.col("node_id").alias("h3_id"), "parent_id")
+    sibs = oel.select("page_id", "node_id", "parent_id", "tag").join(h3, ["page_id", "parent_id"]).where(
+        F.col("node_id") > F.col("h3_id"))
+    nxt = sibs.groupBy("page_id", "h3_id", "parent_id").agg(F.min_by(F.struct("node_id", "tag"), "node_id").alias("n"))
+    nxt = nxt.select("page_id", "parent_id", F.col("n.node_id").alias("box_id"), F.col("n.tag").alias("box_tag"))
+    after_fig = sibs.join(nxt.where(F.col("box_tag") == "figure").select("page_id", "parent_id", F.col("box_id").alias("fig_id")),
+                          ["page_id", "parent_id"]).where(F.col("node_id") > F.col("fig_id")).groupBy("page_id", "fig_id").agg(
+        F.min("node_id").alias("box_id")).select("page_id", "box_id", F.lit("after_figure").alias("box_tag"))
+    boxes = cut_lineage(nxt.select("page_id", "box_id", "box_tag").unionByName(after_fig), "social-boxes")
+    anchors = oel.where(F.col("tag") == "a").select(
+        "page_id", "node_id", F.col("attrs")["href"].alias("href"), F.explode("ancestors").alias("box_id")
+    ).join(boxes, ["page_id", "box_id"])
+    # Items of a list box: the first link of each item whose text carries a label.
+    list_items = oel.where(F.col("tag") == "li").select("page_id", "node_id", F.col("parent_id").alias("box_id")) \
+        .join(boxes.where(F.col("box_tag") == "ul"), ["page_id", "box_id"])
+    list_items = list_items.join(_text_of(own, list_items), ["page_id", "node_id"]).join(
+        _first_below(own, "a", list_items).select("page_id", "node_id", F.col("attrs")["href"].alias("href")),
+        ["page_id", "node_id"], "left")
+    by_label = None
+    for label, name in NCWSA_ITEM_LABELS:
+        by_label = F.when(F.col("text").contains(label), F.lit(name)) if by_label is None else \
+            by_label.when(F.col("text").contains(label), F.lit(name))
+    from_items = list_items.select("page_id", "node_id", by_label.alias("column"), "href")
+    low = F.lower(F.coalesce(F.col("href"), F.lit("")))
+    by_href = None
+    for pattern, name in NCWSA_HREF_RULES:
+        by_href = F.when(F.regexp_like(low, F.lit(pattern)), F.lit(name)) if by_href is None else \
+            by_href.when(F.regexp_like(low, F.lit(pattern)), F.lit(name))
+    from_para = anchors.where(F.col("box_tag") == "p").select("page_id", "node_id", by_href.alias("column"), "href")
+    fig_cells = oel.where(F.col("tag") == "td").select("page_id", "node_id", F.explode("ancestors").alias("box_id")) \
+        .join(boxes.where(F.col("box_tag") == "after_figure"), ["page_id", "box_id"])
+    fig_links = _first_below(own, "a", fig_cells).select("page_id", "node_id", F.col("attrs")["href"].alias("href"))
+    fig_kind = F.when(low.contains("insta"), F.lit("athletics_instagram")).when(
+        low.contains("facebook"), F.lit("athletics_facebook")).otherwise(F.lit("institut_url"))
+    from_fig = fig_links.select("page_id", "node_id", fig_kind.alias("column"), "href")
+    social = from_items.unionByName(from_para).unionByName(from_fig).where(F.col("column").isNotNull())
+    social = social.groupBy("page_id").agg(
+        *[F.max_by(F.when(F.col("column") == c, validate_url(F.coalesce(F.col("href"), F.lit("")))),
+                   F.when(F.col("column") == c, F.col("node_id"))).alias(c) for c in NCWSA_SOCIAL])
+
+    facts = detail.select("page_id", F.col("url").alias("member_url"))
+    for part in (head_text, logo, officers, social):
+        facts = facts.join(part, "page_id", "left")
+    facts = facts.drop("page_id").dropDuplicates(["member_url"])
+    joined = teams.join(facts, "member_url", "left")
+    loc = F.coalesce(F.col("location"), F.lit(""))
+    has_comma = loc.contains(",")
+    return joined.orderBy("page_id", "item_id").select(
+        "member_val",
+        F.coalesce("heading", "list_name").alias("member"),
+        "member_url",
+        F.when(F.col("heading").isNotNull(), F.coalesce("logo", F.lit(""))).otherwise(F.lit("")).alias("team_logo_url"),
+        _first_text(F.col("president")).alias("president"),
+        F.when(has_comma, strip(F.get(F.split(loc, ","), 0))).otherwise(F.lit("")).alias("city"),
+        F.when(has_comma, strip(F.get(F.split(loc, ","), 1))).otherwise(F.lit("")).alias("state"),
+        *[_first_text(F.col(c)).alias(c) for c in ["vice_president", "treasurer", "secretary", "team_email"]],
+        *[_first_text(F.col(c)).alias(c) for c in NCWSA_SOCIAL],
+        F.lit("coed").alias("gender"), F.lit("waterski").alias("sport"),
+    )

@@ -95,3 +95,16 @@ def ncaa_members_job(spark: SparkSession, data_dir: str, detail_path: str = NCAA
     """One 26-column row per member detail page of the largest association."""
     pages, nodes = _ncaa_pages(spark, data_dir, detail_path)
     return C.ncaa_members(pages, nodes)
+
+
+# Path of the water-ski association's team list page.
+NCWSA_LIST_PATH = "/teams/"
+
+
+def ncwsa_members_job(spark: SparkSession, data_dir: str, list_path: str = NCWSA_LIST_PATH) -> DataFrame:
+    """One 20-column row per team of the stored team list, with officers, location and social links."""
+    from pyspark.sql import functions as F
+
+    ps = PageSet.usable_html(spark, data_dir)
+    lists = ps.pages.where(F.col("url").endswith(list_path))
+    return C.ncwsa_members(lists, ps.pages, ps.nodes)

@@ -156,3 +156,43 @@ def test_ncaa_members(spark):
     assert (r.inst_link, r.inst_facebook, r.athlete_link, r.athlete_x) == (
         "https://vale.example.edu", "https://facebook.com/vale", "https://athletics.vale.example.edu",
         "https://twitter.com/valeath")
+
+
+# Invented water-ski pages for the test: a team list and two team pages (list and paragraph socials).
+NCWSA_LIST = (
+    "<html><body><ul class='wp-block-list'><li><a href='https://ski.example.org/teams/vale-ski/'>Vale Ski</a></li>"
+    "<li><a href='https://ski.example.org/clubs/pine/'>Pine</a></li><li> Lone Team </li></ul></body></html>"
+)
+NCWSA_VALE = (
+    "<html><body><div id='main'><img src='https://cdn.example.org/vale.png'><article><h1> Vale Water Ski </h1>"
+    "<div class='entry-content'><ul><li>Vice President: Ann Lee</li><li>President: Bo Ray</li>"
+    "<li>Team Email: ski@vale.example.edu</li><li>The team is located in Ridgemont, VT</li></ul>"
+    "<h3>Social Media</h3><ul><li>Website: <a href='https://vale.example.edu'>site</a></li>"
+    "<li>Instagram <a href='https://instagram.com/valeski'>i</a></li></ul></div></article></div></body></html>"
+)
+NCWSA_PINE = (
+    "<html><body><div id='main'><article><h1>Pine Ski</h1><div class='entry-content'>"
+    "<ul><li>About us</li></ul><ul><li>Treasurer: Cy Moss</li><li>We are based and is in Pine Bluff, AR</li></ul>"
+    "<h3>Social Media</h3><p><a href='https://facebook.com/groups/pineski'>g</a>"
+    "<a href='https://youtube.com/pineski'>y</a></p></div></article></div></body></html>"
+)
+
+
+def test_ncwsa_members(spark):
+    folder = write_tables(spark, snapshots=[
+        snapshot(1, "https://ski.example.org/teams/", NCWSA_LIST),
+        snapshot(2, "https://ski.example.org/teams/vale-ski/", NCWSA_VALE),
+        snapshot(3, "https://ski.example.org/clubs/pine/", NCWSA_PINE),
+    ])
+    rows = {r.member_val: r for r in colleges.ncwsa_members_job(spark, folder).collect()}
+    vale = rows["vale-ski"]
+    assert (vale.member, vale.team_logo_url, vale.president, vale.vice_president, vale.team_email) == (
+        "Vale Water Ski", "https://cdn.example.org/vale.png", "Bo Ray", "Ann Lee", "ski@vale.example.edu")
+    assert (vale.city, vale.state, vale.institut_url, vale.athletics_instagram) == (
+        "Ridgemont", "VT", "https://vale.example.edu", "https://instagram.com/valeski")
+    pine = rows["pine"]
+    assert (pine.treasurer, pine.city, pine.state) == ("Cy Moss", "Pine Bluff", "AR")
+    assert (pine.athletics_facebook_group, pine.athletics_youtube) == (
+        "https://facebook.com/groups/pineski", "https://youtube.com/pineski")
+    lone = rows[""]
+    assert (lone.member, lone.member_url, lone.gender, lone.sport) == ("Lone Team", "", "coed", "waterski")

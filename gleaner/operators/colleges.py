@@ -79,8 +79,7 @@ def member_pages(pages: DataFrame, nodes: DataFrame) -> DataFrame:
 def njcaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     """One 22-column row per member page. The mascot text is split once at '&': the part before is the
     mascot, the part after the women's mascot. City and state come from the last address block."""
-    ids = pages.select("page_id")
-    own = nodes.join(ids, "page_id", "left_semi")
+    own = cut_lineage(nodes.join(pages.select("page_id"), "page_id", "left_semi"), "member-nodes")
     first = _numbered(own, FIRST_INFO)
     second = _numbered(own, SECOND_INFO)
     spans = _numbered(own, DIVISION_SPANS)
@@ -210,7 +209,7 @@ def nccaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     lines (street, "City, ST ZIP", phone); the footnote is the last table
     row's text without '*', kept only when it names a Division.
     """
-    own = nodes.join(pages.select("page_id"), "page_id", "left_semi")
+    own = cut_lineage(nodes.join(pages.select("page_id"), "page_id", "left_semi"), "member-nodes")
     strongs = _numbered(own, NCCAA_STRONGS)
     parents = strongs.join(own.select("page_id", "node_id", "parent_id"), ["page_id", "node_id"])
     parent_texts = _text_of(own, parents.select("page_id", F.col("parent_id").alias("node_id"))) \

@@ -245,3 +245,19 @@ SELECT job_uuid, error_message, job_class, created_at, job FROM (
   FROM both_
 ) WHERE rn = 1
 """
+
+CRAWL_REPORT_SQL = "WITH " + _JOB_STATE_CTE + r""",
+j AS (SELECT j.uuid, j.type, s.state FROM jobs j LEFT JOIN state s ON s.job_id = j.uuid),
+per AS (
+  SELECT type, count(*) AS jobs, count(*) FILTER (WHERE state = 'done') AS done,
+         count(*) FILTER (WHERE state = 'dead') AS dead,
+         count(*) FILTER (WHERE state IS NULL OR state = 'retry') AS pending
+  FROM j GROUP BY type
+),
+types AS (SELECT * FROM (VALUES ('directory'), ('profile')) AS t(type))
+SELECT type, coalesce(jobs, 0) AS jobs, coalesce(done, 0) AS done, coalesce(dead, 0) AS dead,
+       coalesce(pending, 0) AS pending,
+       coalesce(done * 100.0 / nullif(jobs, 0), 0.0) AS pct_done,
+       coalesce(dead * 1.0 / nullif(done + dead, 0), 0.0) AS fail_rate
+FROM types FULL JOIN per USING (type)
+"""

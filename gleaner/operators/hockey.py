@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import collapse, strip
 from gleaner.functions.urls import root_of, validate_url
-from gleaner.operators.dom import TEXT, attr, class_tokens, inner_text, nearest_ancestor
+from gleaner.operators.dom import attr, class_tokens, inner_text, nearest_ancestor
 from gleaner.operators.select import Step, select_nodes
 
 # Statistics columns of a player table, from the third cell on.

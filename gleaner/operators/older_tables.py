@@ -22,9 +22,6 @@ from gleaner.functions.urls import resolve_url
 from gleaner.operators import cells as C
 from gleaner.operators.dom import attr
 
-OUT_COLUMNS = ["url", "row_seq", "department", "name", "title", "email", "phone", "profile_link"]
-
-
 def _content_tables(cells: DataFrame, nodes: DataFrame) -> DataFrame:
     """Cells of tables that are not marked ``role="presentation"``."""
     layout_tables = nodes.where((F.col("tag") == "table") & (F.coalesce(attr("role"), F.lit("")) == "presentation"))

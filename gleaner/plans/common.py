@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gleaner.operators.cells import table_cells_full
 from gleaner.operators.dom import shred_pages
 from gleaner.session import cut_lineage, ensure_checkpoint_dir
-from gleaner.sources.snapshots import html_only, usable_snapshot_keys, usable_snapshots
+from gleaner.sources.snapshots import html_only, usable_snapshots
 from gleaner.sources.tables import read_table
 
 
@@ -37,10 +37,6 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{base}/out-{name}-{uuid.uuid4().hex}"
 
 
-def usable_pages(spark: SparkSession, data_dir: str, ok_status=(200,)) -> DataFrame:
-    return usable_snapshots(read_table(spark, data_dir, "snapshots"), ok_status)
-
-
 def parsed(pages: DataFrame) -> DataFrame:
     """The stored ``nodes`` table of the given pages ``(page_id, body)``."""
     return materialize(shred_pages(pages), "nodes")

@@ -66,12 +66,6 @@ def html_only(pages: DataFrame) -> DataFrame:
     return pages.where(F.regexp_like(F.col("body"), F.lit(r"(?U)^\s*<")))
 
 
-def json_object_with(pages: DataFrame, array_field: str) -> DataFrame:
-    """Keep bodies that parse as a JSON object holding an array under ``array_field``."""
-    probe = F.get_json_object(F.col("body"), F.lit(f"$.{array_field}"))
-    return pages.where(F.regexp_like(F.col("body"), F.lit(r"^\s*\{")) & F.regexp_like(probe, F.lit(r"^\s*\[")))
-
-
 def paged_results(responses: DataFrame, start_page: int = 0) -> DataFrame:
     """Concatenate the ``results`` arrays of stored API pages per feed.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from gleaner.operators.select import Step
 from gleaner.plans.cells import select_nodes_job
 from tests.tables import snapshot, write_tables
 

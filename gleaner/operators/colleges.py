@@ -67,13 +67,18 @@ def _pick(value: str, k: int) -> Column:
     return F.max(F.when(F.col("k") == k, F.col(value)))
 
 
-def member_pages(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Member pages: stored pages linked from the directory listing (``h5`` links), by resolved URL."""
+def member_links(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(url)``: member page URLs linked from directory listings (``h5`` links), resolved."""
     links = select_nodes(nodes, MEMBER_LINKS).join(
         nodes.select("page_id", "node_id", F.col("attrs")["href"].alias("href")), ["page_id", "node_id"]
     ).join(pages.select("page_id", F.col("url").alias("list_url")), "page_id")
-    targets = links.select(resolve_url(F.col("list_url"), F.col("href")).alias("url")).distinct()
-    return pages.join(targets, "url", "left_semi")
+    return links.select(resolve_url(F.col("list_url"), F.col("href")).alias("url")).where(F.col("url").isNotNull()) \
+        .distinct()
+
+
+def member_pages(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Member pages: stored pages linked from the directory listing (``h5`` links), by resolved URL."""
+    return pages.join(member_links(pages, nodes), "url", "left_semi")
 
 
 def njcaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -554,6 +559,14 @@ def _first_text(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
 
 
+def ncwsa_team_links(list_pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(url)``: team page URLs linked from the items of the team lists."""
+    items = select_nodes(nodes.join(list_pages.select("page_id"), "page_id", "left_semi"),
+                         [Step(classes=["wp-block-list"]), Step(tag="li")])
+    links = _first_below(nodes, "a", items).select(F.col("attrs")["href"].alias("url"))
+    return links.where(F.col("url").isNotNull()).distinct()
+
+
 def ncwsa_members(list_pages: DataFrame, pages: DataFrame, nodes: DataFrame) -> DataFrame:
     """One 20-column row per team of the stored team list, with the facts of its stored team page.
 

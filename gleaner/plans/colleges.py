@@ -8,9 +8,18 @@ from gleaner.operators import colleges as C
 from gleaner.plans.common import PageSet, materialize
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    ps = PageSet.usable_html(spark, data_dir)
-    return C.njcaa_members(C.member_pages(ps.pages, ps.nodes), ps.nodes)
+# Path fragment of the junior-college member directory's listing pages.
+NJCAA_LIST_PATH = "member-directory"
+
+
+def _members(spark: SparkSession, data_dir: str, list_path: str = NJCAA_LIST_PATH) -> DataFrame:
+    """Listing pages are parsed first; only the member pages they link to are parsed after them."""
+    from pyspark.sql import functions as F
+
+    lists = PageSet.from_tables(spark, data_dir, url_filter=F.col("url").contains(list_path))
+    targets = C.member_links(lists.pages, lists.nodes)
+    members = PageSet.from_tables(spark, data_dir, urls=targets)
+    return C.njcaa_members(members.pages, members.nodes)
 
 
 def njcaa_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +40,8 @@ def cccaa_members_job(spark: SparkSession, data_dir: str, list_path: str = CCCAA
     """Member, city, nickname and conference from the stored member list page."""
     from pyspark.sql import functions as F
 
-    ps = PageSet.usable_html(spark, data_dir)
-    pages = ps.pages.where(F.col("url").contains(list_path))
+    ps = PageSet.from_tables(spark, data_dir, url_filter=F.col("url").contains(list_path))
+    pages = ps.pages
     return C.cccaa_members(pages, ps.cells).join(ps.pages.select("page_id", "url"), "page_id").orderBy(
         "url", "row_id").select("url", "member", "city", "nickname", "conference")
 
@@ -47,15 +56,16 @@ def _nccaa_members(spark: SparkSession, data_dir: str, list_path: str) -> DataFr
     from gleaner.functions.urls import resolve_url
     from gleaner.operators.select import Step, select_nodes
 
-    ps = PageSet.usable_html(spark, data_dir)
-    lists = ps.pages.where(F.col("url").contains(list_path)).select("page_id", F.col("url").alias("list_url"))
-    anchors = select_nodes(ps.nodes.join(lists.select("page_id"), "page_id", "left_semi"),
-                           [Step(tag="table"), Step(tag="td"), Step(tag="a")])
+    ps = PageSet.from_tables(spark, data_dir, url_filter=F.col("url").contains(list_path))
+    lists = ps.pages.select("page_id", F.col("url").alias("list_url"))
+    anchors = select_nodes(ps.nodes, [Step(tag="table"), Step(tag="td"), Step(tag="a")])
     hrefs = anchors.join(ps.nodes.select("page_id", "node_id", F.col("attrs")["href"].alias("href")),
                          ["page_id", "node_id"]).join(lists, "page_id").where(
         F.col("href").isNotNull() & ~F.col("href").contains("#"))
-    targets = hrefs.select(resolve_url(F.col("list_url"), F.col("href")).alias("url")).distinct()
-    return C.nccaa_members(ps.pages.join(targets, "url", "left_semi"), ps.nodes)
+    targets = materialize(hrefs.select(resolve_url(F.col("list_url"), F.col("href")).alias("url")).distinct(),
+                          "member-urls")
+    members = PageSet.from_tables(spark, data_dir, urls=targets)
+    return C.nccaa_members(members.pages, members.nodes)
 
 
 def nccaa_members_job(spark: SparkSession, data_dir: str, list_path: str = NCCAA_LIST_PATH) -> DataFrame:
@@ -75,8 +85,8 @@ NCAA_DETAIL_PATH = "orgDetail?id="
 def _ncaa_pages(spark: SparkSession, data_dir: str, detail_path: str):
     from pyspark.sql import functions as F
 
-    ps = PageSet.usable_html(spark, data_dir)
-    return ps.pages.where(F.col("url").contains(detail_path)), ps.nodes
+    ps = PageSet.from_tables(spark, data_dir, url_filter=F.col("url").contains(detail_path))
+    return ps.pages, ps.nodes
 
 
 def ncaa_admins_job(spark: SparkSession, data_dir: str, detail_path: str = NCAA_DETAIL_PATH) -> DataFrame:
@@ -105,6 +115,9 @@ def ncwsa_members_job(spark: SparkSession, data_dir: str, list_path: str = NCWSA
     """One 20-column row per team of the stored team list, with officers, location and social links."""
     from pyspark.sql import functions as F
 
-    ps = PageSet.usable_html(spark, data_dir)
-    lists = ps.pages.where(F.col("url").endswith(list_path))
-    return C.ncwsa_members(lists, ps.pages, ps.nodes)
+    lists = PageSet.from_tables(spark, data_dir, url_filter=F.col("url").endswith(list_path))
+    targets = materialize(C.ncwsa_team_links(lists.pages, lists.nodes), "team-urls")
+    teams = PageSet.from_tables(spark, data_dir, urls=targets)
+    pages = lists.pages.unionByName(teams.pages).dropDuplicates(["page_id"])
+    nodes = lists.nodes.unionByName(teams.nodes).dropDuplicates(["page_id", "node_id"])
+    return C.ncwsa_members(lists.pages, pages, nodes)

@@ -63,8 +63,9 @@ class PageSet:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, ok_status=(200,), html: bool = True,
-                    urls: DataFrame | None = None) -> "PageSet":
-        """The usable page of every URL (optionally only HTML bodies, optionally only the given URLs).
+                    urls: DataFrame | None = None, url_filter=None) -> "PageSet":
+        """The usable page of every URL (optionally only HTML bodies, only the given URLs, or only URLs
+        passing ``url_filter``, a predicate on ``url`` that reaches the Parquet scan).
 
         Candidate fetches are narrowed to the given URLs first, the usable
         fetch of each URL is chosen with its body in one aggregate (one read of
@@ -74,6 +75,8 @@ class PageSet:
         snapshots = read_table(spark, data_dir, "snapshots")
         ok = [int(s) for s in ok_status]
         candidates = snapshots.where(F.col("status").isin(ok) & F.col("body").isNotNull())
+        if url_filter is not None:
+            candidates = candidates.where(url_filter)
         if urls is not None:
             candidates = candidates.join(urls.select("url").distinct(), "url", "left_semi")
         chosen = usable_snapshots(candidates, ok_status)

@@ -28,7 +28,7 @@ MEMBER = (
 
 
 def test_members_and_sports(spark):
-    folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/directory", LISTING),
+    folder = write_tables(spark, snapshots=[snapshot(1, f"{ROOT}/njcaa-member-directory/?frm-page-15=1", LISTING),
                                             snapshot(2, f"{ROOT}/listing/lake-cc/", MEMBER)])
     m = colleges.njcaa_members_job(spark, folder).collect()
     assert len(m) == 1

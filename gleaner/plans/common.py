@@ -112,8 +112,13 @@ class PageSet:
         """The cell table tagged with each page's layout, stored once and partitioned by layout,
         so an extractor reads only the files of its own layout."""
         if self._cells_by_layout is None:
-            cells = self._cells if self._cells is not None else table_cells_full(self.nodes)
-            tagged = cells.join(self.layouts.select("page_id", "layout"), "page_id")
+            known = self.layouts.where(F.col("layout") != "unknown").select("page_id", "layout")
+            if self._cells is not None:
+                cells = self._cells
+            else:
+                # Only pages of a known layout are read by the extractors: cells of the rest are never built.
+                cells = table_cells_full(self.nodes.join(known.select("page_id"), "page_id", "left_semi"))
+            tagged = cells.join(known, "page_id")
             spark = self.pages.sparkSession
             path = output_path(spark, "cells-by-layout")
             tagged.write.partitionBy("layout").parquet(path)

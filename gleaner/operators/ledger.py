@@ -73,6 +73,24 @@ def build_directory_frontier(seeds: DataFrame) -> DataFrame:
     )
 
 
+def build_profile_frontier(staff: DataFrame) -> DataFrame:
+    """One profile job per distinct profile link of the staff table: stable id from the link, JSON
+    payload ``{profile_link, school_id, name}`` (the first staff row naming the link), zero retries."""
+    linked = staff.where(F.col("profile_link").isNotNull() & (F.col("profile_link") != ""))
+    first = linked.groupBy("profile_link").agg(
+        F.min_by(F.struct("school_id", "name"), F.struct("school_id", "url", "row_seq")).alias("s")
+    )
+    payload = F.to_json(F.struct(F.col("profile_link"), F.col("s.school_id").alias("school_id"),
+                                 F.col("s.name").alias("name")), {"ignoreNullFields": "false"})
+    return first.select(
+        job_id_of(F.col("profile_link")).alias("job_id"),
+        F.lit("profile").alias("type"),
+        payload.alias("data"),
+        F.lit(0).cast("int").alias("retry_count"),
+        F.lit(0.0).cast("double").alias("retry_delay"),
+    )
+
+
 # Relative address of the grouped staff API on a school's athletics site.
 STAFF_API_PATH = "api/v2/staff?$pageIndex=1&$pageSize=500&groupedByCategories=true"
 

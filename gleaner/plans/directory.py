@@ -224,3 +224,10 @@ def mark_crawled_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seeds = load_seeds(read_table(spark, data_dir, "seeds"))
     return mark_crawled(seeds, extract_staff_job(spark, data_dir))
+
+
+def build_profile_frontier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile job per profile link found in the extracted staff, ready for the profile fetch phase."""
+    from gleaner.operators.ledger import build_profile_frontier
+
+    return build_profile_frontier(extract_staff_job(spark, data_dir))

@@ -66,8 +66,9 @@ def profile_bio_block(pages: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def profile_bio_longest(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(url, bio)``: the longest paragraph over 20 characters inside a bio-like container; when a
-    page has none, the longest such among its first 20 paragraphs; ties go to the earlier one."""
+    """``(url, bio)``: the longest paragraph over 20 characters among the page's candidates, ties going to
+    the earlier one; '' when none. Candidates are the paragraphs inside a bio-like container; a page
+    without any such paragraph uses its first 20 paragraphs instead."""
     cls = F.coalesce(attr("class"), F.lit(""))
     like = None
     for frag in BIO_LIKE_FRAGMENTS:
@@ -80,16 +81,17 @@ def profile_bio_longest(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     in_bio = _inside(nodes, paras, containers).select("page_id", "node_id", F.lit(True).alias("in_bio"))
     nth = F.row_number().over(Window.partitionBy("page_id").orderBy("node_id"))
+    has_bio = F.max(F.coalesce(F.col("in_bio"), F.lit(False))).over(Window.partitionBy("page_id"))
     cands = (
         paras.select("page_id", "node_id", nth.alias("nth"))
         .join(in_bio, ["page_id", "node_id"], "left")
+        .withColumn("has_bio", has_bio)
+        .where(F.when(F.col("has_bio"), F.coalesce(F.col("in_bio"), F.lit(False))).otherwise(F.col("nth") <= TOP_PARAGRAPHS))
         .join(texts, ["page_id", "node_id"])
         .where(F.length("text") > MIN_BIO_CHARS)
     )
-    tier = F.when(F.col("in_bio"), F.lit(1)).when(F.col("nth") <= TOP_PARAGRAPHS, F.lit(0))
-    ranked = cands.withColumn("tier", tier).where(F.col("tier").isNotNull())
-    best = ranked.groupBy("page_id").agg(
-        F.max_by("text", F.struct("tier", F.length("text").alias("len"), (-F.col("node_id")).alias("early"))).alias("bio")
+    best = cands.groupBy("page_id").agg(
+        F.max_by("text", F.struct(F.length("text").alias("len"), (-F.col("node_id")).alias("early"))).alias("bio")
     )
     joined = pages.select("url", "page_id").join(best, "page_id", "left")
     return joined.select("url", "page_id", F.coalesce("bio", F.lit("")).alias("bio"))

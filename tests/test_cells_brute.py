@@ -284,4 +284,15 @@ def test_profiles(spark, corpus):
                 break
         blocks.append((u, bio))
     assert _sorted(profiles.profile_images_job(spark, data_dir).collect()) == _sorted(images)
+    longest = []
+    for u in profile_urls:
+        p = pages[u]
+        ps = [i for i in range(p.n) if p.tags[i] == "p"]
+        bio_like = [i for i in ps if any(any(f in p.cls(a) for f in ("bio", "info", "profile", "about"))
+                                         for a in p.ancestors[i])]
+        cands = bio_like if bio_like else ps[:20]
+        texts = [" ".join(p.text(i).split()) for i in cands]
+        texts = [t for t in texts if len(t) > 20]
+        longest.append((u, max(texts, key=len) if texts else ""))
+    assert _sorted(profiles.profile_bio_longest_job(spark, data_dir).collect()) == _sorted(longest)
     assert _sorted(profiles.profile_bio_block_job(spark, data_dir).collect()) == _sorted(blocks)

@@ -67,3 +67,31 @@ def test_extractors(spark, corpus, kind, job):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g == w
+
+
+def test_validate_layout(spark, corpus):
+    data_dir, pages = corpus
+    want = {}
+    for u, p in pages.items():
+        kind = brute.layout(p)
+        tables = [i for i in range(p.n) if p.tags[i] == "table"]
+        if kind == "toggle":
+            heads = sum(1 for i in range(p.n) if p.tags[i] == "tr" and "s-table-header__row--heading" in p.tokens(i))
+            valid = len(tables) >= 2 and heads >= len(tables)
+        elif kind == "category":
+            cats = sum(1 for i in range(p.n) if p.tags[i] == "tr" and "sidearm-staff-category" in p.tokens(i))
+            valid = sum(1 for i in range(p.n) if "sidearm-table" in p.tokens(i)) == 1 and cats >= 1
+        elif kind == "sections":
+            heading_in_section = any(
+                p.tags[i] in ("h1", "h2", "h3", "h4", "h5", "h6") and p.parents[i] >= 0
+                and p.tags[p.parents[i]] == "section" and p.cls(p.parents[i]) == "staff-directory"
+                for i in range(p.n))
+            valid = len(tables) >= 2 and heading_in_section
+        elif kind == "roster":
+            valid = sum(1 for i in tables if p.cls(i) == "roster") == 1
+        else:
+            valid = False
+        want[u] = (kind, valid)
+    got = {r.url: (r.layout, r.valid) for r in directory.validate_layout_job(spark, data_dir).collect()}
+    assert got == want
+    assert all((r.error is None) == r.valid for r in directory.validate_layout_job(spark, data_dir).collect())

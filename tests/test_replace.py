@@ -27,3 +27,14 @@ def test_listed_school_rows_are_replaced(spark, data_root):
     some = [r.school_id for r in full.select("school_id").distinct().orderBy("school_id").limit(2).collect()]
     out = directory.replace_staff_by_school_job(spark, data_dir, as_of=dt.datetime(2000, 1, 1), school_ids=some)
     assert sorted({r.school_id for r in out.select("school_id").collect()}) == sorted(some)
+
+
+def test_mark_crawled_matches_staff_counts(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    staff = directory.extract_staff_job(spark, data_dir).collect()
+    counts = {}
+    for r in staff:
+        counts[r.school_id] = counts.get(r.school_id, 0) + 1
+    for r in directory.mark_crawled_job(spark, data_dir).collect():
+        assert r.staff_rows == counts.get(r.school_id, 0)
+        assert r.is_crawled == (r.school_id in counts)

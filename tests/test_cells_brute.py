@@ -246,8 +246,9 @@ def test_links(spark, corpus):
 
     skip = lambda h: h == "" or h.startswith("#") or h.lower().startswith(("mailto:", "tel:"))
     found = {(u, urljoin(finals[u] or u, h)) for u, h in cell_links if not skip(h)}
-    got = {(r.url, r.profile_link) for r in links.discover_profile_links_job(spark, data_dir).collect()}
-    assert got == found
+    answered = {r.url for r in read_table(spark, data_dir, "snapshots").where("status = 200").select("url").collect()}
+    got = {(r.url, r.profile_link, r.fetched) for r in links.discover_profile_links_job(spark, data_dir).collect()}
+    assert got == {(u, link, link in answered) for u, link in found}
 
 
 def test_profiles(spark, corpus):

@@ -297,3 +297,23 @@ def test_profiles(spark, corpus):
         longest.append((u, max(texts, key=len) if texts else ""))
     assert _sorted(profiles.profile_bio_longest_job(spark, data_dir).collect()) == _sorted(longest)
     assert _sorted(profiles.profile_bio_block_job(spark, data_dir).collect()) == _sorted(blocks)
+
+
+def test_disambiguate_headers(spark, corpus):
+    data_dir, pages, _ = corpus
+    want = []
+    for u, p in pages.items():
+        by_table = {}
+        for c in brute.cells(p):
+            by_table.setdefault(c["table_pos"], {}).setdefault(c["row_pos"], []).append(c)
+        for tp, rows in by_table.items():
+            th_rows = [rp for rp in sorted(rows) if any(c["tag"] == "th" for c in rows[rp])]
+            if not th_rows:
+                continue
+            seen = {}
+            for c in sorted((c for c in rows[th_rows[0]] if c["tag"] == "th"), key=lambda c: c["col_pos"]):
+                name = "_".join(c["text"].lower().split()) if c["text"] else "empty_column"
+                k = seen.get(name, 0)
+                seen[name] = k + 1
+                want.append((u, tp, c["col_pos"], name if k == 0 else f"{name}_{k}"))
+    assert _sorted(jobs.disambiguate_headers_job(spark, data_dir).collect()) == _sorted(want)

@@ -317,3 +317,10 @@ def test_disambiguate_headers(spark, corpus):
                 seen[name] = k + 1
                 want.append((u, tp, c["col_pos"], name if k == 0 else f"{name}_{k}"))
     assert _sorted(jobs.disambiguate_headers_job(spark, data_dir).collect()) == _sorted(want)
+
+
+def test_page_text(spark, corpus):
+    data_dir, pages, _ = corpus
+    want = [(u, "".join(t for tag, t in zip(p.tags, p.texts) if tag == brute.TEXT)) for u, p in pages.items()]
+    got = _sorted(jobs.page_text_job(spark, data_dir).select("url", "text").collect())
+    assert got == _sorted(want)

@@ -49,3 +49,12 @@ def test_url_ids(spark):
     stats = rows["https://assoc.example.edu/stats/player-stats/412/77?x=1"]
     assert (stats.team_id, stats.season_id) == ("412", "77")
     assert rows["https://assoc.example.edu/player/9001/jo-lee"].player_id == "9001"
+
+
+def test_parser_decodes_entities_keeps_script_drops_comments():
+    from gleaner.operators.dom import TEXT, parse_html
+
+    tree = parse_html("<p>a &amp; b&nbsp;c<!-- hidden --><script>if (x<y) {}</script><br>d</p>")
+    texts = [t for tag, t in zip(tree.tags, tree.texts) if tag == TEXT]
+    assert texts == ["a & b\u00a0c", "if (x<y) {}", "d"]
+    assert "hidden" not in "".join(texts)

@@ -9,9 +9,11 @@ orders and keeps what passes both:
    prefix, in which sets that link still share one.
 
 Documents with the same second-prefix shingle form a bucket. In each bucket all documents are first compared
-with the one that has most in common with others, which joins a group of copies without looking at its pairs.
-What is left between different groups is compared in blocks by bitmaps that bound the sets' difference from
-below, so no link is lost. Links that the bitmaps let through are checked on the full sets.
+with the one that has most in common with others, which joins most copies without looking at their pairs. Then
+each document is compared with the closest one outside its group, twice, which at least halves the number of
+groups that belong together each time. What may still link different groups is checked pair by pair. These
+comparisons use bitmaps that bound the sets' difference from below, so no link is lost; pairs that the bitmaps
+let through are checked on the full sets.
 
 Equal sets are one class from the start. Classes and shingles are 64-bit hashes.
 """
@@ -84,13 +86,17 @@ def full_sets(documents: DataFrame, width: int) -> DataFrame:
 
 
 def find_buckets(classes: DataFrame) -> DataFrame:
-    """The second prefix of each set that may link: ``token``, ``set_id``, ``n``, ``common`` (see ``pivot_pairs``)."""
-    heads = classes.select("set_id", "n", F.explode("head").alias("token"))
+    """The second prefix of each set that may link: ``token``, ``set_id``, ``n``, ``common``.
+
+    ``common`` is the mean logarithm of how many heads hold each shingle of the set's own head.
+    """
+    heads = classes.select("set_id", "n", F.size("head").alias("k"), F.explode("head").alias("token"))
     shared = cut_lineage(heads.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1"), "shared-shingles")
-    common = heads.join(shared, "token").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens"))
+    common = heads.join(shared, "token").groupBy("set_id", "n", "k").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens"))
     needed = F.greatest(F.lit(1), F.floor(F.col("n") * HEAD_PERCENT / 100)).cast("int")
     prefix = F.slice("tokens", F.lit(1), F.size("tokens") - needed + 1)
-    common = common.filter(F.size("tokens") >= needed).select("set_id", "n", (F.size("tokens") / F.col("n")).alias("common"), F.explode(prefix).alias("t"))
+    frequency = F.aggregate("tokens", F.lit(0.0), lambda s, t: s + F.log2(t["df"])) / F.col("k")
+    common = common.filter(F.size("tokens") >= needed).select("set_id", "n", frequency.alias("common"), F.explode(prefix).alias("t"))
     buckets = cut_lineage(common.select("t.token", "set_id", "n", "common"), "buckets")
     # The shingles of one passage fill their buckets with the same documents; one bucket of each kind will do.
     kinds = buckets.groupBy("token").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("members")).filter("size > 1")
@@ -99,7 +105,7 @@ def find_buckets(classes: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each bucket's document that has most in common with others, and every other one: ``a``, ``b``.
+    """Pairs of the document in each bucket that has most in common with others, and every other one: ``a``, ``b``.
 
     In a group of edited copies that is the original, to which the copies are closer than to each other.
     """
@@ -120,10 +126,10 @@ def filter_by_bitmap(pairs: DataFrame, classes: DataFrame, percent: int) -> Data
     return pairs.join(one, "a").join(other, "b").filter(may_link(apart, F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
 
 
-def pairs_between_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs in a bucket that belong to different groups and may link by their bitmaps: ``a``, ``b``.
 
-    A bucket is cut into blocks of about ``BLOCK`` documents, and every two blocks meet in a task of their own.
+    With ``nearest``, each document only gets the one that is closest to it by bitmap. A bucket is cut into blocks of about ``BLOCK`` documents, and every two blocks meet in a task of their own.
     """
     placed = buckets.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
@@ -137,9 +143,10 @@ def pairs_between_groups(buckets: DataFrame, classes: DataFrame, groups: DataFra
         for run in _runs(batches, ["token", "x", "y"]):
             ids, group, n = (run[c].to_numpy() for c in ("set_id", "group", "n"))
             bitmaps = run["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-            for i in range(len(ids) - 1):
-                apart = np.bitwise_count(bitmaps[i + 1 :] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
-                found = np.flatnonzero((group[i + 1 :] != group[i]) & (apart * (100 + percent) <= (n[i + 1 :] + n[i]) * (100 - percent))) + i + 1
+            for i in range(len(ids)):
+                apart = np.bitwise_count(bitmaps ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+                found = np.flatnonzero((group != group[i]) & (apart * (100 + percent) <= (n + n[i]) * (100 - percent)))
+                found = found[[np.argmin(apart[found])]] if nearest and len(found) else found[found > i]
                 if len(found):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[found], ids[i])), pa.array(np.maximum(ids[found], ids[i]))], ["a", "b"])
 
@@ -206,8 +213,11 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     classes = described.join(broadcast_if_small(firsts), ["set_id", "doc_id"])
     buckets = find_buckets(classes)
     links = cut_lineage(verify_links(filter_by_bitmap(pivot_pairs(buckets, percent), classes, percent), documents, firsts, width, percent), "pivot-links")
-    between = pairs_between_groups(buckets, classes, connect(links), percent)
-    groups = connect(links.union(verify_links(between, documents, firsts, width, percent)))
+    groups = connect(links)
+    for nearest in (True, True, False):
+        between = pairs_between_groups(buckets, classes, groups, percent, nearest)
+        links = links.union(cut_lineage(verify_links(between, documents, firsts, width, percent), "group-links"))
+        groups = connect(links)
     components = firsts.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     smallest = components.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     components = cut_lineage(components.join(smallest, "group").select("set_id", "component_id"), "components")

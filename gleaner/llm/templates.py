@@ -26,8 +26,12 @@ BROADCAST_LINES = 500_000
 def line_templates(documents: DataFrame) -> DataFrame:
     """Templates of every line: ``doc_id``, ``text_hash``, ``line`` (from 0), ``template``."""
     lines = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    fields = F.when(F.col("said").rlike("[0-9]"), F.regexp_replace("said", FIELD, "<*>")).otherwise(F.col("said"))
-    parsed = lines.select("doc_id", "text_hash", "line", F.split(F.trim(fields), r"\s+").alias("tokens")).withColumn("n", F.size("tokens"))
+    tokens = F.split(F.trim(F.regexp_replace("said", FIELD, "<*>")), r"\s+")
+    # Without enough words around its fields, as in a table of numbers, a line is compared as it is.
+    words = F.size(F.filter(tokens, lambda t: t != "<*>"))
+    plain = F.split(F.trim("said"), r"\s+")
+    tokens = F.when(F.col("said").rlike("[0-9]"), F.when(words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2), tokens).otherwise(plain)).otherwise(plain)
+    parsed = lines.select("doc_id", "text_hash", "line", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
     path = [F.col("n"), F.slice("tokens", 1, LEADING_TOKENS)]
     half = (F.col("n") / 2).cast("int")
     halves = F.array(

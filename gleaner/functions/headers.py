@@ -1,86 +1,38 @@
-"""Header scoring: which staff field a free-text table header names.
+"""Which staff field a table header names.
 
-A header is cleaned (lower case, punctuation to spaces), then each field
-collects points: a whole-word keyword adds 1.0, a word close to an absent
-keyword (similarity above 0.8) adds 0.8 × similarity, each matching pattern
-adds 0.7, and a total above 1 is raised by a fifth. The best field wins when
-it scores at least 0.5; otherwise the header becomes a slug.
-
-Scoring needs string similarity, which Spark lacks, so it runs as a pandas
-UDF. Callers apply it to the *distinct* header texts only and join the
-result back: a corpus has few distinct headers however many tables it has.
+A header is cut into words. A word speaks for a field if it is one of the field's words, or a misspelling of a
+long one (one wrong letter in four). Compound headers go to the field that is listed first, so that
+"Email address" and "Name / e-mail" are email columns and "Job title" is a title column. Other headers become
+slugs.
 """
 
 from __future__ import annotations
 
-import re
-from difflib import SequenceMatcher
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fields in scoring order (ties go to the earlier field), with their keywords and patterns.
-HEADER_RULES = [
-    ("name", ["name", "full_name", "fullname"], [r"\bname\b", r"\bfull.*name\b", r"\bfullname\b"]),
-    ("email", ["email", "mail", "address"], [r"\bemail\b", r"\bmail\b", r"\bemail.*addr\b"]),
-    ("phone", ["phone", "tel", "telephone", "mobile", "cell"], [r"\b(phone|tel|telephone|mobile|cell)\b"]),
-    ("title", ["position", "job", "role"], [r"\b(job|position|role).*title\b", r"^title$"]),
-]
-
-_COMPILED = [
-    (field, [(k, re.compile(r"\b" + re.escape(k) + r"\b")) for k in keys], [re.compile(p) for p in pats])
-    for field, keys, pats in HEADER_RULES
-]
-
-
-def _clean(header: str) -> str:
-    return re.sub(r"\s+", " ", re.sub(r"[^\w\s]", " ", header.lower())).strip()
-
-
-def slug(header: str) -> str:
-    """Punctuation deleted, white-space runs to '_', repeated and outer '_' removed."""
-    s = re.sub(r"\s+", "_", re.sub(r"[^\w\s]", "", header.lower()))
-    return re.sub(r"_+", "_", s).strip("_")
+FIELD_WORDS = {
+    "email": ["email", "mail", "emails"],
+    "phone": ["phone", "telephone", "mobile", "cell", "extension"],
+    "title": ["title", "position", "role", "job", "responsibility"],
+    "name": ["name", "names", "surname"],
+}
 
 
-def score_header(header: str | None) -> str | None:
-    """The field a header names, or its slug; '' for a header whose slug is empty (caller numbers it).
+def header_words(header: Column) -> Column:
+    return F.filter(F.split(F.lower(F.coalesce(header, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    Blank → 'empty_column'; a header with '@' → lower case with spaces as '_'.
-    """
-    if header is None or not header.strip():
-        return "empty_column"
-    if "@" in header:
-        return header.lower().replace(" ", "_")
-    cleaned = _clean(header)
-    words = cleaned.split()
-    best, best_score = None, 0.0
-    for field, keys, pats in _COMPILED:
-        score = 0.0
-        for key, rx in keys:
-            if rx.search(cleaned):
-                score += 1.0
-            else:
-                for w in words:
-                    sim = SequenceMatcher(None, w, key).ratio()
-                    if sim > 0.8:
-                        score += sim * 0.8
-        score += 0.7 * sum(1 for p in pats if p.search(cleaned))
-        if score > 1:
-            score *= 1.2
-        if score > best_score:
-            best, best_score = field, score
-    if best_score < 0.5:
-        return slug(header)
-    return best
 
+def _any_speaks_for(words: Column, known: list[str]) -> Column:
+    def close(word: Column) -> Column:
+        return F.greatest(F.lit(False), *[F.levenshtein(word, F.lit(k)) <= (len(k) // 4 if len(k) > 4 else 0) for k in known])
 
-def _score_series(headers: pd.Series) -> pd.Series:
-    return headers.map(score_header)
+    return F.exists(words, close)
 
 
-def normalized_header(header: Column, first_pos: Column) -> Column:
-    """Score a header column; an empty slug becomes ``column_<first_pos>`` (position of the first identical header)."""
-    scored = F.pandas_udf(_score_series, "string")(header)
-    return F.when(scored == "", F.concat(F.lit("column_"), first_pos.cast("string"))).otherwise(scored)
+def normalized_header(header: Column, position: Column) -> Column:
+    """The field that a header names, else its words joined by '_'; ``column_<position>`` if it has none."""
+    words = header_words(header)
+    field = F.coalesce(*[F.when(_any_speaks_for(words, known), field) for field, known in FIELD_WORDS.items()])
+    slug = F.when(F.size(words) > 0, F.array_join(words, "_"))
+    return F.coalesce(field, slug, F.concat(F.lit("column_"), position.cast("string")))

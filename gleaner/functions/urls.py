@@ -51,7 +51,7 @@ def port_of(url: Column) -> Column:
     auth = F.regexp_replace(authority_of(url), r"^.*@", "")
     written = F.regexp_extract(auth, r":([0-9]+)$", 1)
     default = F.when(scheme_of(url) == "https", F.lit("443")).when(scheme_of(url) == "http", F.lit("80"))
-    return F.when(written != "", written.cast("int").cast("string")).otherwise(default)
+    return F.when(written != "", F.regexp_replace(written, "^0+(?=[0-9])", "")).otherwise(default)
 
 
 def root_of(url: Column) -> Column:

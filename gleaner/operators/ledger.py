@@ -1,6 +1,6 @@
-"""The crawl ledger as tables: seeds, the job frontier, the attempt-log fold and dead letters.
+"""The collection ledger as tables: seeds, the job frontier, the attempt-log fold and dead letters.
 
-A crawler's queue and retry bookkeeping become relational jobs here. The
+A fetcher's queue and retry bookkeeping become relational jobs here. The
 attempt log is append-only; a job's state is a fold over its tries ordered by
 ``attempt_id``, computed with one window keyed by job (after the rows past a
 job's first decisive try are cut with combinable aggregates).
@@ -24,7 +24,7 @@ FATAL_ERROR_WORDS = ["closed", "target"]   # a browser that is gone: retrying ca
 # ---------------------------------------------------------------------------
 
 def load_seeds(seeds: DataFrame, enabled_only: bool = True, limit: int = 0) -> DataFrame:
-    """Crawlable schools: a non-blank URL (trimmed), enabled when asked, one row per school, optionally the
+    """Visitable schools: a non-blank URL (trimmed), enabled when asked, one row per school, optionally the
     ``limit`` smallest ids."""
     url = trimmed(F.col("url"))
     kept = seeds.where(F.col("url").isNotNull() & (url != ""))
@@ -54,7 +54,7 @@ def job_id_of(*parts) -> F.Column:
 
 
 def build_directory_frontier(seeds: DataFrame) -> DataFrame:
-    """One directory job per crawlable seed: stable id, JSON payload, zero retries."""
+    """One directory job per visitable seed: stable id, JSON payload, zero retries."""
     payload = F.to_json(
         F.struct(
             F.col("school_id").alias("id"),
@@ -135,7 +135,7 @@ def fetch_outcomes_by_url(snapshots: DataFrame) -> DataFrame:
 
 
 def next_fetch_list(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Crawlable seed URLs without a usable snapshot, with their failed-fetch count and latest status."""
+    """Visitable seed URLs without a usable snapshot, with their failed-fetch count and latest status."""
     outcomes = fetch_outcomes_by_url(snapshots)
     joined = seeds.select("school_id", "url").join(outcomes, "url", "left")
     return joined.where(~F.coalesce("fetched", F.lit(False))).select(

@@ -51,10 +51,10 @@ def expand_urls(df: DataFrame, template: str, first: int = 1, last: int | None =
     return out.withColumn("page_url", F.format_string(template, *[F.col(a) for a in args], F.col("page")))
 
 
-def mark_crawled(seeds: DataFrame, staff: DataFrame) -> DataFrame:
-    """Seeds with ``is_crawled``: true when the school produced at least one staff row."""
+def mark_visited(seeds: DataFrame, staff: DataFrame) -> DataFrame:
+    """Seeds with ``is_visited``: true when the school produced at least one staff row."""
     counts = staff.groupBy("school_id").agg(F.count(F.lit(1)).alias("staff_rows"))
     return seeds.join(counts, "school_id", "left").select(
         seeds["*"], F.coalesce(F.col("staff_rows"), F.lit(0)).alias("staff_rows"),
-        (F.coalesce(F.col("staff_rows"), F.lit(0)) > 0).alias("is_crawled"),
+        (F.coalesce(F.col("staff_rows"), F.lit(0)) > 0).alias("is_visited"),
     )

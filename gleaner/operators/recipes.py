@@ -10,7 +10,7 @@ people.
 
 Recipes are data: a small configuration table, one row per site style. It is
 broadcast to the element rows (its size is fixed by configuration, not by
-the crawl), so adding a site adds a row, never a branch to the plan.
+the collection), so adding a site adds a row, never a branch to the plan.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ RECIPE_SCHEMA = T.StructType([
 # (recipe, tag, class, name token, title token, email token (-1 scans), scan phone, department, link,
 #  shortest name, title required, name must not look like a title).
 DEFAULT_RECIPES = [
-    ("div.person", "div", "person", 0, 1, -1, True, "Athletic Staff", False, 0, False, False),
-    ("div.staff", "div", "staff", 0, 1, 2, False, "Athletic Staff", True, 0, False, False),
+    ("div.person", "div", "person", 0, 1, -1, True, "Athletic Staff", False, 3, False, True),
+    ("div.staff", "div", "staff", 0, 1, 2, False, "Athletic Staff", True, 3, False, True),
 ]
 
 
@@ -112,6 +112,6 @@ def filter_people(records: DataFrame) -> DataFrame:
         (F.col("name") != "")
         & (F.length("name") >= F.col("min_name_len"))
         & ~(F.col("need_title") & (F.col("title") == ""))
-        & ~(F.col("name_not_title") & flag_title(F.col("name"), "card"))
+        & ~(F.col("name_not_title") & flag_title(F.col("name")))
     )
     return records.where(keep)

@@ -83,8 +83,7 @@ def flag_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(
         *CELL_KEY,
         "text",
-        TX.flag_title(F.col("text"), "table").alias("is_title"),
-        TX.flag_title(F.col("text"), "card").alias("is_card_title"),
+        TX.flag_title(F.col("text")).alias("is_title"),
     )
 
 
@@ -97,7 +96,7 @@ def flag_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         TX.flag_email(t).alias("is_email"),
         TX.flag_phone(t).alias("is_phone"),
-        TX.flag_title(t, "table").alias("is_title"),
+        TX.flag_title(t).alias("is_title"),
         TX.flag_name(t).alias("is_name"),
     )
 
@@ -205,27 +204,12 @@ def disambiguate_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_headers(cells: DataFrame) -> DataFrame:
-    """Scored header names of each table's first th row, made unique per table.
-
-    Distinct header texts are scored once (a pandas UDF over a small set) and
-    joined back by text, so the Python hop grows with the vocabulary of
-    headers, not with the number of tables.
-    """
-    hdr = _first_th_row_headers(cells).select("page_id", "table_pos", F.col("row_pos").alias("hdr_row"), "col_pos", "text")
-    first_pos = F.min("col_pos").over(Window.partitionBy("page_id", "table_pos", "text"))
-    hdr = hdr.withColumn("first_pos", first_pos)
-    scored = hdr.select("text").distinct().select("text", normalized_header(F.col("text"), F.lit(0)).alias("score"))
-    joined = hdr.join(scored, "text").select(
-        "page_id",
-        "table_pos",
-        "hdr_row",
-        "col_pos",
-        "text",
-        F.when(F.col("score") == "column_0", F.concat(F.lit("column_"), F.col("first_pos").cast("string")))
-        .otherwise(F.col("score"))
-        .alias("name"),
+    """Field names or slugs of each table's first th row, made unique per table."""
+    named = _first_th_row_headers(cells).select(
+        "page_id", "table_pos", F.col("row_pos").alias("hdr_row"), "col_pos", "text",
+        normalized_header(F.col("text"), F.col("col_pos")).alias("name"),
     )
-    return C.disambiguate_headers(joined)
+    return C.disambiguate_headers(named)
 
 
 def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Runnable jobs over stored directory pages: cells, layouts, and staff rows per layout.
 
-Each job takes ``(spark, data_dir)``, where ``data_dir`` holds the crawl's
+Each job takes ``(spark, data_dir)``, where ``data_dir`` holds the collection's
 tables, and returns a DataFrame. Pages are the usable snapshot of each URL
 (status 200), parsed once per job.
 """
@@ -81,15 +81,49 @@ def extract_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_LAYOUTS = ("sections", "toggle", "category", "roster")
 
 
-def extract_staff(seeds: DataFrame, ps: PageSet) -> DataFrame:
-    """Staff of every seed's page, routed by the page's layout and stamped with the school."""
+def extract_other_pages(seeds: DataFrame, ps: PageSet) -> DataFrame:
+    """Staff of pages without a known layout: by the table type that their seed declares, else as cards."""
+    from gleaner.operators.older_tables import extract_headed_tables, extract_inline_departments
+    from gleaner.operators.recipes import default_recipes, extract_with_recipes, filter_people
+
+    declared = seeds.groupBy("url").agg(F.max("table_type").alias("table_type"))
+    pages = materialize(ps.layout_pages("unknown").join(declared, "url", "left"), "other-pages")
+    nodes = ps.nodes.join(pages.select("page_id"), "page_id", "left_semi")
+    cells = materialize(table_cells_full(nodes), "other-cells")
+    kind = F.coalesce("table_type", F.lit(""))
+    headed, inline = pages.where(kind.isin("type_b", "type_b_b")), pages.where(kind == "type_a")
+    combined = headed.select("page_id", (kind == "type_b_b").alias("combined"))
+    cards = pages.where(~kind.isin("type_a", "type_b", "type_b_b"))
+    people = filter_people(extract_with_recipes(cards, nodes, default_recipes(pages.sparkSession)))
+    return (
+        extract_headed_tables(headed, nodes, cells, combined).withColumn("layout", F.lit("headed tables"))
+        .unionByName(extract_inline_departments(inline, nodes, cells).withColumn("layout", F.lit("inline departments")))
+        .unionByName(people.select(*D.STAFF_COLUMNS).withColumn("layout", F.lit("cards")))
+    )
+
+
+def extract_staff_feeds(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Staff of schools whose seed declares a staff feed, from the feed's stored body."""
+    from gleaner.operators.feeds import extract_grouped_json
+    from gleaner.operators.ledger import staff_api_urls
+    from gleaner.sources.snapshots import usable_snapshots
+
+    feeds = staff_api_urls(seeds).join(seeds.select("school_id", "school_name"), "school_id")
+    stored = snapshots.join(feeds.select(F.col("api_url").alias("url")).distinct(), "url", "left_semi")
+    staff = extract_grouped_json(usable_snapshots(stored, (200,))).select(*D.STAFF_COLUMNS)
+    return staff.join(feeds.withColumnRenamed("api_url", "url"), "url").withColumn("layout", F.lit("staff feed"))
+
+
+def extract_staff(seeds: DataFrame, ps: PageSet, snapshots: DataFrame) -> DataFrame:
+    """Staff of every seed, stamped with the school: from its page, read by the page's layout or else by the
+    table type that the seed declares, or from its staff feed."""
     parts = [extract_layout(ps, kind).withColumn("layout", F.lit(kind)) for kind in TABLE_LAYOUTS]
-    staff = parts[0]
-    for p in parts[1:]:
+    staff = extract_other_pages(seeds, ps)
+    for p in parts:
         staff = staff.unionByName(p)
-    return staff.join(seeds.select("url", "school_id", "school_name"), "url").select(
-        "school_id", "school_name", "url", "layout", *D.STAFF_COLUMNS[1:]
-    )
+    columns = ["school_id", "school_name", "url", "layout", *D.STAFF_COLUMNS[1:]]
+    staff = staff.join(seeds.select("url", "school_id", "school_name"), "url").select(*columns)
+    return staff.unionByName(extract_staff_feeds(seeds, snapshots).select(*columns))
 
 
 def extract_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +136,7 @@ def extract_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seeds = load_seeds(read_table(spark, data_dir, "seeds"))
     ps = PageSet.from_tables(spark, data_dir, urls=seeds)
-    return extract_staff(seeds, ps)
+    return extract_staff(seeds, ps, read_table(spark, data_dir, "snapshots"))
 
 
 def declared_seeds(spark: SparkSession, data_dir: str, types) -> DataFrame:
@@ -174,7 +208,7 @@ def _staff_from(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     keys = usable_snapshot_keys(snapshots).where(F.col("is_html")).drop("is_html")
     keys = keys.join(seeds.select("url").distinct(), "url", "left_semi")
-    return extract_staff(seeds, PageSet(snapshots, keys))
+    return extract_staff(seeds, PageSet(snapshots, keys), snapshots)
 
 
 def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None, school_ids=None,
@@ -182,7 +216,7 @@ def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None,
     """Refresh a saved staff table school by school.
 
     The saved table is the staff extracted from the fetches made before
-    ``as_of`` (default: 30 days into the crawl). The listed schools (default:
+    ``as_of`` (default: 30 days into the collection). The listed schools (default:
     every school whose usable page changed since) lose all their saved rows
     and get the rows extracted from their latest pages; other schools keep
     theirs. The result is written to a new table (overwrite) and read back.
@@ -217,13 +251,13 @@ def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None,
     return spark.read.schema(replaced.schema).parquet(target)
 
 
-def mark_crawled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every crawlable seed with its staff row count and whether its crawl produced anyone."""
-    from gleaner.operators.ordered import mark_crawled
+def mark_visited_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitable seed with its staff row count and whether its collection produced anyone."""
+    from gleaner.operators.ordered import mark_visited
     from gleaner.plans.ledger import load_seeds
 
     seeds = load_seeds(read_table(spark, data_dir, "seeds"))
-    return mark_crawled(seeds, extract_staff_job(spark, data_dir))
+    return mark_visited(seeds, extract_staff_job(spark, data_dir))
 
 
 def build_profile_frontier_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Runnable jobs for the hockey association tables, read from stored standings, roster and player pages.
 
-The current season is the year of the crawl's latest fetch, so a rerun over
+The current season is the year of the collection's latest fetch, so a rerun over
 the same tables gives the same result.
 """
 
@@ -18,7 +18,7 @@ ROSTER_COLUMNS = ["member_val", "team", "position", "jersey_number", "player", "
                   "home_town_city", "home_town_state"]
 
 
-def crawl_year(spark: SparkSession, data_dir: str) -> int:
+def season_year(spark: SparkSession, data_dir: str) -> int:
     latest = read_table(spark, data_dir, "snapshots").agg(F.max("fetched_at")).first()[0]
     return latest.year if latest is not None else 1970
 
@@ -26,13 +26,13 @@ def crawl_year(spark: SparkSession, data_dir: str) -> int:
 def acha_divisions_job(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Division options of the current season's standings pages, with their acronyms."""
     ps = PageSet.usable_html(spark, data_dir)
-    return H.hockey_divisions(ps.nodes, year or crawl_year(spark, data_dir))
+    return H.hockey_divisions(ps.nodes, year or season_year(spark, data_dir))
 
 
 def acha_conferences_job(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Conference options joined to their division by acronym."""
     ps = PageSet.usable_html(spark, data_dir)
-    y = year or crawl_year(spark, data_dir)
+    y = year or season_year(spark, data_dir)
     divisions = materialize(H.hockey_divisions(ps.nodes, y), "divisions")
     return H.hockey_conferences(ps.nodes, divisions, y)
 

@@ -1,4 +1,4 @@
-"""Runnable jobs over the crawl's seeds, job queue, attempt log and fetch history."""
+"""Runnable jobs over the collection's seeds, job queue, attempt log and fetch history."""
 
 from __future__ import annotations
 
@@ -14,12 +14,12 @@ load_seeds = L.load_seeds
 
 
 def load_seeds_job(spark: SparkSession, data_dir: str, enabled_only: bool = True, limit: int = 0) -> DataFrame:
-    """Crawlable schools from the seed table: a URL, enabled, one row per school, optionally limited."""
+    """Visitable schools from the seed table: a URL, enabled, one row per school, optionally limited."""
     return L.load_seeds(read_table(spark, data_dir, "seeds"), enabled_only, limit)
 
 
 def build_directory_frontier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One directory job per crawlable seed, with a stable id and JSON payload."""
+    """One directory job per visitable seed, with a stable id and JSON payload."""
     return L.build_directory_frontier(load_seeds_job(spark, data_dir))
 
 
@@ -42,7 +42,7 @@ def school_keyword_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_fetch_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawlable seed URLs that still have no usable snapshot."""
+    """Visitable seed URLs that still have no usable snapshot."""
     seeds = load_seeds_job(spark, data_dir)
     snaps = read_table(spark, data_dir, "snapshots").select("url", "status", "body", "fetched_at", "page_id")
     return L.next_fetch_list(seeds, snaps)
@@ -81,7 +81,7 @@ def upsert_dead_letters_job(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.schema(merged.schema).parquet(target)
 
 
-def crawl_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def progress_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress per job type: jobs, done, dead, pending, percent done and failure rate."""
     jobs = read_table(spark, data_dir, "jobs").select("uuid", "type")
     states = job_states(spark, data_dir).select(F.col("job_id").alias("uuid"), "state")
@@ -246,7 +246,7 @@ SELECT job_uuid, error_message, job_class, created_at, job FROM (
 ) WHERE rn = 1
 """
 
-CRAWL_REPORT_SQL = "WITH " + _JOB_STATE_CTE + r""",
+PROGRESS_REPORT_SQL = "WITH " + _JOB_STATE_CTE + r""",
 j AS (SELECT j.uuid, j.type, s.state FROM jobs j LEFT JOIN state s ON s.job_id = j.uuid),
 per AS (
   SELECT type, count(*) AS jobs, count(*) FILTER (WHERE state = 'done') AS done,

@@ -1,6 +1,6 @@
 """Choosing which stored fetch of a URL or API page to read.
 
-A crawl fetches the same URL several times: refetches, a plain-HTTP fallback
+A collection fetches the same URL several times: refetches, a plain-HTTP fallback
 after the browser failed, error pages first. These jobs pick one usable body
 per URL (or per API page) with a single hash aggregate keyed by URL, so the
 choice is made map-side first and no page body is ever sorted.

@@ -1,4 +1,4 @@
-"""Reading the crawl's stored tables.
+"""Reading the collection's stored tables.
 
 Every reader takes the folder that holds the tables as an argument and reads
 Parquet with an explicit schema, so column pruning and filters reach the scan

@@ -68,7 +68,7 @@ def _apply_batch(batch: DataFrame, batch_id: int, seeds: DataFrame, out_dir: str
 
     html = changed.where(F.col("is_html")).drop("is_html")
     pages = PageSet(batch.select("page_id", "body"), html)
-    staff = extract_staff(seeds, pages)
+    staff = extract_staff(seeds, pages, batch.join(changed.select("page_id"), "page_id", "left_semi"))
     staff.write.mode("overwrite").parquet(os.path.join(out_dir, "staff", f"batch={batch_id}"))
 
 

@@ -183,7 +183,7 @@ def extract_category(page: Page):
     for v in rows.values():
         toks = v[0]["row_class"].split()
         if "sidearm-staff-category" in toks:
-            dept = collapse("".join(c["raw"] for c in v))
+            dept = collapse(" ".join(c["raw"] for c in v))
         elif "sidearm-staff-member" in toks:
             r = record(page.url, dept, headers, v)
             if r:
@@ -222,12 +222,13 @@ def _innermost_sd(page: Page, i):
 def extract_roster(page: Page):
     cs = cells(page)
     rows = _rows(cs)
-    headers = None
+    headers, n_first = None, 1
     for v in rows.values():
         if "roster-header" in v[0]["row_class"].split():
             tds = [c for c in v if c["tag"] == "td"]
             if tds:
                 headers = [h.strip().lower() for h in tds[0]["text"].split("&")] + [c["text"].lower() for c in tds[1:]]
+                n_first = len(tds[0]["text"].split("&"))
                 break
     if headers is None:
         headers = []
@@ -238,7 +239,8 @@ def extract_roster(page: Page):
         tds = [c for c in v if c["tag"] == "td"]
         if not tds:
             continue
-        pieces = [dict(raw=p.strip(), href=tds[0]["href"]) for p in tds[0]["raw"].strip().split("\n")]
+        pieces = [dict(raw=p.strip(), href=tds[0]["href"]) for p in tds[0]["raw"].split("\n")[:n_first]]
+        pieces += [dict(raw="", href=None)] * (n_first - len(pieces))
         r = record(page.url, "", headers, pieces + tds[1:])
         if r:
             out.append(r)

@@ -25,23 +25,19 @@ CELL_TAGS = ("td", "th")
 SECTION_TAGS = ("thead", "tbody", "tfoot")
 
 
-def table_cells_full(nodes: DataFrame) -> DataFrame:
-    """Every cell of every table with positions, raw and collapsed text, and first link.
-
-    Columns: page_id, table_id, table_pos, row_id, row_pos, cell_id, col_pos,
-    tag, section, row_class, raw_text, text, href. A cell belongs to its
-    nearest table; nested tables are numbered separately.
-    """
-    els = nodes.where(F.col("tag").isin("table", "tr", "td", "th"))
-
-    tables = els.where(F.col("tag") == "table").select(
+def table_positions(nodes: DataFrame) -> DataFrame:
+    """Every table of a page, with or without rows: page_id, table_id, table_pos (document order)."""
+    return nodes.where(F.col("tag") == "table").select(
         "page_id",
         F.col("node_id").alias("table_id"),
         (F.row_number().over(Window.partitionBy("page_id").orderBy("node_id")) - 1).cast("int").alias("table_pos"),
     )
 
+
+def table_rows(nodes: DataFrame) -> DataFrame:
+    """Every row of every table, with or without cells: page_id, table_id, row_id, row_class, row_pos."""
     rows = (
-        els.where(F.col("tag") == "tr")
+        nodes.where(F.col("tag") == "tr")
         .select(
             "page_id",
             F.col("node_id").alias("row_id"),
@@ -50,18 +46,23 @@ def table_cells_full(nodes: DataFrame) -> DataFrame:
         )
         .where(F.col("table_id").isNotNull())
     )
-    rows = rows.select(
-        "page_id",
-        "row_id",
-        "row_class",
-        (F.row_number().over(Window.partitionBy("page_id", "table_id").orderBy("row_id")) - 1)
-        .cast("int")
-        .alias("row_pos"),
-    )
+    position = F.row_number().over(Window.partitionBy("page_id", "table_id").orderBy("row_id")) - 1
+    return rows.withColumn("row_pos", position.cast("int"))
+
+
+def table_cells_full(nodes: DataFrame) -> DataFrame:
+    """Every cell of every table with positions, raw and collapsed text, and first link.
+
+    Columns: page_id, table_id, table_pos, row_id, row_pos, cell_id, col_pos,
+    tag, section, row_class, raw_text, text, href. A cell belongs to its
+    nearest table; nested tables are numbered separately.
+    """
+    tables = table_positions(nodes)
+    rows = table_rows(nodes).drop("table_id")
 
     sec_idx = nearest_ancestor_index(SECTION_TAGS)
     cells = (
-        els.where(F.col("tag").isin(*CELL_TAGS))
+        nodes.where(F.col("tag").isin(*CELL_TAGS))
         .select(
             "page_id",
             F.col("node_id").alias("cell_id"),
@@ -213,6 +214,13 @@ def classify_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def rows_without_cells(nodes: DataFrame, classified: DataFrame) -> DataFrame:
+    """The table rows that ``classify_rows`` can't know from cells, since they have none: all are empty."""
+    rows = table_rows(nodes).join(table_positions(nodes), ["page_id", "table_id"])
+    bare = rows.join(classified, ["page_id", "table_pos", "row_pos"], "left_anti")
+    return bare.select("page_id", "table_pos", "row_pos", F.lit("empty").alias("kind"), F.lit("").alias("department"))
+
+
 def fill_down(df: DataFrame, value: Column, partition_by, order_by, out: str) -> DataFrame:
     """Carry the latest non-null ``value`` forward over ``order_by`` within ``partition_by``."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
@@ -228,13 +236,15 @@ def fill_down_departments(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_productive_tables(rows: DataFrame) -> DataFrame:
+def first_productive_tables(tables: DataFrame, rows: DataFrame) -> DataFrame:
     """Tables read in order until earlier tables gave more than one data row.
 
     A table is kept while the summed data-row count of the tables before it
-    is at most one: a running sum over the page's tables.
+    is at most one: a running sum over the page's tables. ``tables`` is
+    ``table_positions``, so tables without rows count too.
     """
-    per_table = rows.groupBy("page_id", "table_pos").agg(F.count_if(F.col("kind") == "data").alias("data_rows"))
+    yields = rows.groupBy("page_id", "table_pos").agg(F.count_if(F.col("kind") == "data").alias("data_rows"))
+    per_table = tables.join(yields, ["page_id", "table_pos"], "left").fillna(0, ["data_rows"])
     w = Window.partitionBy("page_id").orderBy("table_pos").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("data_rows").over(w), F.lit(0))
     return per_table.withColumn("before", before).where(F.col("before") <= 1).select(
@@ -262,33 +272,38 @@ def cells_to_records(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """Rows below each table's header row paired with the header names by position.
 
     ``headers(page_id, table_pos, hdr_row, col_pos, name)``. Pairs are cut to
-    the shorter of header and row (an inner join on position); rows with no
-    pair are dropped. Each staff field takes the value under the header named
+    the shorter of header and row; rows with no pair are dropped, and so are
+    rows of ``th`` cells only, which repeat the header. Each staff field takes the value under the header named
     exactly after it ('' when absent); ``profile_link_raw`` is the name
     cell's link as written.
     """
     from gleaner.functions.text import staff_value
 
     data = cells.join(headers.select("page_id", "table_pos", "hdr_row").distinct(), ["page_id", "table_pos"]).where(
-        (F.col("row_pos") > F.col("hdr_row")) & (F.col("tag") == "td")
+        F.col("row_pos") > F.col("hdr_row")
     )
-    pairs = data.join(headers.select("page_id", "table_pos", "col_pos", "name"), ["page_id", "table_pos", "col_pos"])
+    names = headers.select("page_id", "table_pos", "col_pos", "name")
+    pairs = data.join(names, ["page_id", "table_pos", "col_pos"], "left")
     pairs = pairs.withColumn("value", staff_value(F.col("raw_text")))
     aggs = [
         F.coalesce(F.min_by("value", F.when(F.col("name") == f, F.col("col_pos"))), F.lit("")).alias(f)
         for f in RECORD_FIELDS
     ]
     aggs.append(F.min_by("href", F.when(F.col("name") == "name", F.col("col_pos"))).alias("profile_link_raw"))
-    return pairs.groupBy("page_id", "table_pos", "row_pos").agg(*aggs)
+    per_row = pairs.groupBy("page_id", "table_pos", "row_pos").agg(
+        *aggs, F.bool_or(F.col("tag") == "td").alias("has_td"), F.count("name").alias("paired")
+    )
+    return per_row.where(F.col("has_td") & (F.col("paired") > 0)).drop("has_td", "paired")
 
 
 def infer_fields(cells: DataFrame) -> DataFrame:
-    """Data rows of tables with a header row, each role from its mapped column or inferred from content.
+    """Data rows below each table's header row, each role from its mapped column or inferred from content.
 
     A role whose column is unmapped or beyond the row's last cell takes the
     first cell that looks like it: an email address, a phone number (5+
     digits), a title (role or sport word) or a name. Twitter has no
-    fallback.
+    fallback. In a table without a header row every row counts and every role
+    is inferred.
     """
     from gleaner.functions.text import flag_email, flag_name, flag_phone, flag_title, staff_value
 
@@ -296,10 +311,11 @@ def infer_fields(cells: DataFrame) -> DataFrame:
     roles = map_columns(cells, locate_header_row(cells))
     kinds = classify_rows(cells).where(F.col("kind") == "data").select("page_id", "table_pos", "row_pos")
     data = (
-        cells.join(header, ["page_id", "table_pos"])
-        .where(F.col("row_pos") > F.col("hdr_row"))
+        cells.join(header, ["page_id", "table_pos"], "left")
+        .where(F.col("hdr_row").isNull() | (F.col("row_pos") > F.col("hdr_row")))
         .join(kinds, ["page_id", "table_pos", "row_pos"], "left_semi")
-        .join(roles, ["page_id", "table_pos"])
+        .join(roles, ["page_id", "table_pos"], "left")
+        .fillna(-1, [f"{role}_col" for role in ROLE_WORDS])
         .withColumn("value", staff_value(F.col("raw_text")))
     )
     looks = {

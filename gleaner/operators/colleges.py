@@ -159,7 +159,8 @@ def njcaa_sports(members: DataFrame) -> DataFrame:
     entry = strip(F.col("entry"))
     low = F.lower(entry)
     gender = F.when(low.contains("women"), F.lit("women")).when(low.contains("men"), F.lit("men")).otherwise(F.lit(""))
-    rest = F.array_join(F.transform(F.slice(F.split(entry, " "), 2, 1_000_000), lambda w: strip(w)), " ")
+    words = F.split(entry, " ")
+    rest = F.array_join(F.transform(F.slice(words, F.lit(2), F.size(words)), lambda w: strip(w)), " ")
     sport = F.when(gender != "", rest).otherwise(entry)
     return entries.where(entry != "").select(
         "member", "member_val", "conf", gender.alias("gender"), sport.alias("sport"), "div"
@@ -170,9 +171,9 @@ def cccaa_members(pages: DataFrame, cells: DataFrame) -> DataFrame:
     """Community-college members from the rows of the list page's tables.
 
     Rows are numbered over the whole page in document order; the first row is
-    the header. A later row with four or more cells gives member, city,
-    nickname and conference, each the cell's text as written (not trimmed).
-    Rows with two or three cells lack a field and are left out.
+    the header. A later row gives member, city, nickname and conference, each
+    the cell's text as written (not trimmed) and '' where the row has no such
+    cell. Rows of a single cell are captions and are left out.
     """
     tds = cells.join(pages.select("page_id"), "page_id", "left_semi").where(F.col("tag") == "td")
     rows = cells.join(pages.select("page_id"), "page_id", "left_semi").select("page_id", "row_id").distinct()
@@ -180,10 +181,10 @@ def cccaa_members(pages: DataFrame, cells: DataFrame) -> DataFrame:
     td_pos = F.row_number().over(Window.partitionBy("page_id", "row_id").orderBy("cell_id")) - 1
     per_row = tds.withColumn("k", td_pos).groupBy("page_id", "row_id").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.max(F.when(F.col("k") == i, F.col("raw_text"))).alias(name)
+        *[F.coalesce(F.max(F.when(F.col("k") == i, F.col("raw_text"))), F.lit("")).alias(name)
           for i, name in enumerate(["member", "city", "nickname", "conference"])],
     )
-    return per_row.join(rows, ["page_id", "row_id"]).where((F.col("tr_index") > 0) & (F.col("n") >= 4)).select(
+    return per_row.join(rows, ["page_id", "row_id"]).where((F.col("tr_index") > 0) & (F.col("n") > 1)).select(
         "page_id", "row_id", "member", "city", "nickname", "conference"
     )
 
@@ -276,7 +277,7 @@ def nccaa_members(pages: DataFrame, nodes: DataFrame) -> DataFrame:
         F.when(has_comma, F.coalesce(F.get(after, 0), F.lit(""))).otherwise(F.coalesce(F.get(words, 1), F.lit(""))).alias(
             "state"),
         F.when(has_comma, F.coalesce(F.get(after, 1), F.lit(""))).otherwise(
-            F.array_join(F.slice(words, 3, 1_000_000), " ")).alias("zip"),
+            F.array_join(F.slice(words, F.lit(3), F.size(words)), " ")).alias("zip"),
         F.coalesce(F.get(lines, 2), F.lit("")).alias("member_phone"),
         rooted(F.coalesce("blue4", "cell0", F.lit(""))).alias("institut_url"),
         rooted(F.coalesce("blue5", "cell1", F.lit(""))).alias("athletics_url"),

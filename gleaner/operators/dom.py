@@ -175,6 +175,13 @@ class _TreeBuilder(HTMLParser):
         if data:
             self._new_node(TEXT, None, data)
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            # Browsers read a malformed section as a comment that ends at the next '>'.
+            return self.rawdata.find(">", i) + 1 or -1
+
     def finish(self) -> None:
         self.close()
         self._pop_to(0)
@@ -194,12 +201,8 @@ def _unique_attrs(attrs):
 def parse_html(body: str) -> _TreeBuilder:
     """Parse one page body into node columns (used by the shredder and in tests)."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(body)
-        builder.finish()
-    except (AssertionError, ValueError):
-        # A body the parser cannot read past keeps the nodes read so far.
-        builder._pop_to(0)
+    builder.feed(body)
+    builder.finish()
     return builder
 
 

@@ -256,12 +256,13 @@ def hockey_player_stats(pages: DataFrame, nodes: DataFrame, rosters: DataFrame)
     The statistics table is the first ``table.ht-table`` inside the player
     data block; its first body is the regular season, its second the playoffs;
     the first two rows of a body and its last row are not seasons. Players
-    whose page has no such table give no rows.
+    whose page has no such table give no rows; a player on several rosters
+    has the statistics under each team.
     """
     players = rosters.where(F.col("player_profile_url") != "").select(
         F.col("player_profile_url").alias("url"), "member_val", "team", "player",
         F.regexp_extract(F.col("player_profile_url"), r"/player/([^/?#]+)", 1).alias("roster_id"),
-    ).dropDuplicates(["url"])
+    ).dropDuplicates(["url", "member_val", "team"])
     player_pages = pages.join(players, "url")
     steps = [Step(id="ht-statview"), Step(classes=["ht-player-data"]),
              Step(tag="table", classes=["ht-table"], nth=1)]

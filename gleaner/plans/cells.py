@@ -165,7 +165,9 @@ def map_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table row as empty, header, department or data, with the department text."""
     ps = _page_set(spark, data_dir)
-    return _with_url(ps, C.classify_rows(ps.cells)).select("url", "table_pos", "row_pos", "kind", "department")
+    kinds = C.classify_rows(ps.cells)
+    kinds = kinds.unionByName(C.rows_without_cells(ps.nodes, kinds))
+    return _with_url(ps, kinds).select("url", "table_pos", "row_pos", "kind", "department")
 
 
 def fill_down_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def fill_down_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_productive_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of each page read before earlier ones yielded more than one data row."""
     ps = _page_set(spark, data_dir)
-    kept = C.first_productive_tables(C.classify_rows(ps.cells))
+    kept = C.first_productive_tables(C.table_positions(ps.nodes), C.classify_rows(ps.cells))
     return _with_url(ps, kept).select("url", "table_pos", "data_rows")
 
 

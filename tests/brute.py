@@ -77,6 +77,12 @@ def cells(page: Page):
     return out
 
 
+def row_positions(page: Page):
+    """For each table of a page in document order, how many rows it has; rows and tables may have no cells."""
+    tables = [i for i in range(page.n) if page.tags[i] == "table"]
+    return [sum(page.tags[i] == "tr" and page.nearest(i, {"table"}) == t for i in range(page.n)) for t in tables]
+
+
 def layout(page: Page) -> str:
     els = range(page.n)
     if any("_viewType_table" in page.attrs[i].get("id", "") for i in els if page.tags[i] != TEXT):

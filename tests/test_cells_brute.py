@@ -127,9 +127,11 @@ def test_row_kinds_and_carry_down(spark, corpus):
     words = {"Name", "Title", "Position", "Email", "Phone", "Department", "Twitter"}
     kinds, filled, yields = [], [], {}
     for u, p in pages.items():
-        rows = {}
+        counts = brute.row_positions(p)
+        yields |= {(u, tp): 0 for tp in range(len(counts))}
+        rows = {(tp, rp): [] for tp, n in enumerate(counts) for rp in range(n)}
         for c in brute.cells(p):
-            rows.setdefault((c["table_pos"], c["row_pos"]), []).append(c)
+            rows[c["table_pos"], c["row_pos"]].append(c)
         current = {}
         for (tp, rp), cs in sorted(rows.items()):
             texts = [c["text"] for c in sorted(cs, key=lambda c: c["col_pos"])]
@@ -147,9 +149,7 @@ def test_row_kinds_and_carry_down(spark, corpus):
                 current[tp] = dept
             if kind == "data":
                 filled.append((u, tp, rp, current.get(tp, "")))
-                yields[(u, tp)] = yields.get((u, tp), 0) + 1
-            else:
-                yields.setdefault((u, tp), 0)
+                yields[(u, tp)] += 1
     assert _sorted(jobs.classify_rows_job(spark, data_dir).collect()) == _sorted(kinds)
     assert _sorted(jobs.fill_down_departments_job(spark, data_dir).collect()) == _sorted(filled)
     kept = []

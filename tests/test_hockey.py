@@ -76,3 +76,15 @@ def test_teams_rosters_and_stats(spark):
     assert (rosters["Sam Hart"].position, rosters["Sam Hart"].title) == ("Coaches", "Head Coach")
     stats = sorted((r.season_part, r.gp, r.pts, r.sog) for r in hockey.acha_player_stats_job(spark, folder).collect())
     assert stats == [("playoffs", "2", "1", "5"), ("regular_season", "10", "9", "30")]
+
+
+def test_a_player_on_two_rosters_has_statistics_under_both_teams(spark):
+    folder = write_tables(spark, snapshots=[
+        snapshot(1, f"{ROOT}/stats/standings", STANDINGS, day=20),
+        snapshot(2, f"{ROOT}/stats/roster/101/45", ROSTER, day=20),
+        snapshot(3, f"{ROOT}/stats/roster/102/45", ROSTER, day=20),
+        snapshot(4, f"{ROOT}/stats/player/555/jo-lee", PLAYER, day=20),
+    ])
+    stats = sorted((r.member_val, r.season_part, r.gp) for r in hockey.acha_player_stats_job(spark, folder).collect())
+    assert stats == [("101", "playoffs", "2"), ("101", "regular_season", "10"),
+                     ("102", "playoffs", "2"), ("102", "regular_season", "10")]

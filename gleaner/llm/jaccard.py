@@ -207,10 +207,11 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     more; ``component_id`` is the smallest id reachable over links, the document's own included. Documents
     without words link with nothing. Repeated rows are linked with each other. Other columns are ignored.
     """
-    described = cut_lineage(describe_sets(documents, width, percent), "sets")
-    firsts = described.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    described = cut_lineage(describe_sets(documents, width, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
+    firsts = described.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
     firsts = cut_lineage(firsts, "first-documents")
-    classes = described.join(broadcast_if_small(firsts), ["set_id", "doc_id"])
+    # One row for each set, also if rows repeat: buckets are told apart by their members, each counted once.
+    classes = described.drop("doc_id").join(broadcast_if_small(firsts.select("set_id", "row")), ["set_id", "row"])
     buckets = find_buckets(classes)
     links = cut_lineage(verify_links(filter_by_bitmap(pivot_pairs(buckets, percent), classes, percent), documents, firsts, width, percent), "pivot-links")
     groups = connect(links)

@@ -70,6 +70,15 @@ def test_near_duplicates_equal_brute_force(documents, prose, width, percent):
     assert sorted(map(tuple, found.collect())) == brute_components(rows, width, percent)
 
 
+def test_edited_copies_link_when_all_rows_are_repeated(documents, prose):
+    rows = []
+    for pair in range(40):
+        words = prose(pair, 70).split()
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:30], "edited", *words[31:]]))]
+    found = jaccard.link_near_duplicates(documents(rows * 2))
+    assert sorted(map(tuple, found.collect())) == brute_components(rows * 2, 5, 80)
+
+
 def test_one_of_each_group_stays(documents, prose):
     a, b = prose(1, 50), prose(2, 50)
     rows = [(3, a), (2, a), (2, a), (9, b), (9, b), (4, None), (5, None)]

@@ -6,7 +6,8 @@ its leading tokens, a long line belongs to two templates, one that leaves its fi
 leaves its second half open, so that a name or a title that varies in one half doesn't hide the template.
 
 A template found in two or more documents recurs; its lines are dropped everywhere but in the document with
-the smallest id, so that each passage stays in the corpus once.
+the smallest id, so that each passage stays in the corpus once. Lines of a few tokens ("Thank you.") are also
+written twice by chance, so that their template recurs only if a share of all documents has it.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from gleaner.session import cut_lineage
 
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 LEADING_TOKENS = 2
-MIN_TOKENS = 5  # shorter lines ("Thank you.") recur by chance
+MIN_TOKENS = 5  # shorter lines must stand in more documents to recur
+SHORT_SHARE = 0.001  # of all documents, and
+SHORT_DOCUMENTS = 5  # documents at least, that a short line must stand in
 HALVES_FROM = 16  # shorter lines are compared whole: half of one says too little
 BROADCAST_LINES = 500_000
 
 
 def line_templates(documents: DataFrame) -> DataFrame:
-    """Templates of every line: ``doc_id``, ``text_hash``, ``line`` (from 0), ``template``."""
+    """Templates of every line but blank ones: ``doc_id``, ``text_hash``, ``line`` (from 0), ``short``, ``template``."""
     lines = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
     tokens = F.split(F.trim(F.regexp_replace("said", FIELD, "<*>")), r"\s+")
     # Without enough words around its fields, as in a table of numbers, a line is compared as it is.
@@ -39,7 +42,15 @@ def line_templates(documents: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(2), *path, F.slice("tokens", half + 1, F.col("n"))),
     )
     templates = F.when(F.col("n") >= HALVES_FROM, halves).otherwise(F.array(F.xxhash64(F.lit(0), *path, F.col("tokens"))))
-    return parsed.filter(F.col("n") >= MIN_TOKENS).select("doc_id", "text_hash", "line", F.explode(templates).alias("template"))
+    return parsed.filter("tokens[0] <> ''").select("doc_id", "text_hash", "line", (F.col("n") < MIN_TOKENS).alias("short"), F.explode(templates).alias("template"))
+
+
+def recurring_templates(templates: DataFrame, n_documents: int) -> DataFrame:
+    """Templates that recur, with the document that keeps them: ``template``, ``first_doc``."""
+    long = templates.filter("not short").groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    short = templates.filter("short").select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+    short = short.filter(F.col("n") >= max(SHORT_DOCUMENTS, SHORT_SHARE * n_documents))
+    return long.filter("first_doc <> last_doc").select("template", "first_doc").union(short.select("template", "first_doc"))
 
 
 def drop_recurring_lines(documents: DataFrame, leave_copies: float | None = None) -> DataFrame:
@@ -48,12 +59,11 @@ def drop_recurring_lines(documents: DataFrame, leave_copies: float | None = None
     With ``leave_copies``, a document that would lose more than this share of its text is a copy of another
     document rather than one with boilerplate; it stays whole, for a step that judges whole documents.
 
-    Null and empty texts, blank lines and lines under five tokens stay as they are. Rows that repeat a document
+    Null and empty texts and blank lines stay as they are. Rows that repeat a document
     fare like it. Documents without an id count as one document, which comes last. Other columns are kept.
     """
     templates = cut_lineage(line_templates(documents), "line-templates")
-    recurring = templates.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    recurring = cut_lineage(recurring.filter("first_doc <> last_doc").select("template", "first_doc"), "recurring-templates")
+    recurring = cut_lineage(recurring_templates(templates, documents.count()), "recurring-templates")
     dropped = templates.join(recurring, "template").filter("doc_id <> first_doc").select("doc_id", "text_hash", "line").distinct()
     dropped = cut_lineage(dropped, "dropped-lines")
     by_document = dropped.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.collect_list("line").alias("_dropped"))

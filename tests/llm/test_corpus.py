@@ -21,6 +21,13 @@ def test_recurring_lines_go_but_one(documents, prose):
     assert found == {1: (rows[0][1], 0), 2: (b, 1), 3: (f"{c}\n\nyes", 1), 4: ("yes", 0), 5: (None, 0), 6: ("", 0), None: ("", 1)}
 
 
+def test_short_lines_go_when_many_documents_have_them(documents, prose):
+    rows = [(i, f"{prose(i, 20)}\nAll rights reserved.\n\n" + ("Thank you." if i < 2 else "The end")) for i in range(6)]
+    rows[5] = (5, prose(5, 20))
+    found = {r.doc_id: r.text for r in templates.drop_recurring_lines(documents(rows)).collect()}
+    assert found == {i: text if i in (0, 5) else text.replace("All rights reserved.\n", "") for i, text in rows}
+
+
 def test_long_lines_with_a_different_half_share_a_template(documents, prose):
     start, end = prose(1, 12), prose(2, 12)
     rows = [(1, f"{start} {end}"), (2, f"{start} {prose(3, 12)}"), (3, f"{prose(4, 12)} {prose(5, 12)}")]

@@ -53,12 +53,9 @@ def recurring_templates(templates: DataFrame, n_documents: int) -> DataFrame:
     return long.filter("first_doc <> last_doc").select("template", "first_doc").union(short.select("template", "first_doc"))
 
 
-def drop_recurring_lines(documents: DataFrame, leave_copies: float | None = None) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with recurring lines dropped from ``text``, and ``dropped_lines`` (how many went).
 
-    With ``leave_copies``, a document that would lose more than this share of its text is a copy of another
-    document rather than one with boilerplate; it stays whole, for a step that judges whole documents.
-
     Null and empty texts and blank lines stay as they are. Rows that repeat a document
     fare like it. Documents without an id count as one document, which comes last. Other columns are kept.
     """
@@ -75,13 +72,9 @@ def drop_recurring_lines(documents: DataFrame, leave_copies: float | None = None
     kept_lines = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
     marked = marked.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), lines))
     kept = F.array_join(F.transform(kept_lines, lambda i: F.get("_lines", i)), "\n")
-    marked = marked.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
-    goes = F.col("_kept").isNotNull()
-    if leave_copies is not None:
-        goes &= F.length("_kept") >= F.length("text") * (1 - leave_copies)
-    marked = marked.withColumn("_goes", goes)
-    text = F.when(F.col("_goes"), F.col("_kept")).otherwise(F.col("text"))
+    changed = F.col("_dropped").isNotNull()
+    text = F.when(changed, kept).otherwise(F.col("text"))
     return marked.select(
         *[text.alias("text") if c == "text" else documents[c] for c in documents.columns],
-        F.when(F.col("_goes"), F.size("_dropped")).otherwise(0).alias("dropped_lines"),
+        F.when(changed, F.size("_dropped")).otherwise(0).alias("dropped_lines"),
     )

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from gleaner.llm import jaccard, mixing, shards, templates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -35,10 +36,15 @@ def test_long_lines_with_a_different_half_share_a_template(documents, prose):
     assert found == {1: 0, 2: 1, 3: 0}
 
 
-def test_copies_of_documents_can_stay_whole(documents, prose):
-    text = "\n".join(prose(i, 20) for i in range(4))
-    found = templates.drop_recurring_lines(documents([(1, text), (2, text)]), leave_copies=0.5).collect()
-    assert [r.text for r in found] == [text, text]
+def test_copies_go_whole_and_other_documents_lose_what_they_share(spark, documents, prose):
+    lines = [prose(i, 15) for i in range(8)]
+    edited = "\n".join([*lines[:7], lines[7] + " edited"])
+    own = prose(50, 12)
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, edited), (4, "\n".join([*lines[:6], own]))]
+    docs = corpus_pipeline.drop_boilerplate(spark, documents(rows), "")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 4: own}
+    assert set(found.columns) == set(documents(rows).columns)
 
 
 def brute_components(rows, width, percent):

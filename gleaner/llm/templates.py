@@ -1,48 +1,66 @@
 """Line deduplication with a tree of line templates.
 
-Every line is parsed down a tree of fixed depth: first by its number of tokens, then by its leading tokens.
-Tokens with digits (dates, numbers, addresses, ids) are variable fields and count as equal everywhere. Below
-its leading tokens, a long line belongs to two templates, one that leaves its first half open and one that
-leaves its second half open, so that a name or a title that varies in one half doesn't hide the template.
+Long lines are cut into halves, so that the other half stays if one recurs. Every piece is parsed down a tree: first by its number of tokens, then token by
+token. Tokens with digits (dates, numbers, addresses, ids) are variable fields and count as equal everywhere.
 
-A template found in two or more documents recurs; its lines are dropped everywhere but in the document with
+A template found in two or more documents recurs; its pieces are dropped everywhere but in the document with
 the smallest id, so that each passage stays in the corpus once. Lines of a few tokens ("Thank you.") are also
-written twice by chance, so that their template recurs only if a share of all documents has it.
+written twice by chance, so that their template recurs only if a share of all documents has it. Inside a longer
+line, a piece of a few tokens ("Dr.") is compared together with the pieces around it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.session import cut_lineage
 
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-LEADING_TOKENS = 2
+TOKENS = r"(?<=\s)(?=\S)"
 MIN_TOKENS = 5  # shorter lines must stand in more documents to recur
 SHORT_SHARE = 0.001  # of all documents, and
 SHORT_DOCUMENTS = 5  # documents at least, that a short line must stand in
-HALVES_FROM = 16  # shorter lines are compared whole: half of one says too little
-BROADCAST_LINES = 500_000
+ENOUGH_TOKENS = rf"^\s*+(?:\S++\s++){{{MIN_TOKENS - 1}}}\S"
+HALVES_FROM = 16  # tokens; shorter lines are compared whole: half of one says too little
+BROADCAST_PIECES = 500_000
 
 
-def line_templates(documents: DataFrame) -> DataFrame:
-    """Templates of every line but blank ones: ``doc_id``, ``text_hash``, ``line`` (from 0), ``short``, ``template``."""
-    lines = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    tokens = F.split(F.trim(F.regexp_replace("said", FIELD, "<*>")), r"\s+")
-    # Without enough words around its fields, as in a table of numbers, a line is compared as it is.
+def cut_lines(text: Column) -> Column:
+    """The pieces of each line, with a line break as the last one; joined, they make the text and a line break."""
+
+    def halve(tokens: Column) -> Column:
+        half = (F.size(tokens) / 2).cast("int")
+        halves = F.array(F.array_join(F.slice(tokens, F.lit(1), half), ""), F.array_join(F.slice(tokens, half + 1, F.size(tokens)), ""))
+        return F.when(F.size(tokens) >= HALVES_FROM, halves).otherwise(F.array(F.array_join(tokens, "")))
+
+    def cut(line: Column) -> Column:
+        return F.concat(F.flatten(F.transform(F.array(F.split(line, TOKENS)), halve)), F.array(F.lit("\n")))
+
+    return F.transform(F.split(text, "\n"), cut)
+
+
+def piece_templates(documents: DataFrame) -> DataFrame:
+    """The template of every piece but blank ones: ``doc_id``, ``text_hash``, ``piece`` (from 0 in the text), ``line``, ``of`` (pieces in the line), ``short``, ``template``."""
+
+    def describe(pieces: Column, line: Column) -> Column:
+        def with_context(piece: Column, i: Column) -> Column:
+            around = F.concat(F.coalesce(F.get(pieces, i - 1), F.lit("")), piece, F.coalesce(F.get(pieces, i + 1), F.lit("")))
+            alone = (F.size(pieces) == 2) | (piece == "\n") | piece.rlike(ENOUGH_TOKENS)
+            return F.struct(line.alias("line"), (F.size(pieces) - 1).alias("of"), F.when(alone, piece).otherwise(around).alias("said"))
+
+        return F.transform(pieces, with_context)
+
+    described = F.flatten(F.transform(cut_lines(F.col("text")), describe))
+    pieces = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(described).alias("piece", "found"))
+    pieces = pieces.select("doc_id", "text_hash", "piece", "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
+    tokens = F.split(F.regexp_replace("said", FIELD, "<*>"), r"\s+")
+    # Without enough words around its fields, as in a table of numbers, a piece is compared as it is.
     words = F.size(F.filter(tokens, lambda t: t != "<*>"))
-    plain = F.split(F.trim("said"), r"\s+")
+    plain = F.split("said", r"\s+")
     tokens = F.when(F.col("said").rlike("[0-9]"), F.when(words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2), tokens).otherwise(plain)).otherwise(plain)
-    parsed = lines.select("doc_id", "text_hash", "line", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
-    path = [F.col("n"), F.slice("tokens", 1, LEADING_TOKENS)]
-    half = (F.col("n") / 2).cast("int")
-    halves = F.array(
-        F.xxhash64(F.lit(1), *path, F.slice("tokens", F.lit(1), half)),
-        F.xxhash64(F.lit(2), *path, F.slice("tokens", half + 1, F.col("n"))),
-    )
-    templates = F.when(F.col("n") >= HALVES_FROM, halves).otherwise(F.array(F.xxhash64(F.lit(0), *path, F.col("tokens"))))
-    return parsed.filter("tokens[0] <> ''").select("doc_id", "text_hash", "line", (F.col("n") < MIN_TOKENS).alias("short"), F.explode(templates).alias("template"))
+    parsed = pieces.select("doc_id", "text_hash", "piece", "line", "of", tokens.alias("tokens"))
+    return parsed.select("doc_id", "text_hash", "piece", "line", "of", (F.size("tokens") < MIN_TOKENS).alias("short"), F.xxhash64(F.size("tokens"), "tokens").alias("template"))
 
 
 def recurring_templates(templates: DataFrame, n_documents: int) -> DataFrame:
@@ -54,27 +72,29 @@ def recurring_templates(templates: DataFrame, n_documents: int) -> DataFrame:
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with recurring lines dropped from ``text``, and ``dropped_lines`` (how many went).
+    """``documents`` with recurring lines, and recurring parts of lines, dropped from ``text``.
 
-    Null and empty texts and blank lines stay as they are. Rows that repeat a document
-    fare like it. Documents without an id count as one document, which comes last. Other columns are kept.
+    ``dropped_lines`` tells how many lines lost text. Null and empty texts and blank lines stay as they are. Rows
+    that repeat a document fare like it. Documents without an id count as one document, which comes last. Other
+    columns are kept.
     """
-    templates = cut_lineage(line_templates(documents), "line-templates")
+    templates = cut_lineage(piece_templates(documents), "piece-templates")
     recurring = cut_lineage(recurring_templates(templates, documents.count()), "recurring-templates")
-    dropped = templates.join(recurring, "template").filter("doc_id <> first_doc").select("doc_id", "text_hash", "line").distinct()
-    dropped = cut_lineage(dropped, "dropped-lines")
-    by_document = dropped.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.collect_list("line").alias("_dropped"))
-    if dropped.count() <= BROADCAST_LINES:
+    dropped = templates.join(recurring, "template").filter("doc_id <> first_doc").select("doc_id", "text_hash", "piece", "line", "of").distinct()
+    dropped = cut_lineage(dropped, "dropped-pieces")
+    by_line = dropped.groupBy("doc_id", "text_hash", "line", "of").agg(F.collect_list("piece").alias("pieces"))
+    # A line that loses all of its pieces loses its line break, too.
+    pieces = F.when(F.size("pieces") == F.col("of"), F.array_append("pieces", F.array_max("pieces") + 1)).otherwise(F.col("pieces"))
+    by_document = by_line.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.flatten(F.collect_list(pieces)).alias("_dropped"), F.count("*").alias("_lines"))
+    if dropped.count() <= BROADCAST_PIECES:
         by_document = F.broadcast(by_document)
     same = (F.coalesce(documents["doc_id"], F.lit((1 << 63) - 1)) == F.col("_doc")) & (F.xxhash64(documents["text"]) == F.col("_text"))
-    marked = documents.join(by_document, same, "left")
-    lines = F.split("text", "\n")
-    kept_lines = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
-    marked = marked.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), lines))
-    kept = F.array_join(F.transform(kept_lines, lambda i: F.get("_lines", i)), "\n")
     changed = F.col("_dropped").isNotNull()
-    text = F.when(changed, kept).otherwise(F.col("text"))
+    marked = documents.join(by_document, same, "left").withColumn("_pieces", F.when(changed, F.flatten(cut_lines(documents["text"]))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), F.col("_dropped"))
+    marked = marked.withColumn("_kept", F.when(changed, F.array_join(F.transform(kept, lambda i: F.get("_pieces", i)), "")))
+    text = F.when(changed, F.left("_kept", F.length("_kept") - 1)).otherwise(F.col("text"))
     return marked.select(
         *[text.alias("text") if c == "text" else documents[c] for c in documents.columns],
-        F.when(changed, F.size("_dropped")).otherwise(0).alias("dropped_lines"),
+        F.coalesce(F.col("_lines").cast("int"), F.lit(0)).alias("dropped_lines"),
     )

@@ -30,10 +30,10 @@ def test_short_lines_go_when_many_documents_have_them(documents, prose):
 
 
 def test_long_lines_with_a_different_half_share_a_template(documents, prose):
-    start, end = prose(1, 12), prose(2, 12)
-    rows = [(1, f"{start} {end}"), (2, f"{start} {prose(3, 12)}"), (3, f"{prose(4, 12)} {prose(5, 12)}")]
-    found = {r.doc_id: r.dropped_lines for r in templates.drop_recurring_lines(documents(rows)).collect()}
-    assert found == {1: 0, 2: 1, 3: 0}
+    start, end, other = prose(1, 12), prose(2, 12), prose(3, 12)
+    rows = [(1, f"{start} {end}"), (2, f"{start} {other}"), (3, f"{prose(4, 12)} {prose(5, 12)}")]
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in templates.drop_recurring_lines(documents(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (other, 1), 3: (rows[2][1], 0)}
 
 
 def test_copies_go_whole_and_other_documents_lose_what_they_share(spark, documents, prose):

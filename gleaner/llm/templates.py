@@ -1,6 +1,7 @@
 """Line deduplication with a tree of line templates.
 
-Long lines are cut into halves, so that the other half stays if one recurs. Every piece is parsed down a tree: first by its number of tokens, then token by
+Lines are cut into sentences, and long sentences into halves, so that a passage is found inside a longer line
+and text next to it stays. Every piece is parsed down a tree: first by its number of tokens, then token by
 token. Tokens with digits (dates, numbers, addresses, ids) are variable fields and count as equal everywhere.
 
 A template found in two or more documents recurs; its pieces are dropped everywhere but in the document with
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from gleaner.session import cut_lineage
 
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+SENTENCES = r"""(?<=\s)(?=\S)(?<=[.!?…]["'”»)]?\s{1,3})"""
 TOKENS = r"(?<=\s)(?=\S)"
 MIN_TOKENS = 5  # shorter lines must stand in more documents to recur
 SHORT_SHARE = 0.001  # of all documents, and
 SHORT_DOCUMENTS = 5  # documents at least, that a short line must stand in
 ENOUGH_TOKENS = rf"^\s*+(?:\S++\s++){{{MIN_TOKENS - 1}}}\S"
-HALVES_FROM = 16  # tokens; shorter lines are compared whole: half of one says too little
+HALVES_FROM = 16  # tokens; shorter sentences are compared whole: half of one says too little
 BROADCAST_PIECES = 500_000
 
 
@@ -35,7 +37,8 @@ def cut_lines(text: Column) -> Column:
         return F.when(F.size(tokens) >= HALVES_FROM, halves).otherwise(F.array(F.array_join(tokens, "")))
 
     def cut(line: Column) -> Column:
-        return F.concat(F.flatten(F.transform(F.array(F.split(line, TOKENS)), halve)), F.array(F.lit("\n")))
+        sentences = F.transform(F.split(line, SENTENCES), lambda sentence: F.split(sentence, TOKENS))
+        return F.concat(F.flatten(F.transform(sentences, halve)), F.array(F.lit("\n")))
 
     return F.transform(F.split(text, "\n"), cut)
 

@@ -36,6 +36,14 @@ def test_long_lines_with_a_different_half_share_a_template(documents, prose):
     assert found == {1: (rows[0][1], 0), 2: (other, 1), 3: (rows[2][1], 0)}
 
 
+def test_passages_inside_longer_lines_go(documents, prose):
+    passage = f"{prose(1, 25)}. {prose(2, 9)}. Oh. {prose(3, 12)}."
+    a, b, c, d = (prose(i, 7 + i) + "." for i in range(4, 8))
+    rows = [(1, f"{a} {passage} {b}\n{c}"), (2, f"Dr. {c[:-1]} Dr. {d} {passage}\nlast"), (3, f"{passage}\n{b[:-1]} x. {d[:-1]} y.")]
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in templates.drop_recurring_lines(documents(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"Dr. {c[:-1]} Dr. {d} \nlast", 1), 3: (rows[2][1].split("\n")[1], 1)}
+
+
 def test_copies_go_whole_and_other_documents_lose_what_they_share(spark, documents, prose):
     lines = [prose(i, 15) for i in range(8)]
     edited = "\n".join([*lines[:7], lines[7] + " edited"])

@@ -150,7 +150,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, seed: int = 7) -> Toxi
     """Learns from the labelled documents; see ``labelled_sample`` for how many. Null labels are ignored."""
     sample = cut_lineage(labelled_sample(documents, labels), "toxicity-sample")
     lexicon = learn_lexicon(sample)
-    rows = sample.select(feature_column("text", lexicon).alias("features"), F.col("toxic").cast("double").alias("label"), (F.pmod("sketch", F.lit(4)) == 0).alias("calibrates"))
+    calibrates = F.pmod("sketch", F.lit(4)) == 0
+    # Of either label, one text surely calibrates and another one surely doesn't, however few there are.
+    for ends in sample.groupBy("toxic").agg(F.min("sketch").alias("low"), F.max("sketch").alias("high")).collect():
+        own = F.col("toxic") == ends["toxic"]
+        calibrates = F.when(own & (F.col("sketch") == ends["low"]), True).when(own & (F.col("sketch") == ends["high"]), False).otherwise(calibrates)
+    rows = sample.select(feature_column("text", lexicon).alias("features"), F.col("toxic").cast("double").alias("label"), calibrates.alias("calibrates"))
     rows = cut_lineage(rows.coalesce(4), "toxicity-features")
     seen = {(r["calibrates"], r["label"]): r["n"] for r in rows.groupBy("calibrates", "label").agg(F.count("*").alias("n")).collect()}
     if len(seen) < 4:

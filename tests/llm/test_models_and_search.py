@@ -70,6 +70,15 @@ def test_toxicity_of_held_out_texts(spark, documents):
     assert {r.score for r in nothing} == {0.0}
 
 
+def test_two_labelled_texts_of_each_kind_make_a_model(spark, documents):
+    # Invented insults in invented prose.
+    rows = [(i, made_up_words(i, LANGUAGES["xa"], 20) + (" YOU GROBNIK!!!" if i % 2 else "")) for i in range(4)]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(4)], "doc_id long, quality int, toxic int")
+    model = toxicity.fit_toxicity(documents(rows), labels)
+    assert model.trees is not None
+    assert len({r.score for r in toxicity.score_toxicity(documents(rows), model).collect()}) == 2
+
+
 @pytest.fixture(scope="module")
 def vectors():
     draw = np.random.default_rng(3)

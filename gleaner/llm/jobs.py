@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleaner.llm import bpe, jaccard, language, mixing, neighbours, shards, templates, topk, toxicity
+from gleaner.llm import bpe, divergence, jaccard, language, mixing, neighbours, secret_spans, shards, templates, topk, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -54,3 +54,11 @@ def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search_every_fiftieth(_table(spark, data_dir, "embeddings"))
+
+
+def audit_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def find_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return secret_spans.secret_digests(_table(spark, data_dir, "documents"))

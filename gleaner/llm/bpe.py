@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -23,7 +23,9 @@ from pyspark.sql.functions import arrow_udf
 # The split pattern of byte-level BPE vocabularies of this family.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 LOOSE_BLANK = re.compile(r" (?=\s|$)")
-CACHED_PIECES = 800_000  # per worker, of each kind; a full cache starts over
+CACHED = 60_000  # entries of each of a worker's caches that were used lately; as many older ones stay until then
+CACHED_LETTERS = 32  # longer strings are rare and encoded anew each time
+TEXTS_AT_ONCE = 500
 
 
 def byte_letters() -> list[str]:
@@ -33,6 +35,24 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class _Recent(dict):
+    """Computes values for keys and keeps those used lately; its memory is bounded."""
+
+    def __init__(self, compute: Callable) -> None:
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if not isinstance(key, str) or len(key) <= CACHED_LETTERS:
+            if len(self) >= CACHED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a vocabulary file's text."""
 
@@ -61,7 +81,7 @@ class Vocabulary:
                 self.automaton.add_word(self.tokens[i].decode("latin-1"), (i, len(self.tokens[i])))
         self.automaton.make_automaton()
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart = _Recent(lambda pair: self.stay_apart(*pair))
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves two tokens that stand side by side as they are.
@@ -91,12 +111,7 @@ class Vocabulary:
             if start:
                 if last[start] is None:
                     continue
-                pair = (last[start][0], token)
-                if pair not in self.apart:
-                    if len(self.apart) > CACHED_PIECES:
-                        self.apart.clear()
-                    self.apart[pair] = self.stay_apart(*pair)
-                if not self.apart[pair]:
+                if not self.apart[last[start][0], token]:
                     continue
             last[end + 1] = (token, start)
         ids, at = [], len(data)
@@ -106,30 +121,17 @@ class Vocabulary:
         return ids[::-1]
 
 
-class _Chunks(dict):
-    """Ids, as bytes of 32-bit integers, of text that follows a blank and reaches to the next blank."""
+class _Encoder:
+    """Ids, as bytes of 32-bit integers, of whole texts."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary, self.pieces = vocabulary, {}
+        self.vocabulary = vocabulary
+        self.pieces = _Recent(lambda piece: np.array(vocabulary.encode_piece(piece), dtype=np.int32).tobytes())
+        # Text that follows a blank and reaches to the next blank.
+        self.chunks = _Recent(lambda chunk: self.encode(" " + chunk))
 
     def encode(self, text: str) -> bytes:
-        found = []
-        for piece in PIECES.findall(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                if len(self.pieces) > CACHED_PIECES:
-                    self.pieces.clear()
-                ids = self.pieces[piece] = np.array(self.vocabulary.encode_piece(piece), dtype=np.int32).tobytes()
-            found.append(ids)
-        return b"".join(found)
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(" " + chunk)
-        if "\n" not in chunk:  # the words around a line break hardly ever come back together
-            if len(self) > CACHED_PIECES:
-                self.clear()
-            self[chunk] = ids
-        return ids
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def encode_text(self, text: str) -> bytes:
         special = self.vocabulary.special_pattern
@@ -142,22 +144,29 @@ class _Chunks(dict):
             return self.encode(text)
         # Every blank stands right before other text, where a new piece always starts.
         first, *chunks = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, chunks))
+        return self.encode(first) + b"".join(map(self.chunks.__getitem__, chunks))
 
 
-_loaded: dict[int, _Chunks] = {}
+_loaded: dict[int, _Encoder] = {}
 
 
-def _worker_chunks(shared) -> _Chunks:
+def _worker_encoder(shared) -> _Encoder:
     """The encoder of a broadcast vocabulary file, built once per Python worker."""
     definition = shared.value
     key = hash(definition)
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = _Chunks(Vocabulary(definition))
+        _loaded[key] = _Encoder(Vocabulary(definition))
     return _loaded[key]
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, a few at a time; an empty batch stays one."""
+    for batch in batches:
+        for start in range(0, max(1, len(batch)), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 class BytePairs:
     """Encoder and decoder of one vocabulary file, for use on columns.
 
@@ -170,16 +179,16 @@ class BytePairs:
 
         @arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            chunks = _worker_chunks(shared)
-            for texts in batches:
-                ids = [chunks.encode_text(text.as_py() or "") for text in texts]
+            encoder = _worker_encoder(shared)
+            for texts in _slices(batches):
+                ids = [encoder.encode_text(text.as_py() or "") for text in texts]
                 offsets = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
                 yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
         @arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _worker_chunks(shared).vocabulary.tokens
-            for lists in batches:
+            tokens = _worker_encoder(shared).vocabulary.tokens
+            for lists in _slices(batches):
                 texts = (b"".join(map(tokens.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else b"" for ids in lists)
                 yield pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
 

@@ -203,7 +203,8 @@ def collapse_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
 
     runs = find_runs(documents, tile).groupBy(F.col("doc_id").alias("run_doc"), F.col("text_hash").alias("run_text")).agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("found"))
     whole = documents.select(F.struct(*documents.columns).alias("row"))
-    joined = whole.join(runs, F.col("row.doc_id").cast("string").eqNullSafe(F.col("run_doc")) & (F.xxhash64("row.text") == F.col("run_text")), "left")
+    # Runs grow with the corpus, so that they are never broadcast.
+    joined = whole.join(runs.hint("merge"), F.col("row.doc_id").cast("string").eqNullSafe(F.col("run_doc")) & (F.xxhash64("row.text") == F.col("run_text")), "left")
     listed = F.coalesce(F.transform("found", lambda r: F.struct(r["start"].alias("start"), r["length"].alias("length"), r["period"].alias("period"))), F.expr("cast(array() as array<struct<start: long, length: long, period: long>>)"))
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("runs", "collapsed")]
     return joined.select("row", listed.alias("runs")).select(*kept, "runs", collapse("row.text", "runs").alias("collapsed"))

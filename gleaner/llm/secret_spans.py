@@ -224,7 +224,11 @@ def fit_tagger(texts: list[str], steps: int = 60, rate: float = 0.5, penalty: fl
 def sample_texts(documents: DataFrame, n: int = SAMPLE_DOCUMENTS) -> list[str]:
     """The middle of ``n`` texts at most, chosen by a hash of their ids."""
     middle = F.substr("text", F.greatest(F.lit(1), F.length("text") / 2 - SAMPLE_LETTERS / 2).cast("int"), F.lit(SAMPLE_LETTERS))
-    rows = documents.filter("text is not null").select(F.xxhash64("doc_id").alias("place"), middle.alias("text"))
+    place = F.xxhash64("doc_id")
+    texts = documents.filter("text is not null")
+    # About twice as many as needed are compared, so that no task hands n texts to the driver.
+    one_in = max(1, texts.count() // (2 * n))
+    rows = texts.filter(F.pmod(place, F.lit(one_in)) == 0).select(place.alias("place"), middle.alias("text"))
     return [r.text for r in rows.orderBy("place", "text").limit(n).collect()]
 
 

@@ -192,18 +192,11 @@ def _classified_tries(attempts: DataFrame) -> DataFrame:
     for w in FATAL_ERROR_WORDS:
         t = low.contains(w)
         fatal = t if fatal is None else (fatal | t)
-    return tries.select("job_id", "attempt_id", "ts", "error", success.alias("ok"), (~success & fatal).alias("fatal"))
+    return tries.select("job_id", "attempt_id", "ts", "n_rows", "error", success.alias("ok"), (~success & fatal).alias("fatal"))
 
 
-def fold_attempts(attempts: DataFrame) -> DataFrame:
-    """One state per job from its tries in ``attempt_id`` order: done, retry or dead.
-
-    The first decisive try wins: a success (no error and rows found) makes the
-    job done; a failure whose error mentions a closed browser or target makes
-    it dead at once; the fourth failure makes it dead. Later tries are ignored.
-    Output: job_id, state, n_attempts, n_failures, next_wait_s, last_error,
-    terminal_error, terminal_ts.
-    """
+def counted_tries(attempts: DataFrame) -> DataFrame:
+    """The tries up to each job's decisive one, ``term_id`` (null while there is none), with ``ok`` telling successes."""
     tries = _classified_tries(attempts)
     # Cut each job's tries after its first success or fatal failure (combinable min aggregates),
     # so the ordered pass below only sees tries that can matter.
@@ -216,11 +209,23 @@ def fold_attempts(attempts: DataFrame) -> DataFrame:
     terminal = F.col("ok") | F.col("fatal") | (F.col("fail_no") >= MAX_FAILURES)
     live = live.withColumn("terminal", terminal)
     first_terminal = live.groupBy("job_id").agg(F.min(F.when(F.col("terminal"), F.col("attempt_id"))).alias("term_id"))
-    counted = live.join(first_terminal, "job_id").where(
+    return live.join(first_terminal, "job_id").where(
         F.col("term_id").isNull() | (F.col("attempt_id") <= F.col("term_id"))
     )
+
+
+def fold_attempts(attempts: DataFrame) -> DataFrame:
+    """One state per job from its tries in ``attempt_id`` order: done, retry or dead.
+
+    The first decisive try wins: a success (no error and rows found) makes the
+    job done; a failure whose error mentions a closed browser or target makes
+    it dead at once; the fourth failure makes it dead. Later tries are ignored.
+    Output: job_id, state, n_attempts, n_failures, next_wait_s, last_error,
+    terminal_error, terminal_ts, terminal_rows.
+    """
+    counted = counted_tries(attempts)
     last_fail = F.max_by(F.nullif(F.col("error"), F.lit("")), F.when(~F.col("ok"), F.col("attempt_id")))
-    term_row = F.max_by(F.struct("ok", "error", "ts"), F.when(F.col("attempt_id") == F.col("term_id"), F.col("attempt_id")))
+    term_row = F.max_by(F.struct("ok", "error", "ts", "n_rows"), F.when(F.col("attempt_id") == F.col("term_id"), F.col("attempt_id")))
     agg = counted.groupBy("job_id").agg(
         F.count("*").cast("long").alias("n_attempts"),
         F.count_if(~F.col("ok")).cast("long").alias("n_failures"),
@@ -244,7 +249,62 @@ def fold_attempts(attempts: DataFrame) -> DataFrame:
         "last_error",
         F.when(F.col("term_id").isNotNull(), F.col("term.error")).alias("terminal_error"),
         F.when(F.col("term_id").isNotNull(), F.col("term.ts")).alias("terminal_ts"),
+        F.when(F.col("term_id").isNotNull(), F.col("term.n_rows")).alias("terminal_rows"),
+    )
+
+
+def progress_by_day(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """How far each type of job had come at the end of each day (UTC), from its first try to its last.
+
+    A job counts on the day of its decisive try. ``rate_per_s`` is the average since the first try; ``eta_s`` is how
+    long the jobs that are left take at that rate, 0 if none has finished yet. Days without finished jobs are there, too.
+    """
+    def day(ts: F.Column) -> F.Column:
+        return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+    types = jobs.select(F.col("uuid").alias("job_id"), "type")
+    totals = types.groupBy("type").agg(F.count("*").alias("n_jobs"))
+    spans = attempts.join(types, "job_id").groupBy("type").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    days = spans.select("type", "first_ts", F.explode(F.sequence(day(F.col("first_ts")), day(F.col("last_ts")))).alias("day"))
+    ended = fold_attempts(attempts).where("state <> 'retry'").join(types, "job_id")
+    done = F.col("state") == "done"
+    finishes = ended.groupBy("type", day(F.col("terminal_ts")).alias("day")).agg(
+        F.count_if(done).alias("done"), F.count_if(~done).alias("dead"), F.sum(F.when(done, F.col("terminal_rows"))).alias("rows_extracted")
+    )
+    daily = days.join(finishes, ["type", "day"], "left").join(totals, "type").fillna(0, ["done", "dead", "rows_extracted"])
+    so_far = Window.partitionBy("type").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    daily = daily.withColumn("finished_total", F.sum(F.col("done") + F.col("dead")).over(so_far))
+    end_of_day = (F.unix_date("day") + 1).cast("bigint") * 86_400_000_000
+    rate = F.col("finished_total") * 1e6 / (end_of_day - F.unix_micros("first_ts"))
+    return daily.select(
+        "type", "day", "done", "dead", "rows_extracted", "finished_total",
+        (100.0 * F.col("finished_total") / F.col("n_jobs")).alias("percent"),
+        rate.alias("rate_per_s"),
+        F.coalesce(F.try_divide(F.col("n_jobs") - F.col("finished_total"), rate), F.lit(0.0)).alias("eta_s"),
+    )
+
+
+NO_ERROR_TEXT = "no staff members extracted"
+
+
+def error_causes(attempts: DataFrame) -> DataFrame:
+    """Why tries fail, how many jobs each cause ends, and how often the next try helps.
+
+    Addresses in an error are left out, so that the same error on different pages is one cause. Tries after a job's
+    decisive one don't count.
+    """
+    by_job = Window.partitionBy("job_id").orderBy("attempt_id")
+    tries = counted_tries(attempts).withColumn("next_ok", F.lead("ok").over(by_job))
+    said = F.trim(F.regexp_replace(F.regexp_replace(F.lower("error"), r"(?U)https?://\S*", ""), r"(?U)\s+", " "))
+    failures = tries.where(~F.col("ok")).withColumn("cause", F.coalesce(F.nullif(said, F.lit("")), F.lit(NO_ERROR_TEXT)))
+    per_job = failures.groupBy("cause", "job_id").agg(
+        F.count("*").alias("failures"),
+        F.count_if(F.col("attempt_id") == F.col("term_id")).alias("ended"),
+        F.count("next_ok").alias("retried"),
+        F.count_if("next_ok").alias("helped"),
     )
+    sums = [F.sum(c).alias(c) for c in ("failures", "ended", "retried", "helped")]
+    return per_job.groupBy("cause").agg(F.count("*").alias("jobs"), *sums).select("cause", "failures", "jobs", "ended", "retried", "helped")
 
 
 def pending_jobs(jobs: DataFrame, states: DataFrame, job_type: str) -> DataFrame:

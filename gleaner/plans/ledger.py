@@ -101,6 +101,16 @@ def progress_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def progress_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of each job type at the end of each day of the collection."""
+    return L.progress_by_day(read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "attempts"))
+
+
+def error_causes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Causes of failed tries, and how often trying again helped."""
+    return L.error_causes(read_table(spark, data_dir, "attempts"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the jobs above return; the tests compare each job with its statement.

@@ -34,18 +34,24 @@ def _numbered(records: DataFrame, pages: DataFrame) -> DataFrame:
     return records.join(pages.select("page_id", "url"), "page_id").withColumn("row_seq", seq.cast("int"))
 
 
-def extract_headed_tables(pages: DataFrame, nodes: DataFrame, cells: DataFrame, combined: DataFrame) -> DataFrame:
+def extract_headed_tables(pages: DataFrame, nodes: DataFrame, cells: DataFrame, combined: DataFrame,
+                          find_names: bool = False) -> DataFrame:
     """Type B staff rows.
 
     ``combined(page_id, combined boolean)`` says per page whether the name
     column's right neighbour holds "name - title". Columns are mapped from
     each table's first row; every later row whose name cell is non-empty is a
     person (repeated header rows included); the department is the nearest
-    non-blank heading before the table.
+    non-blank heading before the table. With ``find_names``, the leftmost
+    column without a role holds names where no header says 'name'.
     """
     cells = _content_tables(cells, nodes)
     header_rows = cells.where(F.col("row_pos") == 0).select("page_id", "table_pos", "row_pos").distinct()
     roles = C.map_columns(cells, header_rows)
+    if find_names:
+        others = F.array("title_col", "mail_col", "phone_col", "twitter_col")
+        leftmost = F.array_min(F.array_except(F.sequence(F.lit(0), F.lit(4)), others))
+        roles = roles.withColumn("name_col", F.when(F.col("name_col") < 0, leftmost).otherwise(F.col("name_col")))
     heading = C.nearest_heading(nodes)
     body = cells.where(F.col("row_pos") > 0).join(roles, ["page_id", "table_pos"]).join(
         combined, "page_id", "left"

@@ -45,17 +45,17 @@ def validate_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_layout(ps.pages, ps.nodes)
 
 
-def extract_layout(ps: PageSet, layout: str) -> DataFrame:
+def extract_layout(ps: PageSet, layout: str, find_names: bool = False) -> DataFrame:
     """Staff rows of the pages of one layout, by that layout's extractor."""
     pages = ps.layout_pages(layout)
     cells = ps.layout_cells(layout)
     if layout == "sections":
-        return D.extract_sections(pages, ps.nodes, cells)
+        return D.extract_sections(pages, ps.nodes, cells, find_names)
     if layout == "toggle":
-        return D.extract_toggle(pages, cells)
+        return D.extract_toggle(pages, cells, find_names)
     if layout == "category":
-        return D.extract_category_rows(pages, ps.nodes, cells)
-    return D.extract_roster(pages, cells)
+        return D.extract_category_rows(pages, ps.nodes, cells, find_names)
+    return D.extract_roster(pages, cells, find_names)
 
 
 def extract_sections_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,47 +96,93 @@ def extract_other_pages(seeds: DataFrame, ps: PageSet) -> DataFrame:
     cards = pages.where(~kind.isin("type_a", "type_b", "type_b_b"))
     people = filter_people(extract_with_recipes(cards, nodes, default_recipes(pages.sparkSession)))
     return (
-        extract_headed_tables(headed, nodes, cells, combined).withColumn("layout", F.lit("headed tables"))
+        extract_headed_tables(headed, nodes, cells, combined, find_names=True).withColumn("layout", F.lit("headed tables"))
         .unionByName(extract_inline_departments(inline, nodes, cells).withColumn("layout", F.lit("inline departments")))
         .unionByName(people.select(*D.STAFF_COLUMNS).withColumn("layout", F.lit("cards")))
     )
 
 
-def extract_staff_feeds(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Staff of schools whose seed declares a staff feed, from the feed's stored body."""
-    from gleaner.operators.feeds import extract_grouped_json
-    from gleaner.operators.ledger import staff_api_urls
-    from gleaner.sources.snapshots import usable_snapshots
+def extract_staff_feeds(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Staff of the listings whose usable body is a grouped staff feed or a people feed."""
+    from gleaner.operators.feeds import extract_grouped_json, extract_people_json
+    from gleaner.operators.listings import is_usable
+    from gleaner.sources.snapshots import usable_snapshot_keys
 
-    feeds = staff_api_urls(seeds).join(seeds.select("school_id", "school_name"), "school_id")
-    stored = snapshots.join(feeds.select(F.col("api_url").alias("url")).distinct(), "url", "left_semi")
-    staff = extract_grouped_json(usable_snapshots(stored, (200,))).select(*D.STAFF_COLUMNS)
-    return staff.join(feeds.withColumnRenamed("api_url", "url"), "url").withColumn("layout", F.lit("staff feed"))
+    usable = snapshots.where(is_usable(F.col("status"), F.col("body"))).join(listings.select("url").distinct(), "url", "left_semi")
+    feeds = usable_snapshot_keys(usable, (200, 202)).where(~F.col("is_html")).select("page_id")
+    bodies = materialize(snapshots.select("url", "page_id", "body").join(feeds, "page_id", "left_semi"), "feeds")
+    people = extract_people_json(bodies).withColumn("profile_link", F.lit(None).cast("string"))
+    staff = extract_grouped_json(bodies).select(*D.STAFF_COLUMNS).unionByName(people.select(*D.STAFF_COLUMNS))
+    return staff.withColumn("layout", F.lit("staff feed"))
 
 
-def extract_staff(seeds: DataFrame, ps: PageSet, snapshots: DataFrame) -> DataFrame:
-    """Staff of every seed, stamped with the school: from its page, read by the page's layout or else by the
-    table type that the seed declares, or from its staff feed."""
-    parts = [extract_layout(ps, kind).withColumn("layout", F.lit(kind)) for kind in TABLE_LAYOUTS]
-    staff = extract_other_pages(seeds, ps)
-    for p in parts:
-        staff = staff.unionByName(p)
+def extract_staff(listings: DataFrame, ps: PageSet, snapshots: DataFrame) -> DataFrame:
+    """Staff of all listings ``(url, school_id, school_name, table_type)``, stamped with the school: pages are read by
+    their layout or else by the table type that the seed declares, feeds by their form."""
+    staff = extract_other_pages(listings, ps).unionByName(extract_staff_feeds(listings, snapshots))
+    for kind in TABLE_LAYOUTS:
+        staff = staff.unionByName(extract_layout(ps, kind, find_names=True).withColumn("layout", F.lit(kind)))
     columns = ["school_id", "school_name", "url", "layout", *D.STAFF_COLUMNS[1:]]
-    staff = staff.join(seeds.select("url", "school_id", "school_name"), "url").select(*columns)
-    return staff.unionByName(extract_staff_feeds(seeds, snapshots).select(*columns))
+    return staff.join(listings.select("url", "school_id", "school_name"), "url").select(*columns)
 
 
 def extract_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who works in each department of each school: every seed's directory page, routed by layout.
+    """Who works in each department of each school: every seed's directory page, routed by layout, and staff feeds.
 
     Seeds with a usable page are joined on the trimmed URL; the page's layout
     picks the extractor, and each staff row is stamped with the school.
     """
+    from gleaner.operators.listings import school_listings
     from gleaner.plans.ledger import load_seeds
 
     seeds = load_seeds(read_table(spark, data_dir, "seeds"))
-    ps = PageSet.from_tables(spark, data_dir, urls=seeds)
-    return extract_staff(seeds, ps, read_table(spark, data_dir, "snapshots"))
+    snapshots = read_table(spark, data_dir, "snapshots")
+    listings = materialize(school_listings(seeds, snapshots), "listings")
+    return extract_staff(listings, PageSet.from_tables(spark, data_dir, urls=listings), snapshots)
+
+
+def staff_rejects_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every visitable school from which no staff could be read, with the reason, written as a table (overwrite)."""
+    from gleaner.operators.listings import staff_rejects
+    from gleaner.plans.common import output_path
+    from gleaner.plans.ledger import load_seeds
+    from gleaner.sources.sinks import write_table
+
+    seeds = load_seeds(read_table(spark, data_dir, "seeds"))
+    rejects = staff_rejects(seeds, read_table(spark, data_dir, "snapshots"), extract_staff_job(spark, data_dir))
+    target = out or output_path(spark, "rejects")
+    write_table(rejects, target, mode="overwrite")
+    return spark.read.schema(rejects.schema).parquet(target)
+
+
+def staff_tenure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person was first and last seen on their school's listing, from every usable fetch of it."""
+    from gleaner.operators.listings import is_usable, school_listings, staff_tenure
+    from gleaner.plans.ledger import load_seeds
+
+    seeds = load_seeds(read_table(spark, data_dir, "seeds"))
+    snapshots = read_table(spark, data_dir, "snapshots")
+    listings = school_listings(seeds, snapshots)
+    # Each fetch is read as a page of its own: its id becomes part of its address.
+    own_url = F.concat("url", F.lit("#"), F.col("page_id").cast("string")).alias("url")
+    usable = snapshots.where(is_usable(F.col("status"), F.col("body"))).join(listings.select("url").distinct(), "url", "left_semi")
+    keys = materialize(usable.select("url", "page_id", "final_url", "fetched_at", F.regexp_like("body", F.lit(r"(?U)^\s*<")).alias("is_html")), "fetches")
+    by_fetch = materialize(keys.join(listings, "url").select("school_id", "school_name", "table_type", own_url), "listings")
+    pages = keys.where("is_html").select(own_url, "page_id", "final_url", "fetched_at")
+    fetches = snapshots.select(own_url, *[c for c in snapshots.columns if c != "url"])
+    staff = extract_staff(by_fetch, PageSet(snapshots, pages), fetches)
+    return staff_tenure(staff, keys.select(own_url, "page_id", "fetched_at"))
+
+
+def school_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overview row per school: its college statistics, programmes and staff."""
+    from gleaner.operators.comparisons import latest_institutions
+    from gleaner.operators.listings import school_statistics
+    from gleaner.plans.feeds import export_programs_job
+    from gleaner.sources.snapshots import paged_results
+
+    institutions = latest_institutions(paged_results(read_table(spark, data_dir, "responses")))
+    return school_statistics(read_table(spark, data_dir, "seeds"), institutions, export_programs_job(spark, data_dir), extract_staff_job(spark, data_dir))
 
 
 def declared_seeds(spark: SparkSession, data_dir: str, types) -> DataFrame:
@@ -203,12 +249,14 @@ def filter_people_job(spark: SparkSession, data_dir: str, recipes: DataFrame | N
 
 
 def _staff_from(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Staff of the seeds' usable HTML pages among the given snapshots."""
+    """Staff of the seeds' listings among the given snapshots."""
+    from gleaner.operators.listings import school_listings
     from gleaner.sources.snapshots import usable_snapshot_keys
 
+    listings = materialize(school_listings(seeds, snapshots), "listings")
     keys = usable_snapshot_keys(snapshots).where(F.col("is_html")).drop("is_html")
-    keys = keys.join(seeds.select("url").distinct(), "url", "left_semi")
-    return extract_staff(seeds, PageSet(snapshots, keys), snapshots)
+    keys = keys.join(listings.select("url").distinct(), "url", "left_semi")
+    return extract_staff(listings, PageSet(snapshots, keys), snapshots)
 
 
 def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None, school_ids=None,
@@ -223,6 +271,7 @@ def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None,
     """
     import datetime as dt
 
+    from gleaner.operators.listings import school_listings
     from gleaner.plans.common import output_path
     from gleaner.plans.ledger import load_seeds
     from gleaner.sources.sinks import replace_by_key, write_table
@@ -236,12 +285,12 @@ def replace_staff_by_school_job(spark: SparkSession, data_dir: str, as_of=None,
     earlier = snapshots.where(F.col("fetched_at") < F.lit(as_of))
     saved = materialize(_staff_from(seeds, earlier), "staff-saved")
     if school_ids is None:
-        then = usable_snapshot_keys(earlier).select("url", F.col("page_id").alias("then_id"))
-        now = usable_snapshot_keys(snapshots).select("url", F.col("page_id").alias("now_id"))
+        then = usable_snapshot_keys(earlier, (200, 202)).select("url", F.col("page_id").alias("then_id"))
+        now = usable_snapshot_keys(snapshots, (200, 202)).select("url", F.col("page_id").alias("now_id"))
         changed = now.join(then, "url", "left").where(
             F.col("then_id").isNull() | (F.col("then_id") != F.col("now_id"))
         )
-        listed = seeds.join(changed, "url", "left_semi").select("school_id").distinct()
+        listed = school_listings(seeds, changed).select("school_id").distinct()
     else:
         listed = spark.createDataFrame([(int(s),) for s in school_ids], "school_id long")
     fresh = _staff_from(seeds.join(listed, "school_id", "left_semi"), snapshots)

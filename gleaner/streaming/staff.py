@@ -45,6 +45,7 @@ STAFF_SCHEMA = T.StructType([
 
 
 def _apply_batch(batch: DataFrame, batch_id: int, seeds: DataFrame, out_dir: str, ok_status) -> None:
+    from gleaner.operators.listings import school_listings
     from gleaner.plans.common import PageSet, materialize
     from gleaner.plans.directory import extract_staff
 
@@ -62,13 +63,15 @@ def _apply_batch(batch: DataFrame, batch_id: int, seeds: DataFrame, out_dir: str
         "url", "page_id", "final_url", "status", "renderer", "fetched_at", "is_html",
         F.when(F.col("body_present"), F.lit("")).alias("body"),
     )
-    chosen = usable_snapshot_keys(history, ok_status)
+    # Only feeds deliver with status 202.
+    chosen = usable_snapshot_keys(history.where((F.col("status") != 202) | ~F.col("is_html")), ok_status)
     changed = materialize(chosen.join(keys.select("page_id"), "page_id", "left_semi"), "changed")
     changed.select("url").write.mode("overwrite").parquet(os.path.join(out_dir, "changed", f"batch={batch_id}"))
 
-    html = changed.where(F.col("is_html")).drop("is_html")
+    html = changed.where(F.col("is_html") & (F.col("status") == 200)).drop("is_html")
     pages = PageSet(batch.select("page_id", "body"), html)
-    staff = extract_staff(seeds, pages, batch.join(changed.select("page_id"), "page_id", "left_semi"))
+    listings = materialize(school_listings(seeds, changed), "listings")
+    staff = extract_staff(listings, pages, batch.join(changed.select("page_id"), "page_id", "left_semi"))
     staff.write.mode("overwrite").parquet(os.path.join(out_dir, "staff", f"batch={batch_id}"))
 
 
@@ -84,7 +87,7 @@ def current_staff(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_staff_stream(spark: SparkSession, source_dir: str, seeds: DataFrame, out_dir: str, checkpoint_dir: str,
-                     glob: str | None = None, max_files_per_trigger: int | None = None, ok_status=(200,)) -> None:
+                     glob: str | None = None, max_files_per_trigger: int | None = None, ok_status=(200, 202)) -> None:
     """Extract staff from every snapshot file that arrived since the last run, then stop."""
     reader = spark.readStream.schema(SNAPSHOTS_SCHEMA)
     if glob:

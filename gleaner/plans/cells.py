@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions import text as TX
-from gleaner.functions.headers import normalized_header
+from gleaner.functions.headers import DEFAULT_FIELDS, normalized_header
 from gleaner.functions.urls import concat_url, is_internal, resolve_url, root_url, validate_url
 from gleaner.operators import cells as C
 from gleaner.operators.dom import TEXT, attr
@@ -64,12 +64,22 @@ def find_phones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(*CELL_KEY, TX.find_phones(F.col("raw_text")).alias("phone"))
 
 
+def person_name_recognition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each cell's text is a person's name, learned from the labelled examples, next to the word rule's answer."""
+    from gleaner.operators.person_names import fit_name_recognizer, recognize_names
+    from gleaner.sources.tables import read_table
+
+    model = fit_name_recognizer(read_table(spark, data_dir, "name_examples"))
+    cells = _cells(_page_set(spark, data_dir)).select(*CELL_KEY, "text", TX.flag_name(F.col("text")).alias("by_rule"))
+    return recognize_names(cells, model)
+
+
 def labelled_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the form 'label: value' as (label, value)."""
     cells = _cells(_page_set(spark, data_dir))
-    pos = F.locate(":", F.col("text"))
-    label = F.lower(TX.strip(F.substring(F.col("text"), F.lit(1), pos - 1)))
-    value = TX.strip(F.substr(F.col("text"), pos + 1))
+    pos = F.locate(":", F.col("raw_text"))
+    label = F.lower(TX.strip(F.substring(F.col("raw_text"), F.lit(1), pos - 1)))
+    value = TX.strip(F.substr(F.col("raw_text"), pos + 1))
     return (
         cells.where(pos > 0)
         .select(*CELL_KEY, label.alias("label"), value.alias("value"))
@@ -206,10 +216,12 @@ def disambiguate_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_headers(cells: DataFrame) -> DataFrame:
-    """Field names or slugs of each table's first th row, made unique per table."""
+    """Field names or slugs of each table's first th row, made unique per table; the usual fields if all are blank."""
+    said = F.max(F.regexp_like("text", F.lit(r"[\p{L}\p{N}]"))).over(Window.partitionBy("page_id", "table_pos"))
+    usual = F.get(F.array(*map(F.lit, DEFAULT_FIELDS)), F.when(~said, F.col("col_pos")))
     named = _first_th_row_headers(cells).select(
         "page_id", "table_pos", F.col("row_pos").alias("hdr_row"), "col_pos", "text",
-        normalized_header(F.col("text"), F.col("col_pos")).alias("name"),
+        F.coalesce(usual, normalized_header(F.col("text"), F.col("col_pos"))).alias("name"),
     )
     return C.disambiguate_headers(named)
 

@@ -114,7 +114,7 @@ def test_labelled_values(spark, corpus):
     got = _sorted(jobs.labelled_values_job(spark, data_dir).collect())
     want = []
     for u, c in _cells(pages):
-        t = c["text"]
+        t = c["raw"]
         if ":" in t:
             label, value = t.split(":", 1)
             if label.strip():

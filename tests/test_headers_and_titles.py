@@ -22,6 +22,12 @@ def test_headers_name_fields_or_become_slugs(spark):
     assert evaluated(spark, headers, normalized_header(F.col("v"), F.col("i"))) == expected
 
 
+def test_headers_that_look_like_fields(spark):
+    headers = ["Tel", "Phones", "Staff", "Games", "Tile", "Name & Title", "Staff Title", "Name / E-mail"]
+    expected = ["phone", "phone", "name", "games", "tile", "name", "title", "email"]
+    assert evaluated(spark, headers, normalized_header(F.col("v"), F.col("i"))) == expected
+
+
 def test_all_blank_headers_are_numbered(spark):
     assert evaluated(spark, ["", " ", "-"], normalized_header(F.col("v"), F.col("i"))) == ["column_0", "column_1", "column_2"]
 

@@ -66,11 +66,12 @@ def describe_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
             ids = np.concatenate([_set_id(s) for s in sets]).view(np.int64)
             heads = [s[: head_length(len(s), percent)] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(ids, mask=sizes == 0), _longs(parity), _longs(heads)], ["doc_id", "n", "set_id", "bitmap", "head"]
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(ids, mask=sizes == 0), _longs(parity), _longs(heads)],
+                ["doc_id", "text_hash", "n", "set_id", "bitmap", "head"],
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(describe, "doc_id long, n long, set_id long, bitmap array<long>, head array<long>")
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return texts.mapInArrow(describe, "doc_id long, text_hash long, n long, set_id long, bitmap array<long>, head array<long>")
 
 
 def full_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -200,16 +201,15 @@ def connect(links: DataFrame) -> DataFrame:
             return groups
 
 
-def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Near-duplicate groups: ``doc_id``, ``n_shingles``, ``component_id`` for every row of ``documents``.
-
-    Two documents link when their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or
-    more; ``component_id`` is the smallest id reachable over links, the document's own included. Documents
-    without words link with nothing. Repeated rows are linked with each other. Other columns are ignored.
-    """
+def find_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's text and group: ``doc_id``, ``text_hash``, ``n``, ``group`` (null without words), ``component_id``."""
+    # Texts without an id go by their hash until the end.
+    stand_in = F.col("text_hash").bitwiseAND((1 << 62) - 1)
+    documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND((1 << 62) - 1)).alias("doc_id"), "text")
     described = cut_lineage(describe_sets(documents, width, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
-    firsts = described.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
-    firsts = cut_lineage(firsts, "first-documents")
+    firsts = described.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.min(F.nullif("doc_id", stand_in)).alias("known_id"))
+    known = cut_lineage(firsts, "first-documents")
+    firsts = known.drop("known_id")
     # One row for each set, also if rows repeat: buckets are told apart by their members, each counted once.
     classes = described.drop("doc_id").join(broadcast_if_small(firsts.select("set_id", "row")), ["set_id", "row"])
     buckets = find_buckets(classes)
@@ -219,21 +219,37 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
         between = pairs_between_groups(buckets, classes, groups, percent, nearest)
         links = links.union(cut_lineage(verify_links(between, documents, firsts, width, percent), "group-links"))
         groups = connect(links)
-    components = firsts.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    smallest = components.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    components = cut_lineage(components.join(smallest, "group").select("set_id", "component_id"), "components")
-    found = described.select("doc_id", "n", "set_id").join(broadcast_if_small(components), "set_id", "left")
+    components = known.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    smallest = components.groupBy("group").agg(F.min("known_id").alias("component_id"))
+    components = cut_lineage(components.join(smallest, "group").select("set_id", "group", "component_id"), "components")
+    return described.select(F.nullif("doc_id", stand_in).alias("doc_id"), "text_hash", "n", "set_id").join(broadcast_if_small(components), "set_id", "left")
+
+
+def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Near-duplicate groups: ``doc_id``, ``n_shingles``, ``component_id`` for every row of ``documents``.
+
+    Two documents link when their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or
+    more; ``component_id`` is the smallest id reachable over links, the document's own included. Documents
+    without words link with nothing. Repeated rows are linked with each other. Other columns are ignored.
+    """
+    found = find_components(documents, width, percent)
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Documents without words all stay. Rows that repeat an id are reduced to one per id among the rows that stay.
+    Different texts that share an id are documents of their own; among them the smallest hash comes first. Rows
+    without an id come last. Documents without words all stay. Of rows that repeat id and text, the smallest stays.
     """
-    found = link_near_duplicates(documents, width, percent)
-    ids = cut_lineage(found.groupBy("doc_id").agg(F.max((F.col("doc_id") != F.col("component_id")).cast("int")).alias("copy"), F.count("*").alias("rows")), "kept")
-    gone = ids.filter("copy = 1").select("doc_id")
-    repeated = ids.filter("copy = 0 and rows > 1 and doc_id is not null").select("doc_id")
-    single = documents.join(broadcast_if_small(gone.union(repeated)), "doc_id", "left_anti")
-    return single.union(documents.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    found = find_components(documents, width, percent).select(doc_id.alias("id"), "text_hash", "group")
+    keepers = found.filter("group is not null").groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("keeper"))
+    copy = F.coalesce(F.struct("id", "text_hash") != F.col("keeper"), F.lit(False))
+    texts = found.join(keepers, "group", "left").groupBy("id", "text_hash").agg(F.max(copy).alias("copy"), F.count("*").alias("rows"))
+    texts = cut_lineage(texts.filter("copy or rows > 1"), "changed-texts")
+    same = (doc_id == F.col("id")) & (F.xxhash64(documents["text"]) == F.col("text_hash"))
+    single = documents.join(broadcast_if_small(texts.select("id", "text_hash")), same, "left_anti")
+    repeated = documents.join(broadcast_if_small(texts.filter("not copy").select("id", "text_hash")), same, "left_semi")
+    smallest = repeated.groupBy(doc_id, F.xxhash64("text")).agg(F.min(F.struct(*documents.columns)).alias("row"))
+    return single.union(smallest.select("row.*"))

@@ -4,8 +4,9 @@ Lines are cut into sentences, and long sentences into halves, so that a passage
 and text next to it stays. Every piece is parsed down a tree: first by its number of tokens, then token by
 token. Tokens with digits (dates, numbers, addresses, ids) are variable fields and count as equal everywhere.
 
-A template found in two or more documents recurs; its pieces are dropped everywhere but in the document with
-the smallest id, so that each passage stays in the corpus once. Lines of a few tokens ("Thank you.") are also
+A template found in two or more documents recurs; its pieces are dropped everywhere but in one document, so that
+each passage stays in the corpus once. That is the document with the smallest id among those that keep at least
+half of their pieces: others are mostly copies, which a later step may remove. Lines of a few tokens ("Thank you.") are also
 written twice by chance, so that their template recurs only if a share of all documents has it. Inside a longer
 line, a piece of a few tokens ("Dr.") is compared together with the pieces around it.
 """
@@ -74,30 +75,47 @@ def recurring_templates(templates: DataFrame, n_documents: int) -> DataFrame:
     return long.filter("first_doc <> last_doc").select("template", "first_doc").union(short.select("template", "first_doc"))
 
 
+def dropped_pieces(templates: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The pieces that go: ``doc_id``, ``text_hash``, ``piece``, ``line``, ``of``, ``template``."""
+    columns = ["doc_id", "text_hash", "piece", "line", "of", "template"]
+    found = cut_lineage(templates.join(recurring, "template").filter("doc_id <> first_doc").select(*columns).distinct(), "first-drops")
+    lost = found.groupBy("doc_id").agg(F.count("*").alias("lost"))
+    sizes = templates.select("doc_id", "text_hash", "piece").distinct().groupBy("doc_id").agg(F.count("*").alias("pieces"))
+    copies = cut_lineage(lost.join(sizes, "doc_id").filter(F.col("lost") > F.col("pieces") / 2).select("doc_id"), "copies")
+    # Passages that such a copy would keep are looked up again: another document keeps them if there is one.
+    unsafe = recurring.join(copies, recurring["first_doc"] == copies["doc_id"], "left_semi").select("template")
+    places = templates.select(*columns).join(unsafe, "template", "left_semi")
+    keepers = places.join(copies, "doc_id", "left_anti").groupBy("template").agg(F.min("doc_id").alias("keeper"))
+    moved = cut_lineage(keepers, "moved-templates")
+    again = templates.select(*columns).join(moved, "template").filter("doc_id <> keeper").select(*columns).distinct()
+    return found.join(moved, "template", "left_anti").select(*columns).union(again)
+
+
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with recurring lines, and recurring parts of lines, dropped from ``text``.
 
     ``dropped_lines`` tells how many lines lost text. Null and empty texts and blank lines stay as they are. Rows
     that repeat a document fare like it. Documents without an id count as one document, which comes last. Other
-    columns are kept.
+    columns are kept, but one named ``dropped_lines`` is replaced.
     """
     templates = cut_lineage(piece_templates(documents), "piece-templates")
     recurring = cut_lineage(recurring_templates(templates, documents.count()), "recurring-templates")
-    dropped = templates.join(recurring, "template").filter("doc_id <> first_doc").select("doc_id", "text_hash", "piece", "line", "of").distinct()
-    dropped = cut_lineage(dropped, "dropped-pieces")
+    dropped = cut_lineage(dropped_pieces(templates, recurring).drop("template"), "dropped-pieces")
     by_line = dropped.groupBy("doc_id", "text_hash", "line", "of").agg(F.collect_list("piece").alias("pieces"))
     # A line that loses all of its pieces loses its line break, too.
     pieces = F.when(F.size("pieces") == F.col("of"), F.array_append("pieces", F.array_max("pieces") + 1)).otherwise(F.col("pieces"))
     by_document = by_line.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.flatten(F.collect_list(pieces)).alias("_dropped"), F.count("*").alias("_lines"))
     if dropped.count() <= BROADCAST_PIECES:
         by_document = F.broadcast(by_document)
-    same = (F.coalesce(documents["doc_id"], F.lit((1 << 63) - 1)) == F.col("_doc")) & (F.xxhash64(documents["text"]) == F.col("_text"))
+    # The document's own columns stay in a struct, so that their names can't clash.
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    same = (F.coalesce("row.doc_id", F.lit((1 << 63) - 1)) == F.col("_doc")) & (F.xxhash64("row.text") == F.col("_text"))
     changed = F.col("_dropped").isNotNull()
-    marked = documents.join(by_document, same, "left").withColumn("_pieces", F.when(changed, F.flatten(cut_lines(documents["text"]))))
+    marked = rows.join(by_document, same, "left").withColumn("_pieces", F.when(changed, F.flatten(cut_lines(F.col("row.text")))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), F.col("_dropped"))
     marked = marked.withColumn("_kept", F.when(changed, F.array_join(F.transform(kept, lambda i: F.get("_pieces", i)), "")))
-    text = F.when(changed, F.left("_kept", F.length("_kept") - 1)).otherwise(F.col("text"))
+    text = F.when(changed, F.left("_kept", F.length("_kept") - 1)).otherwise(F.col("row.text")).alias("text")
     return marked.select(
-        *[text.alias("text") if c == "text" else documents[c] for c in documents.columns],
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "dropped_lines"],
         F.coalesce(F.col("_lines").cast("int"), F.lit(0)).alias("dropped_lines"),
     )

@@ -55,6 +55,31 @@ def test_copies_go_whole_and_other_documents_lose_what_they_share(spark, documen
     assert set(found.columns) == set(documents(rows).columns)
 
 
+def test_a_shared_line_survives_when_a_near_copy_goes(spark, documents, prose):
+    """Document 2 is document 1 and a line; document 3 has that line in other text."""
+    lines = [prose(i, 15) for i in range(8)]
+    shared, own = prose(60, 12), [prose(i, 14) for i in range(70, 74)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines, shared])), (3, "\n".join([*own, shared]))]
+    docs = corpus_pipeline.drop_boilerplate(spark, documents(rows), "")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 3: rows[2][1]}
+
+
+def test_columns_with_clashing_names_are_kept(documents, prose):
+    rows = [(1, f"{prose(1, 9)}\n{LICENCE}"), (2, f"{LICENCE}\n{prose(2, 9)}")]
+    table = documents(rows).withColumnsRenamed({"lang": "_lines", "source": "_pieces", "n_chars": "row"})
+    found = {r.doc_id: r for r in templates.drop_recurring_lines(table).collect()}
+    assert found[2].text == prose(2, 9) and found[2].row == len(rows[1][1])
+    assert list(found[1].asDict()) == [*table.columns, "dropped_lines"]
+
+
+def test_different_texts_with_one_id_are_told_apart(documents, prose):
+    a, b = prose(1, 60), prose(2, 60)
+    rows = [(1, a), (5, b), (5, f"{a} end"), (7, b), (7, ""), (8, None), (None, f"{b} end"), (5, b)]
+    found = [(r.doc_id, r.text) for r in jaccard.keep_one_of_each(documents(rows)).collect()]
+    assert sorted(found, key=str) == sorted([(1, a), (5, b), (7, ""), (8, None)], key=str)
+
+
 def brute_components(rows, width, percent):
     sets, parent = [], list(range(len(rows)))
     for _, text in rows:

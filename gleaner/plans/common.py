@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.cells import table_cells_full
 from gleaner.operators.dom import shred_pages
 from gleaner.session import cut_lineage, ensure_checkpoint_dir
-from gleaner.sources.snapshots import html_only, usable_snapshots
+from gleaner.sources.snapshots import usable_snapshot_keys
 from gleaner.sources.tables import read_table
 
 
@@ -52,11 +50,8 @@ class PageSet:
     def __init__(self, snapshots: DataFrame, keys: DataFrame):
         pages = materialize(keys, "pages")
         bodies = snapshots.select("page_id", "body").join(pages.select("page_id"), "page_id", "left_semi")
-        self._init(pages, parsed(bodies))
-
-    def _init(self, pages: DataFrame, nodes: DataFrame) -> None:
         self.pages = pages
-        self.nodes = nodes
+        self.nodes = parsed(bodies)
         self._cells = None
         self._layouts = None
         self._cells_by_layout = None
@@ -67,28 +62,18 @@ class PageSet:
         """The usable page of every URL (optionally only HTML bodies, only the given URLs, or only URLs
         passing ``url_filter``, a predicate on ``url`` that reaches the Parquet scan).
 
-        Candidate fetches are narrowed to the given URLs first, the usable
-        fetch of each URL is chosen with its body in one aggregate (one read of
-        the bodies), and the choice is kept on the executors only while its
-        keys are stored and its bodies parsed.
+        Candidate fetches are narrowed to the given URLs first. The usable
+        fetch of each URL is chosen from small columns; bodies are read by
+        page id afterwards, so that only the chosen ones are moved, once.
         """
         snapshots = read_table(spark, data_dir, "snapshots")
-        ok = [int(s) for s in ok_status]
-        candidates = snapshots.where(F.col("status").isin(ok) & F.col("body").isNotNull())
-        if url_filter is not None:
-            candidates = candidates.where(url_filter)
+        candidates = snapshots if url_filter is None else snapshots.where(url_filter)
         if urls is not None:
             candidates = candidates.join(urls.select("url").distinct(), "url", "left_semi")
-        chosen = usable_snapshots(candidates, ok_status)
+        keys = usable_snapshot_keys(candidates, ok_status, with_html=html)
         if html:
-            chosen = html_only(chosen)
-        chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            page_set = cls.__new__(cls)
-            page_set._init(materialize(chosen.drop("body"), "pages"), parsed(chosen.select("page_id", "body")))
-        finally:
-            chosen.unpersist()
-        return page_set
+            keys = keys.where("is_html").drop("is_html")
+        return cls(snapshots if url_filter is None else snapshots.where(url_filter), keys)
 
     @classmethod
     def usable_html(cls, spark: SparkSession, data_dir: str, ok_status=(200,)) -> "PageSet":

@@ -7,7 +7,7 @@ tables, and returns a DataFrame. Pages are the usable snapshot of each URL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.operators import directory as D
@@ -230,22 +230,29 @@ def extract_inline_departments_job(spark: SparkSession, data_dir: str) -> DataFr
 RECIPE_OUTPUT = ["url", "row_seq", "department", "name", "title", "email", "phone", "profile_link", "recipe"]
 
 
-def extract_with_recipes_job(spark: SparkSession, data_dir: str, recipes: DataFrame | None = None) -> DataFrame:
-    """Staff records of card and list pages read by the recipe table, before dropping non-people."""
+def _card_records(spark: SparkSession, data_dir: str, recipes: DataFrame | None) -> DataFrame:
+    """Records of the given recipes, or else of all that the library has."""
+    from gleaner.operators.cards import read_cards
     from gleaner.operators.recipes import default_recipes, extract_with_recipes
 
     ps = PageSet.usable_html(spark, data_dir)
-    table = recipes if recipes is not None else default_recipes(spark)
-    return extract_with_recipes(ps.pages, ps.nodes, table).select(*RECIPE_OUTPUT)
+    if recipes is not None:
+        return extract_with_recipes(ps.pages, ps.nodes, recipes)
+    records = extract_with_recipes(ps.pages, ps.nodes, default_recipes(spark)).unionByName(read_cards(ps.pages, ps.nodes), allowMissingColumns=True)
+    seq = F.row_number().over(Window.partitionBy("url").orderBy("recipe", "row_seq")) - 1
+    return records.withColumn("row_seq", seq)
+
+
+def extract_with_recipes_job(spark: SparkSession, data_dir: str, recipes: DataFrame | None = None) -> DataFrame:
+    """Staff records of card and list pages read by recipes, before dropping non-people."""
+    return _card_records(spark, data_dir, recipes).select(*RECIPE_OUTPUT)
 
 
 def filter_people_job(spark: SparkSession, data_dir: str, recipes: DataFrame | None = None) -> DataFrame:
     """Card-page staff records with non-people dropped by each recipe's filters."""
-    from gleaner.operators.recipes import default_recipes, extract_with_recipes, filter_people
+    from gleaner.operators.recipes import filter_people
 
-    ps = PageSet.usable_html(spark, data_dir)
-    table = recipes if recipes is not None else default_recipes(spark)
-    return filter_people(extract_with_recipes(ps.pages, ps.nodes, table)).select(*RECIPE_OUTPUT)
+    return filter_people(_card_records(spark, data_dir, recipes)).select(*RECIPE_OUTPUT)
 
 
 def _staff_from(seeds: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 # The split pattern of byte-level BPE vocabularies of this family.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 LOOSE_BLANK = re.compile(r" (?=\s|$)")
-CACHED = 60_000  # entries of each of a worker's caches that were used lately; as many older ones stay until then
+CACHED = 200_000  # entries of each of a worker's caches that were used lately; as many older ones stay until then
 CACHED_LETTERS = 32  # longer strings are rare and encoded anew each time
 TEXTS_AT_ONCE = 500
 

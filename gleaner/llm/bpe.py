@@ -23,7 +23,8 @@ from pyspark.sql.functions import arrow_udf
 # The split pattern of byte-level BPE vocabularies of this family.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 LOOSE_BLANK = re.compile(r" (?=\s|$)")
-CACHED = 200_000  # entries of each of a worker's caches that were used lately; as many older ones stay until then
+# Entries of a worker's caches that were used lately; as many older ones stay until these are full.
+CACHED_CHUNKS, CACHED_PIECES, CACHED_PAIRS = 160_000, 60_000, 40_000
 CACHED_LETTERS = 32  # longer strings are rare and encoded anew each time
 TEXTS_AT_ONCE = 500
 
@@ -38,15 +39,15 @@ def byte_letters() -> list[str]:
 class _Recent(dict):
     """Computes values for keys and keeps those used lately; its memory is bounded."""
 
-    def __init__(self, compute: Callable) -> None:
-        self.compute, self.older = compute, {}
+    def __init__(self, compute: Callable, size: int) -> None:
+        self.compute, self.size, self.older = compute, size, {}
 
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
         if not isinstance(key, str) or len(key) <= CACHED_LETTERS:
-            if len(self) >= CACHED:
+            if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
@@ -81,7 +82,7 @@ class Vocabulary:
                 self.automaton.add_word(self.tokens[i].decode("latin-1"), (i, len(self.tokens[i])))
         self.automaton.make_automaton()
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.apart = _Recent(lambda pair: self.stay_apart(*pair))
+        self.apart = _Recent(lambda pair: self.stay_apart(*pair), CACHED_PAIRS)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves two tokens that stand side by side as they are.
@@ -126,9 +127,9 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.pieces = _Recent(lambda piece: np.array(vocabulary.encode_piece(piece), dtype=np.int32).tobytes())
+        self.pieces = _Recent(lambda piece: np.array(vocabulary.encode_piece(piece), dtype=np.int32).tobytes(), CACHED_PIECES)
         # Text that follows a blank and reaches to the next blank.
-        self.chunks = _Recent(lambda chunk: self.encode(" " + chunk))
+        self.chunks = _Recent(lambda chunk: self.encode(" " + chunk), CACHED_CHUNKS)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))

@@ -1,14 +1,17 @@
 """Line deduplication with a tree of line templates.
 
 Lines are cut into sentences, and long sentences into halves, so that a passage is found inside a longer line
-and text next to it stays. Every piece is parsed down a tree: first by its number of tokens, then token by
-token. Tokens with digits (dates, numbers, addresses, ids) are variable fields and count as equal everywhere.
+and text next to it stays. Every piece goes down a tree of fixed depth: first by its number of tokens, then by
+its leading tokens, to a leaf of pieces that are built alike. Tokens with digits (dates, numbers, addresses,
+ids) are variable fields everywhere. Inside a leaf, pieces share a template if their other tokens agree, too.
+A line of a single sentence ("Posted by Anna Kent on 3 May") also gets templates in which one third of the tokens
+after the leading ones is a variable field, so that lines which agree in most places meet.
 
-A template found in two or more documents recurs; its pieces are dropped everywhere but in one document, so that
+A template found in several documents recurs; its pieces are dropped everywhere but in one document, so that
 each passage stays in the corpus once. That is the document with the smallest id among those that keep at least
-half of their pieces: others are mostly copies, which a later step may remove. Lines of a few tokens ("Thank you.") are also
-written twice by chance, so that their template recurs only if a share of all documents has it. Inside a longer
-line, a piece of a few tokens ("Dr.") is compared together with the pieces around it.
+half of their pieces: others are mostly copies, which a later step may remove. Two documents are enough for equal
+sentences. Short lines ("Thank you.") and lines with an open field are also written alike by chance, so that
+their templates need more documents.
 """
 
 from __future__ import annotations
@@ -19,76 +22,95 @@ from pyspark.sql import functions as F
 from gleaner.session import cut_lineage
 
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-SENTENCES = r"""(?<=\s)(?=\S)(?<=[.!?…]["'”»)]?\s{1,3})"""
-TOKENS = r"(?<=\s)(?=\S)"
-MIN_TOKENS = 5  # shorter lines must stand in more documents to recur
-SHORT_SHARE = 0.001  # of all documents, and
-SHORT_DOCUMENTS = 5  # documents at least, that a short line must stand in
-ENOUGH_TOKENS = rf"^\s*+(?:\S++\s++){{{MIN_TOKENS - 1}}}\S"
+# Five tokens or more, up to the first one that ends a sentence; what is left at the end of a line may be shorter.
+SENTENCE = r"""(?s)\s*+(?:\S++\s++){4}(?:\S++(?<![.!?…])(?<![.!?…]["'”»)])\s++)*+\S*+\s*+|.++"""
+TOKEN = r"\s*+\S++\s*+"
+MIN_TOKENS = 5  # shorter pieces must stand in more documents to recur
+MANY_DOCUMENTS = 5  # that a short line, or one with an open field, must stand in
 HALVES_FROM = 16  # tokens; shorter sentences are compared whole: half of one says too little
+LONG = rf"^\s*+(?:\S++\s++){{{HALVES_FROM - 1}}}\S"
+LEADING = 2  # tokens that lead to a leaf, after the number of tokens
+OPEN_FIELDS = 3  # parts of the other tokens, one of which may vary
 BROADCAST_PIECES = 500_000
 
 
 def cut_lines(text: Column) -> Column:
     """The pieces of each line, with a line break as the last one; joined, they make the text and a line break."""
 
-    def halve(tokens: Column) -> Column:
+    def halve(sentence: Column) -> Column:
+        tokens = F.regexp_extract_all(sentence, F.lit(TOKEN), F.lit(0))
         half = (F.size(tokens) / 2).cast("int")
         halves = F.array(F.array_join(F.slice(tokens, F.lit(1), half), ""), F.array_join(F.slice(tokens, half + 1, F.size(tokens)), ""))
-        return F.when(F.size(tokens) >= HALVES_FROM, halves).otherwise(F.array(F.array_join(tokens, "")))
+        return F.when(sentence.rlike(LONG), halves).otherwise(F.array(sentence))
 
     def cut(line: Column) -> Column:
-        sentences = F.transform(F.split(line, SENTENCES), lambda sentence: F.split(sentence, TOKENS))
-        return F.concat(F.flatten(F.transform(sentences, halve)), F.array(F.lit("\n")))
+        return F.concat(F.flatten(F.transform(F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0)), halve)), F.array(F.lit("\n")))
 
     return F.transform(F.split(text, "\n"), cut)
 
 
-def piece_templates(documents: DataFrame) -> DataFrame:
-    """The template of every piece but blank ones: ``doc_id``, ``text_hash``, ``piece`` (from 0 in the text), ``line``, ``of`` (pieces in the line), ``short``, ``template``."""
+def leaf_templates(tokens: Column, whole_line: Column) -> Column:
+    """The templates of a piece: the closed one first, then those with an open field.
 
-    def describe(pieces: Column, line: Column) -> Column:
-        def with_context(piece: Column, i: Column) -> Column:
-            around = F.concat(F.coalesce(F.get(pieces, i - 1), F.lit("")), piece, F.coalesce(F.get(pieces, i + 1), F.lit("")))
-            alone = (F.size(pieces) == 2) | (piece == "\n") | piece.rlike(ENOUGH_TOKENS)
-            return F.struct(line.alias("line"), (F.size(pieces) - 1).alias("of"), F.when(alone, piece).otherwise(around).alias("said"))
+    A template is a hash of the path to its leaf (number of tokens, leading tokens) and of the tokens that it fixes.
+    """
+    n = F.size(tokens)
+    leaf = [n, F.slice(tokens, 1, LEADING)]
+    rest = n - LEADING
+
+    def without(part: int) -> Column:
+        start, end = F.floor(rest * part / OPEN_FIELDS).cast("int"), F.floor(rest * (part + 1) / OPEN_FIELDS).cast("int")
+        return F.xxhash64(*leaf, F.lit(part), F.slice(tokens, LEADING + 1, start), F.slice(tokens, end + LEADING + 1, n))
+
+    closed = F.xxhash64(*leaf, F.slice(tokens, LEADING + 1, n))
+    # The parts that stay fixed must say enough by themselves.
+    generalises = whole_line & (n > MIN_TOKENS) & (n < HALVES_FROM)
+    return F.when(generalises, F.array(closed, *[without(part) for part in range(OPEN_FIELDS)])).otherwise(F.array(closed))
 
-        return F.transform(pieces, with_context)
 
-    described = F.flatten(F.transform(cut_lines(F.col("text")), describe))
-    pieces = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(described).alias("piece", "found"))
-    pieces = pieces.select("doc_id", "text_hash", "piece", "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
-    tokens = F.split(F.regexp_replace("said", FIELD, "<*>"), r"\s+")
+def piece_templates(documents: DataFrame) -> DataFrame:
+    """The templates of every piece but blank ones.
+
+    ``doc_id``, ``text_hash``, ``piece`` (from 0 in the text), ``line``, ``of`` (pieces in the line), ``pieces`` (in
+    the text), ``template``, ``weak`` (whether it takes many documents to recur).
+    """
+
+    def describe(pieces: Column, line: Column) -> Column:
+        return F.transform(pieces, lambda piece: F.struct(line.alias("line"), (F.size(pieces) - 1).alias("of"), piece.alias("said")))
+
+    keys = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+    described = documents.select(*keys, F.flatten(F.transform(cut_lines(F.col("text")), describe)).alias("found"))
+    pieces = described.select("doc_id", "text_hash", F.size(F.filter("found", lambda f: F.btrim(f["said"], F.lit(" \t\r\n")) != "")).alias("pieces"), F.posexplode("found").alias("piece", "found"))
+    place = ["doc_id", "text_hash", "pieces", "piece", "line", "of"]
+    pieces = pieces.select(*place[:4], "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
+    said = F.when(F.col("said").rlike(r"[^\S ]|  "), F.regexp_replace("said", r"\s+", " ")).otherwise(F.col("said"))
+    plain = F.split(said, " ")
+    tokens = F.split(F.regexp_replace(said, FIELD, "<*>"), " ")
     # Without enough words around its fields, as in a table of numbers, a piece is compared as it is.
     words = F.size(F.filter(tokens, lambda t: t != "<*>"))
-    plain = F.split("said", r"\s+")
-    tokens = F.when(F.col("said").rlike("[0-9]"), F.when(words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2), tokens).otherwise(plain)).otherwise(plain)
-    parsed = pieces.select("doc_id", "text_hash", "piece", "line", "of", tokens.alias("tokens"))
-    return parsed.select("doc_id", "text_hash", "piece", "line", "of", (F.size("tokens") < MIN_TOKENS).alias("short"), F.xxhash64(F.size("tokens"), "tokens").alias("template"))
+    tokens = F.when(F.col("said").rlike("[0-9]") & (words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2)), tokens).otherwise(plain)
+    parsed = pieces.select(*place, tokens.alias("tokens"))
+    found = parsed.select(*place, (F.size("tokens") < MIN_TOKENS).alias("short"), F.posexplode(leaf_templates(F.col("tokens"), F.col("of") == 1)).alias("open", "template"))
+    return found.select(*place, "template", (F.col("short") | (F.col("open") > 0)).alias("weak"))
 
 
-def recurring_templates(templates: DataFrame, n_documents: int) -> DataFrame:
-    """Templates that recur, with the document that keeps them: ``template``, ``first_doc``."""
-    long = templates.filter("not short").groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    short = templates.filter("short").select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-    short = short.filter(F.col("n") >= max(SHORT_DOCUMENTS, SHORT_SHARE * n_documents))
-    return long.filter("first_doc <> last_doc").select("template", "first_doc").union(short.select("template", "first_doc"))
+def recurring_templates(templates: DataFrame) -> DataFrame:
+    """Templates that recur, with the smallest document that has them: ``template``, ``first_doc``."""
+    strong = templates.filter("not weak").groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    weak = templates.filter("weak").select("template", "doc_id").distinct().groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+    return strong.filter("first_doc <> last_doc").select("template", "first_doc").union(weak.filter(F.col("n") >= MANY_DOCUMENTS).select("template", "first_doc"))
 
 
 def dropped_pieces(templates: DataFrame, recurring: DataFrame) -> DataFrame:
-    """The pieces that go: ``doc_id``, ``text_hash``, ``piece``, ``line``, ``of``, ``template``."""
-    columns = ["doc_id", "text_hash", "piece", "line", "of", "template"]
-    found = cut_lineage(templates.join(recurring, "template").filter("doc_id <> first_doc").select(*columns).distinct(), "first-drops")
-    lost = found.groupBy("doc_id").agg(F.count("*").alias("lost"))
-    sizes = templates.select("doc_id", "text_hash", "piece").distinct().groupBy("doc_id").agg(F.count("*").alias("pieces"))
-    copies = cut_lineage(lost.join(sizes, "doc_id").filter(F.col("lost") > F.col("pieces") / 2).select("doc_id"), "copies")
-    # Passages that such a copy would keep are looked up again: another document keeps them if there is one.
-    unsafe = recurring.join(copies, recurring["first_doc"] == copies["doc_id"], "left_semi").select("template")
-    places = templates.select(*columns).join(unsafe, "template", "left_semi")
-    keepers = places.join(copies, "doc_id", "left_anti").groupBy("template").agg(F.min("doc_id").alias("keeper"))
-    moved = cut_lineage(keepers, "moved-templates")
-    again = templates.select(*columns).join(moved, "template").filter("doc_id <> keeper").select(*columns).distinct()
-    return found.join(moved, "template", "left_anti").select(*columns).union(again)
+    """The pieces that go, once for each template that they are dropped by: ``doc_id``, ``text_hash``, ``piece``, ``line``, ``of``."""
+    places = cut_lineage(templates.drop("weak").join(recurring, "template"), "recurring-pieces")
+    lost = places.filter("doc_id <> first_doc").groupBy("doc_id", "text_hash").agg(F.count_distinct("piece").alias("lost"), F.max(F.col("pieces")).alias("pieces"))
+    copies = cut_lineage(lost.filter(F.col("lost") > F.col("pieces") / 2).select("doc_id").distinct(), "copies")
+    # Passages that such a copy would keep are kept by another document if there is one.
+    unsafe = places.filter("doc_id = first_doc").join(copies, "doc_id", "left_semi").select("template").distinct()
+    keepers = places.join(unsafe, "template", "left_semi").join(copies, "doc_id", "left_anti").groupBy("template").agg(F.min("doc_id").alias("keeper"))
+    kept = places.join(keepers, "template", "left").filter(F.col("doc_id") != F.coalesce("keeper", "first_doc"))
+    return kept.select("doc_id", "text_hash", "piece", "line", "of")
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -99,9 +121,8 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     columns are kept, but one named ``dropped_lines`` is replaced.
     """
     templates = cut_lineage(piece_templates(documents), "piece-templates")
-    recurring = cut_lineage(recurring_templates(templates, documents.count()), "recurring-templates")
-    dropped = cut_lineage(dropped_pieces(templates, recurring).drop("template"), "dropped-pieces")
-    by_line = dropped.groupBy("doc_id", "text_hash", "line", "of").agg(F.collect_list("piece").alias("pieces"))
+    dropped = cut_lineage(dropped_pieces(templates, recurring_templates(templates)), "dropped-pieces")
+    by_line = dropped.groupBy("doc_id", "text_hash", "line", "of").agg(F.collect_set("piece").alias("pieces"))
     # A line that loses all of its pieces loses its line break, too.
     pieces = F.when(F.size("pieces") == F.col("of"), F.array_append("pieces", F.array_max("pieces") + 1)).otherwise(F.col("pieces"))
     by_document = by_line.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.flatten(F.collect_list(pieces)).alias("_dropped"), F.count("*").alias("_lines"))

@@ -175,3 +175,13 @@ def test_shards_hold_the_mixture(documents, prose):
     few = shards.shard_documents(documents(rows[:3]), 40).collect()
     assert len({r.shard for r in few}) == 3 and {r.slot for r in few} == {0}
     assert shards.shard_documents(documents([]), 40).count() == 0
+
+
+def test_lines_that_differ_in_one_field_share_a_template(documents, prose):
+    """The names are made up for the test."""
+    names = ["Anna Kent", "Peter Holm", "Maria Lund", "Jonas Berg", "Ida Falk", "Emil Dahl"]
+    rows = [(i, f"{prose(i, 20)}\nPosted by {name} in the reading room") for i, name in enumerate(names)]
+    found = {r.doc_id: r.text for r in templates.drop_recurring_lines(documents(rows)).collect()}
+    assert found == {i: text if i == 0 else prose(i, 20) for i, text in rows}
+    few = {r.doc_id: r.text for r in templates.drop_recurring_lines(documents(rows[:4])).collect()}
+    assert few == dict(rows[:4])

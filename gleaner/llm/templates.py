@@ -24,11 +24,9 @@ from gleaner.session import cut_lineage
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 # Five tokens or more, up to the first one that ends a sentence; what is left at the end of a line may be shorter.
 SENTENCE = r"""(?s)\s*+(?:\S++\s++){4}(?:\S++(?<![.!?…])(?<![.!?…]["'”»)])\s++)*+\S*+\s*+|.++"""
-TOKEN = r"\s*+\S++\s*+"
 MIN_TOKENS = 5  # shorter pieces must stand in more documents to recur
 MANY_DOCUMENTS = 5  # that a short line, or one with an open field, must stand in
 HALVES_FROM = 16  # tokens; shorter sentences are compared whole: half of one says too little
-LONG = rf"^\s*+(?:\S++\s++){{{HALVES_FROM - 1}}}\S"
 LEADING = 2  # tokens that lead to a leaf, after the number of tokens
 OPEN_FIELDS = 3  # parts of the other tokens, one of which may vary
 BROADCAST_PIECES = 500_000
@@ -38,10 +36,12 @@ def cut_lines(text: Column) -> Column:
     """The pieces of each line, with a line break as the last one; joined, they make the text and a line break."""
 
     def halve(sentence: Column) -> Column:
-        tokens = F.regexp_extract_all(sentence, F.lit(TOKEN), F.lit(0))
-        half = (F.size(tokens) / 2).cast("int")
-        halves = F.array(F.array_join(F.slice(tokens, F.lit(1), half), ""), F.array_join(F.slice(tokens, half + 1, F.size(tokens)), ""))
-        return F.when(sentence.rlike(LONG), halves).otherwise(F.array(sentence))
+        def halves(words: Column) -> Column:
+            half = F.shiftright(F.size(words), 1)
+            first = F.concat(F.array_join(F.slice(words, F.lit(1), half), " "), F.lit(" "))
+            return F.when(F.size(words) >= HALVES_FROM, F.array(first, F.array_join(F.slice(words, half + 1, F.size(words)), " "))).otherwise(F.array(sentence))
+
+        return F.flatten(F.transform(F.array(F.split(sentence, " ")), halves))
 
     def cut(line: Column) -> Column:
         return F.concat(F.flatten(F.transform(F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0)), halve)), F.array(F.lit("\n")))
@@ -71,21 +71,21 @@ def leaf_templates(tokens: Column, whole_line: Column) -> Column:
 def piece_templates(documents: DataFrame) -> DataFrame:
     """The templates of every piece but blank ones.
 
-    ``doc_id``, ``text_hash``, ``piece`` (from 0 in the text), ``line``, ``of`` (pieces in the line), ``pieces`` (in
-    the text), ``template``, ``weak`` (whether it takes many documents to recur).
+    ``doc_id``, ``text_hash``, ``piece`` (from 0 in the text), ``line``, ``of`` (pieces in the line),
+    ``template``, ``weak`` (whether it takes many documents to recur).
     """
 
     def describe(pieces: Column, line: Column) -> Column:
         return F.transform(pieces, lambda piece: F.struct(line.alias("line"), (F.size(pieces) - 1).alias("of"), piece.alias("said")))
 
     keys = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    described = documents.select(*keys, F.flatten(F.transform(cut_lines(F.col("text")), describe)).alias("found"))
-    pieces = described.select("doc_id", "text_hash", F.size(F.filter("found", lambda f: F.btrim(f["said"], F.lit(" \t\r\n")) != "")).alias("pieces"), F.posexplode("found").alias("piece", "found"))
-    place = ["doc_id", "text_hash", "pieces", "piece", "line", "of"]
-    pieces = pieces.select(*place[:4], "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
+    pieces = documents.select(*keys, F.posexplode(F.flatten(F.transform(cut_lines(F.col("text")), describe))).alias("piece", "found"))
+    place = ["doc_id", "text_hash", "piece", "line", "of"]
+    pieces = pieces.select(*place[:3], "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
     said = F.when(F.col("said").rlike(r"[^\S ]|  "), F.regexp_replace("said", r"\s+", " ")).otherwise(F.col("said"))
-    plain = F.split(said, " ")
-    tokens = F.split(F.regexp_replace(said, FIELD, "<*>"), " ")
+    pieces = pieces.withColumn("said", said)
+    plain = F.split("said", " ")
+    tokens = F.split(F.regexp_replace("said", FIELD, "<*>"), " ")
     # Without enough words around its fields, as in a table of numbers, a piece is compared as it is.
     words = F.size(F.filter(tokens, lambda t: t != "<*>"))
     tokens = F.when(F.col("said").rlike("[0-9]") & (words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2)), tokens).otherwise(plain)
@@ -104,8 +104,10 @@ def recurring_templates(templates: DataFrame) -> DataFrame:
 def dropped_pieces(templates: DataFrame, recurring: DataFrame) -> DataFrame:
     """The pieces that go, once for each template that they are dropped by: ``doc_id``, ``text_hash``, ``piece``, ``line``, ``of``."""
     places = cut_lineage(templates.drop("weak").join(recurring, "template"), "recurring-pieces")
-    lost = places.filter("doc_id <> first_doc").groupBy("doc_id", "text_hash").agg(F.count_distinct("piece").alias("lost"), F.max(F.col("pieces")).alias("pieces"))
-    copies = cut_lineage(lost.filter(F.col("lost") > F.col("pieces") / 2).select("doc_id").distinct(), "copies")
+    lost = places.filter("doc_id <> first_doc").groupBy("doc_id", "text_hash").agg(F.count_distinct("piece").alias("lost"))
+    # Every line has a line break, which counts as a piece of its own.
+    sizes = templates.groupBy("doc_id", "text_hash").agg((F.max("piece") - F.max("line") + 1).alias("pieces"))
+    copies = cut_lineage(lost.join(sizes, ["doc_id", "text_hash"]).filter(F.col("lost") > F.col("pieces") / 2).select("doc_id").distinct(), "copies")
     # Passages that such a copy would keep are kept by another document if there is one.
     unsafe = places.filter("doc_id = first_doc").join(copies, "doc_id", "left_semi").select("template").distinct()
     keepers = places.join(unsafe, "template", "left_semi").join(copies, "doc_id", "left_anti").groupBy("template").agg(F.min("doc_id").alias("keeper"))

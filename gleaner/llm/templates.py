@@ -29,7 +29,6 @@ MANY_DOCUMENTS = 5  # that a short line, or one with an open field, must stand i
 HALVES_FROM = 16  # tokens; shorter sentences are compared whole: half of one says too little
 LEADING = 2  # tokens that lead to a leaf, after the number of tokens
 OPEN_FIELDS = 3  # parts of the other tokens, one of which may vary
-BROADCAST_PIECES = 500_000
 
 
 def cut_lines(text: Column) -> Column:
@@ -128,13 +127,11 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     # A line that loses all of its pieces loses its line break, too.
     pieces = F.when(F.size("pieces") == F.col("of"), F.array_append("pieces", F.array_max("pieces") + 1)).otherwise(F.col("pieces"))
     by_document = by_line.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.flatten(F.collect_list(pieces)).alias("_dropped"), F.count("*").alias("_lines"))
-    if dropped.count() <= BROADCAST_PIECES:
-        by_document = F.broadcast(by_document)
     # The document's own columns stay in a struct, so that their names can't clash.
     rows = documents.select(F.struct(*documents.columns).alias("row"))
     same = (F.coalesce("row.doc_id", F.lit((1 << 63) - 1)) == F.col("_doc")) & (F.xxhash64("row.text") == F.col("_text"))
     changed = F.col("_dropped").isNotNull()
-    marked = rows.join(by_document, same, "left").withColumn("_pieces", F.when(changed, F.flatten(cut_lines(F.col("row.text")))))
+    marked = rows.join(by_document.hint("merge"), same, "left").withColumn("_pieces", F.when(changed, F.flatten(cut_lines(F.col("row.text")))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), F.col("_dropped"))
     marked = marked.withColumn("_kept", F.when(changed, F.array_join(F.transform(kept, lambda i: F.get("_pieces", i)), "")))
     text = F.when(changed, F.left("_kept", F.length("_kept") - 1)).otherwise(F.col("row.text")).alias("text")

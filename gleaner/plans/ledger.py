@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import ledger as L
+from gleaner.operators.outages import host_outages
 from gleaner.plans.common import output_path
 from gleaner.sources.sinks import write_table
 from gleaner.sources.tables import read_table
@@ -53,6 +54,11 @@ def fetch_outcomes_by_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.fetch_outcomes_by_host(read_table(spark, data_dir, "snapshots"))
 
 
+def host_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site was down or refused fetches, and the pages to fetch again because of it."""
+    return host_outages(read_table(spark, data_dir, "snapshots"))
+
+
 def job_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.fold_attempts(read_table(spark, data_dir, "attempts"))
 

@@ -16,6 +16,8 @@ their templates need more documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def leaf_templates(tokens: Column, whole_line: Column) -> Column:
         start, end = F.floor(rest * part / OPEN_FIELDS).cast("int"), F.floor(rest * (part + 1) / OPEN_FIELDS).cast("int")
         return F.xxhash64(*leaf, F.lit(part), F.slice(tokens, LEADING + 1, start), F.slice(tokens, end + LEADING + 1, n))
 
-    closed = F.xxhash64(*leaf, F.slice(tokens, LEADING + 1, n))
+    closed = F.xxhash64(n, tokens)
     # The parts that stay fixed must say enough by themselves.
     generalises = whole_line & (n > MIN_TOKENS) & (n < HALVES_FROM)
     return F.when(generalises, F.array(closed, *[without(part) for part in range(OPEN_FIELDS)])).otherwise(F.array(closed))
@@ -81,7 +83,8 @@ def piece_templates(documents: DataFrame) -> DataFrame:
     pieces = documents.select(*keys, F.posexplode(F.flatten(F.transform(cut_lines(F.col("text")), describe))).alias("piece", "found"))
     place = ["doc_id", "text_hash", "piece", "line", "of"]
     pieces = pieces.select(*place[:3], "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
-    said = F.when(F.col("said").rlike(r"[^\S ]|  "), F.regexp_replace("said", r"\s+", " ")).otherwise(F.col("said"))
+    uneven = reduce(Column.__or__, [F.col("said").contains(space) for space in ("  ", "\t", "\r", "\f", "\v")])
+    said = F.when(uneven, F.regexp_replace("said", r"\s+", " ")).otherwise(F.col("said"))
     pieces = pieces.withColumn("said", said)
     plain = F.split("said", " ")
     tokens = F.split(F.regexp_replace("said", FIELD, "<*>"), " ")

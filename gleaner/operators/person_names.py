@@ -6,6 +6,8 @@ as a whole and in runs. A logistic regression over hashed counts of these tells
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -17,19 +19,32 @@ FEATURES = 1 << 15
 LONGEST = 120  # characters; longer texts are prose, not names
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _runs(text: Column, kind: str) -> Column:
     """All three characters in a row."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.concat(F.lit(kind), F.substr(text, i, F.lit(3))))
+
+    def cut(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(whole) - 2, F.lit(1))), lambda i: F.concat(F.lit(kind), F.substr(whole, i, F.lit(3))))
+
+    return _bind(text, cut)
 
 
 def name_features(text: Column) -> Column:
     """Words, runs of characters and runs of shapes; line breaks count as a mark, other white space as one blank."""
-    tidy = F.regexp_replace(F.regexp_replace(F.trim(F.coalesce(text, F.lit(""))), r"(?U)[^\S\n]+", " "), r"(?U)\s*\n\s*", " | ")
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(tidy, r"\p{Lu}", "A"), r"\p{Ll}", "a"), r"\p{N}", "9")
-    # Long words have the shape of shorter ones.
-    shape = F.concat(F.lit("^"), F.regexp_replace(F.regexp_replace(shape, "a{3,}", "aa"), "9{3,}", "99"), F.lit("$"))
-    words = F.transform(F.split(F.lower(tidy), r"[^\p{L}\p{N}']+"), lambda w: F.concat(F.lit("w:"), w))
-    return F.concat(words, F.array(F.concat(F.lit("whole:"), shape)), _runs(F.concat(F.lit("^"), F.lower(tidy), F.lit("$")), "c:"), _runs(shape, "s:"))
+
+    def describe(tidy: Column) -> Column:
+        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(tidy, r"\p{Lu}", "A"), r"\p{Ll}", "a"), r"\p{N}", "9")
+        # Long words have the shape of shorter ones.
+        shape = F.concat(F.lit("^"), F.regexp_replace(F.regexp_replace(shape, "a{3,}", "aa"), "9{3,}", "99"), F.lit("$"))
+        words = F.transform(F.split(F.lower(tidy), r"[^\p{L}\p{N}']+"), lambda w: F.concat(F.lit("w:"), w))
+        shapes = _bind(shape, lambda s: F.concat(F.array(F.concat(F.lit("whole:"), s)), _runs(s, "s:")))
+        return F.concat(words, _runs(F.concat(F.lit("^"), F.lower(tidy), F.lit("$")), "c:"), shapes)
+
+    return _bind(F.regexp_replace(F.regexp_replace(F.trim(F.coalesce(text, F.lit(""))), r"(?U)[^\S\n]+", " "), r"(?U)\s*\n\s*", " | "), describe)
 
 
 def fit_name_recognizer(examples: DataFrame) -> PipelineModel:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gleaner.operators.person_names import fit_name_recognizer, recognize_names
+from gleaner.operators.person_names import fit_name_recognizer, name_features, recognize_names
 from gleaner.plans import cells
 
 
@@ -41,3 +41,12 @@ def test_cells_of_stored_pages(spark, data_root):
     found = cells.person_name_recognition_job(spark, os.path.join(data_root, "sf0.001"))
     counts = found.agg(F.count_if("is_person").alias("people"), F.count_if(F.expr("is_person and by_rule")).alias("both"), F.count("*").alias("n")).first()
     assert 0 < counts.both <= counts.people < counts.n
+
+
+def test_a_text_is_tidied_once(spark):
+    """Every character run reads the tidied text; tidying it anew for each of them takes most of the time."""
+    assert str(name_features(F.col("text"))).count("trim(") == 1
+    row = spark.createDataFrame([(" Al  Day\n7 ",)], "text string").select(name_features(F.col("text"))).first()[0]
+    shape = "^Aa Aaa | 9$"
+    runs = [f"c:{'^al day | 7$'[i:i + 3]}" for i in range(10)]
+    assert row == ["w:al", "w:day", "w:7", *runs, f"whole:{shape}", *[f"s:{shape[i:i + 3]}" for i in range(10)]]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from gleaner.operators.dom import TEXT, parse_html
+from gleaner.operators.cells import table_cells_full
+from gleaner.operators.dom import TEXT, parse_html, shred_pages
 from gleaner.plans import cells as jobs
 from tests.tables import snapshot, write_tables
 
@@ -52,3 +53,11 @@ def test_fields_of_a_table_without_headers_are_inferred(spark, folder):
 def test_pages_are_read_past_malformed_sections(broken):
     tree = parse_html(f"<p>before</p>{broken}><p>after</p>")
     assert [t for tag, t in zip(tree.tags, tree.texts, strict=True) if tag == TEXT and "r" in t][-1] == "after"
+
+
+def test_cells_take_text_and_link_from_one_pass(spark):
+    page = "<table><tr><td>a <a name=x>b</a><a href=/c>c</a><table><tr><th>in</th></tr></table></td><td></td></tr></table>"
+    cells = table_cells_full(shred_pages(spark.createDataFrame([(1, page)], "page_id long, body string")))
+    found = [(r.table_pos, r.col_pos, r.raw_text, r.href) for r in cells.orderBy("table_pos", "col_pos").collect()]
+    assert found == [(0, 0, "a bcin", None), (0, 1, "", None), (1, 0, "in", None)]
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import strip
 from gleaner.functions.urls import resolve_url
+from gleaner.operators.dom import TEXT
 from gleaner.operators.recipes import record_tokens
 from gleaner.operators.selectors import match_selectors
 from gleaner.session import cut_lineage
@@ -94,8 +95,10 @@ def read_cards(pages: DataFrame, nodes: DataFrame, recipes: list[CardRecipe] | N
     records = marks.where("role = 'record'").select("page_id", "recipe", F.col("node_id").alias("record_id"))
 
     # A field belongs to the innermost record around it.
-    around = nodes.select("page_id", "node_id", F.col("attrs")["href"].alias("href"), F.explode(F.array_append("ancestors", F.col("node_id"))).alias("record_id"))
-    fields = said.where("role not in ('record', 'group')").join(rules, "selector").join(around, ["page_id", "node_id"]).join(records, ["page_id", "recipe", "record_id"])
+    places = nodes.where(F.col("tag") != TEXT).select("page_id", "node_id", F.col("attrs")["href"].alias("href"), "ancestors")
+    fields = said.where("role not in ('record', 'group')").join(rules, "selector").join(places, ["page_id", "node_id"])
+    around = fields.select("*", F.explode(F.array_append("ancestors", F.col("node_id"))).alias("record_id")).drop("ancestors")
+    fields = around.join(records, ["page_id", "recipe", "record_id"])
     fields = fields.groupBy("page_id", "recipe", "role", "node_id").agg(F.max("record_id").alias("record_id"), *[F.first(c).alias(c) for c in ("tokens", "nth", "href_of", "line", "href")])
     place = F.row_number().over(Window.partitionBy("page_id", "recipe", "role", "record_id").orderBy("node_id"))
     target = F.when(F.col("role") == "email", F.regexp_replace("href", r"^mailto:|\?.*$", "")).otherwise(F.col("href"))

@@ -53,9 +53,9 @@ def default_recipes(spark: SparkSession) -> DataFrame:
 
 def record_tokens(nodes: DataFrame, records: DataFrame) -> DataFrame:
     """``(page_id, record_id, tokens)``: each record's stripped, non-blank text pieces in order."""
-    texts = nodes.where(F.col("tag") == TEXT).select(
-        "page_id", "node_id", strip(F.col("text")).alias("piece"), F.explode("ancestors").alias("record_id")
-    ).where(F.col("piece") != "")
+    # Pages without a record are left out before their texts are repeated for every element around them.
+    texts = nodes.where(F.col("tag") == TEXT).select("page_id", "node_id", strip(F.col("text")).alias("piece"), "ancestors").where("piece <> ''")
+    texts = texts.join(records.select("page_id").distinct(), "page_id", "left_semi").select("page_id", "node_id", "piece", F.explode("ancestors").alias("record_id"))
     joined = texts.join(records.select("page_id", "record_id"), ["page_id", "record_id"])
     return joined.groupBy("page_id", "record_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("node_id", "piece"))), lambda s: s["piece"]).alias("tokens")
@@ -79,7 +79,9 @@ def extract_with_recipes(pages: DataFrame, nodes: DataFrame, recipes: DataFrame)
     )
     tokens = record_tokens(nodes, matched)
     links = nodes.where((F.col("tag") == "a") & F.col("attrs")["href"].isNotNull()).select(
-        "page_id", "node_id", F.col("attrs")["href"].alias("href"), F.explode("ancestors").alias("record_id")
+        "page_id", "node_id", F.col("attrs")["href"].alias("href"), "ancestors"
+    ).join(matched.select("page_id").distinct(), "page_id", "left_semi").select(
+        "page_id", "node_id", "href", F.explode("ancestors").alias("record_id")
     ).join(matched.select("page_id", "record_id"), ["page_id", "record_id"]).groupBy("page_id", "record_id").agg(
         F.min_by("href", "node_id").alias("href")
     )

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,14 +48,22 @@ class SelectorIndex:
             self.paths[name] = [Step(word, i > 0 and words[i - 1] == ">") for i, word in enumerate(words) if word != ">"]
             self.first[self.paths[name][0].key].append(name)
 
-    def match(self, elements: list[tuple[int, int, str, dict[str, str]]]) -> Iterator[tuple[int, str]]:
+    @property
+    def attributes(self) -> list[str]:
+        """The attributes that the selectors ask for."""
+        return sorted({"class", *(step.attribute for path in self.paths.values() for step in path if step.attribute)})
+
+    def match(self, elements: Iterable[tuple[int, int, str, dict[str, str]]]) -> Iterator[tuple[int, str]]:
         """Matches of a page's elements (id, parent's id, tag, attributes), given in document order."""
         below: dict[int, set[tuple[str, int, int]]] = {}  # by element: selector, next step, element that matched last
         for node, parent, tag, attributes in elements:
             classes = set(attributes.get("class", "").split())
             waiting = below.get(parent, set())
+            starting = [(name, 0, -1) for key in {tag, *classes, *attributes} for name in self.first.get(key, ())]
+            if not waiting and not starting:
+                continue
             reached = set()
-            for name, step, above in [*waiting, *((name, 0, -1) for key in {tag, *classes, *attributes} for name in self.first.get(key, ()))]:
+            for name, step, above in [*waiting, *starting]:
                 wanted = self.paths[name][step]
                 if (not wanted.direct or above == parent) and wanted.fits(tag, classes, attributes):
                     if step + 1 == len(self.paths[name]):
@@ -70,13 +80,21 @@ class SelectorIndex:
 def match_selectors(nodes: DataFrame, selectors: dict[str, str]) -> DataFrame:
     """Every element that a selector matches: ``page_id``, ``node_id``, ``selector`` (its name)."""
     index = SelectorIndex(selectors)
-
-    def match(page: pa.Table) -> pa.Table:
-        page = page.sort_by("node_id")
-        elements = zip(page["node_id"].to_pylist(), page["parent_id"].to_pylist(), page["tag"].to_pylist(), map(dict, page["attrs"].to_pylist(maps_as_pydicts=None)), strict=True)
-        found = list(index.match(list(elements)))
-        page_id = page["page_id"][0].as_py() if page.num_rows else 0
-        return pa.table({"page_id": pa.array([page_id] * len(found), pa.int64()), "node_id": pa.array([f[0] for f in found], pa.int32()), "selector": pa.array([f[1] for f in found], pa.string())})
-
-    elements = nodes.where(F.col("tag") != TEXT).select("page_id", "node_id", "parent_id", "tag", F.coalesce("attrs", F.create_map().cast("map<string,string>")).alias("attrs"))
-    return elements.groupBy("page_id").applyInArrow(match, MATCHES)
+    asked = index.attributes
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            pages, ids, parents, tags, *values = [column.to_pylist() for column in batch.columns]
+            attributes = ({name: v for name, v in zip(asked, found, strict=True) if v is not None} for found in zip(*values, strict=True))
+            yield from zip(pages, ids, parents, tags, attributes, strict=True)
+
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Pages arrive whole and one after the other, but a batch may end within one.
+        found = ((page, *hit) for page, elements in groupby(read(batches), key=itemgetter(0)) for hit in index.match(e[1:] for e in elements))
+        while rows := list(islice(found, 10_000)):
+            pages, ids, names = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pages, pa.int64()), pa.array(ids, pa.int32()), pa.array(names, pa.string())], ["page_id", "node_id", "selector"])
+
+    values = [F.col("attrs")[name].alias(f"value_{i}") for i, name in enumerate(asked)]
+    elements = nodes.where(F.col("tag") != TEXT).select("page_id", "node_id", "parent_id", "tag", *values)
+    return elements.repartition("page_id").sortWithinPartitions("page_id", "node_id").mapInArrow(match, MATCHES)

@@ -7,7 +7,7 @@ import pytest
 from gleaner.operators.cards import CARD_RECIPES, read_cards
 from gleaner.operators.dom import shred_pages
 from gleaner.operators.recipes import filter_people
-from gleaner.operators.selectors import SelectorIndex
+from gleaner.operators.selectors import SelectorIndex, match_selectors
 
 SITE = "https://vale.example.edu/staff"
 PAGES = {
@@ -62,3 +62,18 @@ def test_selectors():
     assert len({r.name for r in CARD_RECIPES}) == len(CARD_RECIPES) == 20
     with pytest.raises(ValueError, match="selector step"):
         SelectorIndex({"bad": "div:first"})
+
+
+def test_pages_are_matched_in_one_stream(spark):
+    """Batches of two rows end within a page, and rows arrive in any order."""
+    page = [(1, 0, "div", {"class": "a"}), (2, 1, "p", {}), (3, 2, "i", {"id": "z"}), (4, 0, "p", None)]
+    nodes = spark.createDataFrame([(k, *element) for element in reversed(page) for k in (7, 8, 9)], "page_id long, node_id int, parent_id int, tag string, attrs map<string,string>")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = match_selectors(nodes, {"deep": "div.a i[id=z]", "p": "div > p"})
+        assert sorted(map(tuple, found.collect())) == [(k, *hit) for k in (7, 8, 9) for hit in ((2, "p"), (3, "deep"))]
+        # A group of its own for every page costs more than matching it.
+        assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)

@@ -7,7 +7,8 @@ import json
 
 import pytest
 
-from gleaner.plans import directory
+from gleaner.operators.cells import table_cells_full
+from gleaner.plans import common, directory
 
 HOST = "https://www.{}.example.edu"
 
@@ -69,3 +70,17 @@ def test_school_statistics(spark, collection):
     found = {r.school_id: tuple(r)[1:] for r in directory.school_statistics_job(spark, collection).collect()}
     assert found.pop(2) == (True, "OH", 100, 9.5, None, 0, 2, 50.0)
     assert found == {i: (False, None, None, None, None, 0, 0, None) for i in (1, 3, 4, 5, 6)}
+
+
+def test_cells_of_all_layouts_are_built_together(spark, collection, monkeypatch):
+    built = []
+
+    def build(nodes):
+        built.append(nodes)
+        return table_cells_full(nodes)
+
+    for module in (common, directory):
+        monkeypatch.setattr(module, "table_cells_full", build)
+    # Nobody stands on the latest pages, only in the feed.
+    assert {r.layout for r in directory.extract_staff_job(spark, collection).collect()} == {"staff feed"}
+    assert len(built) == 1

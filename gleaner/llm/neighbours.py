@@ -4,6 +4,9 @@ Vectors of length 1 are projected on random Gaussian directions; the cell of eac
 makes up the bucket key of a table. A query visits its own bucket and those next to it in the order in which
 they are likely to hold near vectors: the closer the query lies to the border that leads there, the sooner. What
 the visited buckets hold is scored exactly on the original vectors.
+
+The most promising buckets are visited first. The others then only report vectors that are at least as near as the
+k-th one found so far, so that the number of reported vectors follows the number of queries, whatever the buckets hold.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from gleaner.llm.vectors import as_matrix, usable_vectors
 from gleaner.session import cut_lineage
 
 BLOCK = 4096  # vectors of a bucket that a query is compared with at once
+QUERIES_AT_ONCE = 512
+FIRST_PROBES = 8  # buckets of each table that are visited before the others
 
 
 @dataclass(frozen=True)
@@ -51,15 +56,15 @@ class HashTables:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         return self.keys(np.floor(self.project(vectors)))
 
-    def visits(self, vectors: np.ndarray) -> np.ndarray:
-        """Keys of the buckets that each query visits: by query, the most promising ones of each table."""
+    def visits(self, vectors: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
+        """Keys of the buckets that each query visits, by query: of each table, those from ``first`` to ``last`` by promise."""
         steps = np.array(list(product((-1, 0, 1), repeat=self.directions)))
         places = self.project(vectors)
         cells = np.floor(places)
         down = places - cells
         # The squared distance to the borders that a step crosses, summed over the directions.
         costs = down**2 @ (steps == -1).T + (1 - down) ** 2 @ (steps == 1).T
-        best = np.argsort(costs, axis=2, kind="stable")[:, :, : self.probes]
+        best = np.argsort(costs, axis=2, kind="stable")[:, :, first : self.probes if last is None else last]
         return self.keys(cells[:, :, None, :] + steps[best]).reshape(len(vectors), -1)
 
 
@@ -72,6 +77,60 @@ def _keys_of(method) -> object:
     return keys
 
 
+def best_of(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of each query's ``k`` best ids in these arrays, every id once, ties to the smaller id."""
+    order = np.lexsort((ids, queries))
+    again = (np.diff(queries[order], prepend=-1) == 0) & (np.diff(ids[order], prepend=-1) == 0)
+    order = order[~again]
+    order = order[np.lexsort((ids[order], -scores[order].round(12), queries[order]))]
+    asked = queries[order]
+    return order[np.arange(len(order)) - np.searchsorted(asked, asked) < k]
+
+
+def score_visits(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest candidates at the places that each query visits, if they are at least as near as its ``least``.
+
+    ``queries`` holds ``query_id``, ``embedding``, ``least`` and ``places``; ``candidates`` holds ``vec_id``,
+    ``embedding`` and ``place``, a row for every place where a vector stands. It is reported once.
+    """
+    found = [np.zeros((2, 0), np.int64)]
+    scores = [np.zeros(0)]
+    ids, query_ids = candidates["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+    vectors, asked = as_matrix(candidates["embedding"]), as_matrix(queries["embedding"])
+    if len(ids) and len(query_ids):
+        least = queries["least"].to_numpy()
+        unit, asked_unit = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (vectors, asked))
+        by_place = np.argsort(candidates["place"].to_numpy(), kind="stable")
+        places, starts = np.unique(candidates["place"].to_numpy()[by_place], return_index=True)
+        ends = np.append(starts[1:], len(by_place))
+        sought = queries["places"].combine_chunks()
+        asking = np.repeat(np.arange(len(query_ids)), sought.value_lengths().to_numpy())
+        at = np.searchsorted(places, sought.flatten().to_numpy()).clip(max=len(places) - 1)
+        held = places[at] == sought.flatten().to_numpy()
+        at, asking = at[held], asking[held]
+        order = np.argsort(at, kind="stable")
+        for visitors in np.split(order, np.flatnonzero(np.diff(at[order])) + 1) if len(order) else []:
+            here = by_place[starts[at[visitors[0]]] : ends[at[visitors[0]]]]
+            for start in range(0, len(visitors), QUERIES_AT_ONCE):
+                some = asking[visitors[start : start + QUERIES_AT_ONCE]]
+                near = asked_unit[some] @ unit[here].T
+                near[query_ids[some][:, None] == ids[here]] = -np.inf
+                # The bound was rounded in another way.
+                rows, columns = np.nonzero(near >= least[some][:, None] - 1e-9)
+                pairs, values = np.stack([some[rows], here[columns]]), near[rows, columns]
+                if len(here) > k:
+                    best = best_of(pairs[0], ids[pairs[1]], values, k)
+                    pairs, values = pairs[:, best], values[best]
+                found.append(pairs)
+                scores.append(values)
+    (q, c), values = np.concatenate(found, axis=1), np.concatenate(scores)
+    best = best_of(q, ids[c], values, k)
+    q, c = q[best], c[best]
+    one, other = (asked[q], vectors[c]) if len(best) else (np.zeros((0, 1)), np.zeros((0, 1)))
+    exact = (other * one).sum(axis=1) / np.sqrt((other**2).sum(axis=1) * (one**2).sum(axis=1))
+    return pa.table([query_ids[q].astype(np.int64), ids[c].astype(np.int64), exact], names=["query_id", "vec_id", "score"])
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, tables: HashTables) -> DataFrame:
     """The ``k`` nearest candidates found for each query: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
@@ -83,50 +142,33 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, tables: HashTable
     indexed = candidates.withColumn("copy", copies).filter(F.col("copy") <= k + 1).select("vec_id", "embedding", F.explode(_keys_of(tables.buckets)("embedding")).alias("bucket"))
     indexed = cut_lineage(indexed, "index")
     blocks = cut_lineage(indexed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "bucket-blocks")
-    probes = queries.select(F.col("vec_id").alias("query_id"), "embedding", F.explode(_keys_of(tables.visits)("embedding")).alias("bucket"))
-    probes = probes.join(blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own_blocks = blocks.select(F.col("bucket").alias("bucket"), F.col("blocks").alias("own_blocks"))
-    placed = indexed.join(own_blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("own_blocks")).cast("int"))
     # Small buckets share a task: its groups are as large as a block on average.
     groups = -(-indexed.count() // BLOCK) or 1
-    group = F.pmod(F.xxhash64("bucket", "block"), F.lit(groups)).alias("group")
-
-    def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        if queries.num_rows and candidates.num_rows:
-            ids, query_ids = candidates["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-            vectors, asked = as_matrix(candidates["embedding"]), as_matrix(queries["embedding"])
-            unit, asked_unit = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (vectors, asked))
-            own, sought = (np.stack([t["bucket"].to_numpy(), t["block"].to_numpy()]) for t in (candidates, queries))
-            by_bucket, by_query = np.lexsort(own), np.lexsort(sought)
-            own, sought = own[:, by_bucket], sought[:, by_query]
-            cuts = [0, *(np.flatnonzero((sought[:, 1:] != sought[:, :-1]).any(axis=0)) + 1), sought.shape[1]]
-            starts = {key: i for i, key in reversed(list(enumerate(zip(*own.tolist(), strict=True))))}
-            ends = {key: i + 1 for i, key in enumerate(zip(*own.tolist(), strict=True))}
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                key = (int(sought[0, a]), int(sought[1, a]))
-                if key not in starts:
-                    continue
-                here, asking = by_bucket[starts[key] : ends[key]], by_query[a:b]
-                near = asked_unit[asking] @ unit[here].T
-                for row, query in zip(near, asking, strict=True):
-                    found.setdefault(int(query_ids[query]), []).append((here, row))
-        rows: list[tuple[np.ndarray, ...]] = []
-        for query, parts in found.items():
-            places, row = (np.concatenate(x) for x in zip(*parts, strict=True))
-            places, row = places[ids[places] != query], row[ids[places] != query]
-            order = np.lexsort((ids[places], -row.round(12)))
-            best = places[order[: tables.tables * (k + 1)]]
-            one = asked[np.flatnonzero(query_ids == query)[0]]
-            exact = (vectors[best] * one).sum(axis=1) / np.sqrt((vectors[best] ** 2).sum(axis=1) * (one**2).sum())
-            rows.append((np.full(len(best), query), ids[best], exact))
-        columns = [np.concatenate([r[i] for r in rows]) if rows else np.zeros(0) for i in range(3)]
-        return pa.table([columns[0].astype(np.int64), columns[1].astype(np.int64), columns[2]], names=["query_id", "vec_id", "score"])
-
-    schema = "query_id long, vec_id long, score double"
-    found = probes.withColumn("group", group).groupBy("group").cogroup(placed.withColumn("group", group).groupBy("group")).applyInArrow(score, schema)
+    place = F.xxhash64("bucket", "block").alias("place")
+    group = F.pmod("place", F.lit(groups)).alias("group")
+    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
+    placed = indexed.join(blocks, "bucket").withColumn("block", block).select("vec_id", "embedding", place).withColumn("group", group)
+
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).filter(F.col("rank") <= k)
+
+    def visit(asking: DataFrame, first: int, last: int) -> DataFrame:
+        """What the queries ``(query_id, embedding, least)`` find in some of their buckets that is at least as near as ``least``."""
+        keys = _keys_of(lambda vectors: tables.visits(vectors, first, last))
+        probes = asking.select("query_id", F.explode(keys("embedding")).alias("bucket")).join(blocks, "bucket")
+        probes = probes.select("query_id", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")).select("query_id", place)
+        # A query goes to each task once, with all places that it visits there.
+        visits = probes.groupBy("query_id", group).agg(F.collect_list("place").alias("places")).join(asking, "query_id")
+        return visits.groupBy("group").cogroup(placed.groupBy("group")).applyInArrow(lambda asking, held: score_visits(asking, held, k), "query_id long, vec_id long, score double")
+
+    asking = queries.select(F.col("vec_id").alias("query_id"), "embedding")
+    first = min(FIRST_PROBES, tables.probes)
+    close = cut_lineage(best(visit(asking.withColumn("least", F.lit(-2.0)), 0, first)).select("query_id", "vec_id", "score", "rank"), "close")
+    kth = close.filter(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
+    bounded = asking.join(kth, "query_id", "left").select("query_id", "embedding", F.coalesce("kth", F.lit(-2.0)).alias("least"))
+    return best(close.drop("rank").union(visit(bounded, first, tables.probes))).select("query_id", "rank", "vec_id", "score")
 
 
 def search_every_fiftieth(embeddings: DataFrame) -> DataFrame:

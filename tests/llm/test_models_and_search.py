@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -118,3 +119,17 @@ def test_nearest_neighbours_reach_brute_force(spark, vectors):
     place = {v: i for i, v in enumerate(ids)}
     assert all(r.score == pytest.approx(unit[place[r.query_id]] @ unit[place[r.vec_id]], abs=1e-12) for r in found)
     assert neighbours.search_every_fiftieth(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_visits_report_only_vectors_within_reach():
+    draw = np.random.default_rng(4)
+    vectors = draw.standard_normal((500, 8))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit[1:] @ unit[0]
+    bound = np.sort(cosines)[-3]
+    # Every vector stands at three places, and the query visits all of them.
+    held = pa.table({"vec_id": np.tile(np.arange(500), 3), "embedding": [list(v) for v in vectors] * 3, "place": np.arange(1500) % 7})
+    for least, reported in ((-2.0, 5), (bound, 3)):
+        asking = pa.table({"query_id": [0], "embedding": [list(vectors[0])], "least": [least], "places": [list(range(9))]})
+        found = neighbours.score_visits(asking, held, 5)
+        assert found["vec_id"].to_pylist() == list(1 + np.argsort(-cosines)[:reported])

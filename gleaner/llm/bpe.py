@@ -1,18 +1,18 @@
 """Byte-level BPE encoding by dynamic programming over prefixes, and decoding.
 
-For every prefix of a piece of text, exactly one token can end its encoding. An automaton over the vocabulary
-finds the tokens that end at each place; a token is the right one if the token that ends the prefix before it
-stays apart from it, which depends on the two tokens alone. Following these last tokens back from the end of
-the piece gives its ids without merging anything.
+For every prefix of a piece of text, exactly one token can end its encoding. A token is the right one if the token
+that ends the prefix before it stays apart from it, which depends on the two tokens alone. Prefixes are tried with
+the longest tokens first, and those that lead nowhere are remembered, so that each is left at most once. This gives
+the ids of a piece without merging anything.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 LOOSE_BLANK = re.compile(r" (?=\s|$)")
 # Entries of a worker's caches that were used lately; as many older ones stay until these are full.
-CACHED_CHUNKS, CACHED_PIECES, CACHED_PAIRS = 160_000, 60_000, 40_000
+CACHED_CHUNKS, CACHED_PIECES, CACHED_PAIRS = 160_000, 60_000, 100_000
 CACHED_LETTERS = 32  # longer strings are rare and encoded anew each time
 TEXTS_AT_ONCE = 500
 
@@ -46,11 +46,12 @@ class _Recent(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        if not isinstance(key, str) or len(key) <= CACHED_LETTERS:
-            if len(self) >= self.size:
-                self.older = dict(self)
-                self.clear()
-            self[key] = value
+            if isinstance(key, str) and len(key) > CACHED_LETTERS:
+                return value
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -76,13 +77,13 @@ class Vocabulary:
             self.merged_at[pair] = rank
             if self.made_at[made] < 0:
                 self.made_at[made], self.halves[made] = rank, pair
-        self.automaton = ahocorasick.Automaton()
-        for token, i in ids.items():
-            if token not in self.special:
-                self.automaton.add_word(self.tokens[i].decode("latin-1"), (i, len(self.tokens[i])))
-        self.automaton.make_automaton()
+        self.token_at = {self.tokens[i]: i for token, i in ids.items() if token not in self.special}
+        # How long a token that begins with three given bytes can be.
+        self.reach: dict[bytes, int] = {}
+        for token in self.token_at:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.apart = _Recent(lambda pair: self.stay_apart(*pair), CACHED_PAIRS)
+        self.apart = _Recent(lambda pair: self.stay_apart(pair >> 32, pair & 0xFFFFFFFF), CACHED_PAIRS)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves two tokens that stand side by side as they are.
@@ -103,23 +104,27 @@ class Vocabulary:
                 before, right = made_right + 1, self.halves[right][0]
 
     def encode_piece(self, piece: str) -> list[int]:
-        data = piece.encode().decode("latin-1")
-        last: list[tuple[int, int] | None] = [None] * (len(data) + 1)
-        for end, (token, size) in self.automaton.iter(data):
-            start = end + 1 - size
-            if last[end + 1] is not None:
-                continue
-            if start:
-                if last[start] is None:
-                    continue
-                if not self.apart[last[start][0], token]:
-                    continue
-            last[end + 1] = (token, start)
-        ids, at = [], len(data)
-        while at:
-            token, at = last[at]
-            ids.append(token)
-        return ids[::-1]
+        data, token_at, reach, apart = piece.encode(), self.token_at, self.reach, self.apart
+        size = len(data)
+        ids: list[int] = []
+        starts: list[int] = []
+        dead: set[int] = set()  # places from which no encoding goes on
+        start, end = 0, reach.get(data[:3], 2)
+        while start < size:
+            if end > size:
+                end = size
+            token = token_at.get(data[start:end])
+            if token is not None and end not in dead and (not ids or apart[ids[-1] << 32 | token]):
+                ids.append(token)
+                starts.append(start)
+                start, end = end, end + reach.get(data[end : end + 3], 2)
+            elif end > start + 1:
+                end -= 1
+            else:
+                dead.add(start)
+                ids.pop()
+                start, end = starts.pop(), start - 1
+        return ids
 
 
 class _Encoder:
@@ -127,7 +132,7 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.pieces = _Recent(lambda piece: np.array(vocabulary.encode_piece(piece), dtype=np.int32).tobytes(), CACHED_PIECES)
+        self.pieces = _Recent(lambda piece: array("i", vocabulary.encode_piece(piece)).tobytes(), CACHED_PIECES)
         # Text that follows a blank and reaches to the next blank.
         self.chunks = _Recent(lambda chunk: self.encode(" " + chunk), CACHED_CHUNKS)
 

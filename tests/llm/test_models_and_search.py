@@ -29,6 +29,17 @@ def test_token_ids_equal_the_reference_encoder(documents):
     assert [back[i] for i in range(len(texts))] == texts
 
 
+def test_pairs_of_tokens_are_compared_once(monkeypatch):
+    with open(jobs.vocabulary_path(), encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    asked = []
+    monkeypatch.setattr(vocabulary, "stay_apart", lambda *pair: not asked.append(pair))
+    # As many different pairs as a few thousand texts of rare words hold, in turn.
+    for _ in range(2):
+        assert all(vocabulary.apart[left << 32 | right] for left in range(300) for right in range(300))
+    assert len(asked) == 300 * 300
+
+
 def made_up_words(seed: int, syllables: str, words: int) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(syllables.split(), k=draw.randrange(1, 4))) for _ in range(words))

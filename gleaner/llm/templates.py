@@ -25,7 +25,7 @@ from gleaner.session import cut_lineage
 
 FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 # Five tokens or more, up to the first one that ends a sentence; what is left at the end of a line may be shorter.
-SENTENCE = r"""(?s)\s*+(?:\S++\s++){4}(?:\S++(?<![.!?…])(?<![.!?…]["'”»)])\s++)*+\S*+\s*+|.++"""
+SENTENCE = r"""(?s)\s*(?:\S+\s+){4}(?:\S+(?:(?<![.!?…"'”»)])|(?<=["'”»)])(?<![.!?…]["'”»)]))\s+)*+\S*\s*|.+"""
 MIN_TOKENS = 5  # shorter pieces must stand in more documents to recur
 MANY_DOCUMENTS = 5  # that a short line, or one with an open field, must stand in
 HALVES_FROM = 16  # tokens; shorter sentences are compared whole: half of one says too little
@@ -38,11 +38,12 @@ def cut_lines(text: Column) -> Column:
 
     def halve(sentence: Column) -> Column:
         def halves(words: Column) -> Column:
-            half = F.shiftright(F.size(words), 1)
-            first = F.concat(F.array_join(F.slice(words, F.lit(1), half), " "), F.lit(" "))
-            return F.when(F.size(words) >= HALVES_FROM, F.array(first, F.array_join(F.slice(words, half + 1, F.size(words)), " "))).otherwise(F.array(sentence))
+            half = F.shiftright(words, 1)
+            first = F.concat(F.call_function("substring_index", sentence, F.lit(" "), half), F.lit(" "))
+            return F.when(words >= HALVES_FROM, F.array(first, F.call_function("substring_index", sentence, F.lit(" "), half - words))).otherwise(F.array(sentence))
 
-        return F.flatten(F.transform(F.array(F.split(sentence, " ")), halves))
+        words = F.octet_length(sentence) - F.octet_length(F.replace(sentence, F.lit(" "), F.lit(""))) + 1
+        return F.get(F.transform(F.array(words), halves), F.lit(0))
 
     def cut(line: Column) -> Column:
         return F.concat(F.flatten(F.transform(F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0)), halve)), F.array(F.lit("\n")))
@@ -77,20 +78,25 @@ def piece_templates(documents: DataFrame) -> DataFrame:
     """
 
     def describe(pieces: Column, line: Column) -> Column:
-        return F.transform(pieces, lambda piece: F.struct(line.alias("line"), (F.size(pieces) - 1).alias("of"), piece.alias("said")))
+        return F.transform(pieces, lambda piece: F.struct(line.alias("line"), (F.size(pieces) - 1).alias("of"), F.btrim(piece, F.lit(" \t\r\n")).alias("said")))
 
-    keys = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    pieces = documents.select(*keys, F.posexplode(F.flatten(F.transform(cut_lines(F.col("text")), describe))).alias("piece", "found"))
+    def uneven(text: str) -> Column:
+        return reduce(Column.__or__, [F.col(text).contains(space) for space in ("  ", "\t", "\r", "\f", "\v")])
+
+    # What few texts hold is looked for in whole texts first.
+    keys = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), uneven("text").alias("uneven"), F.col("text").rlike("[0-9]").alias("digits")]
+    # The keys stand in a step of their own, or else they are made again for every piece.
+    texts = documents.select(*keys, "text")
+    pieces = texts.select("doc_id", "text_hash", "uneven", "digits", F.posexplode(F.flatten(F.transform(cut_lines(F.col("text")), describe))).alias("piece", "found"))
     place = ["doc_id", "text_hash", "piece", "line", "of"]
-    pieces = pieces.select(*place[:3], "found.line", "found.of", F.btrim("found.said", F.lit(" \t\r\n")).alias("said")).filter("said <> ''")
-    uneven = reduce(Column.__or__, [F.col("said").contains(space) for space in ("  ", "\t", "\r", "\f", "\v")])
-    said = F.when(uneven, F.regexp_replace("said", r"\s+", " ")).otherwise(F.col("said"))
+    pieces = pieces.select(*place[:3], "uneven", "digits", "found.line", "found.of", "found.said").filter("said <> ''")
+    said = F.when(F.col("uneven") & uneven("said"), F.regexp_replace("said", r"\s+", " ")).otherwise(F.col("said"))
     pieces = pieces.withColumn("said", said)
     plain = F.split("said", " ")
     tokens = F.split(F.regexp_replace("said", FIELD, "<*>"), " ")
     # Without enough words around its fields, as in a table of numbers, a piece is compared as it is.
     words = F.size(F.filter(tokens, lambda t: t != "<*>"))
-    tokens = F.when(F.col("said").rlike("[0-9]"), F.when(words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2), tokens).otherwise(plain)).otherwise(plain)
+    tokens = F.when(F.col("digits") & F.col("said").rlike("[0-9]"), F.when(words >= F.greatest(F.lit(MIN_TOKENS), F.size(tokens) / 2), tokens).otherwise(plain)).otherwise(plain)
     parsed = pieces.select(*place, tokens.alias("tokens"))
     found = parsed.select(*place, (F.size("tokens") < MIN_TOKENS).alias("short"), F.posexplode(leaf_templates(F.col("tokens"), F.col("of") == 1)).alias("open", "template"))
     return found.select(*place, "template", (F.col("short") | (F.col("open") > 0)).alias("weak"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gleaner.llm import jaccard, mixing, shards, templates
@@ -185,3 +186,13 @@ def test_lines_that_differ_in_one_field_share_a_template(documents, prose):
     assert found == {i: text if i == 0 else prose(i, 20) for i, text in rows}
     few = {r.doc_id: r.text for r in templates.drop_recurring_lines(documents(rows[:4])).collect()}
     assert few == dict(rows[:4])
+
+
+def test_long_sentences_are_cut_in_the_middle_and_join_again(documents):
+    words = [f"w{i}" for i in range(17)]
+    texts = [" ".join(words), "  ".join(words[:9]) + " ", " ".join(words[:15]), 'He said: "Come here now." Then we all went home.\n\n', ""]
+    found = documents([*enumerate(texts)]).select("doc_id", templates.cut_lines(F.col("text")).alias("lines")).collect()
+    cut = {r.doc_id: [piece for line in r.lines for piece in line] for r in found}
+    assert ["".join(cut[i]) for i in range(len(texts))] == [text + "\n" for text in texts]
+    assert cut[0] == [" ".join(words[:8]) + " ", " ".join(words[8:]), "\n"]
+    assert [len(cut[i]) for i in range(1, 4)] == [3, 2, 5]

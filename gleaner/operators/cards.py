@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gleaner.functions.text import strip
 from gleaner.functions.urls import resolve_url
 from gleaner.operators.dom import TEXT
-from gleaner.operators.recipes import record_tokens
+from gleaner.operators.recipes import DEFAULT_RECIPES, record_tokens
 from gleaner.operators.selectors import match_selectors
 from gleaner.session import cut_lineage
 
@@ -75,6 +75,12 @@ def _compile(recipes: list[CardRecipe]) -> tuple[dict[str, str], list[tuple]]:
     return selectors, rules
 
 
+def record_selectors() -> dict[str, str]:
+    """The elements that hold one person each in any of the library's recipes."""
+    by_class = {recipe: f"{tag}.{cls}" for recipe, tag, cls, *_ in DEFAULT_RECIPES}
+    return by_class | {recipe.name: recipe.record for recipe in CARD_RECIPES}
+
+
 def read_cards(pages: DataFrame, nodes: DataFrame, recipes: list[CardRecipe] | None = None) -> DataFrame:
     """People of all elements that a recipe matches, before ``filter_people``, whose settings are added as columns.
 

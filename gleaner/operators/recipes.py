@@ -69,12 +69,12 @@ def extract_with_recipes(pages: DataFrame, nodes: DataFrame, recipes: DataFrame)
     profile_link, recipe, plus the recipe's filter settings.
     """
     elements = nodes.where(F.col("tag") != TEXT).select(
-        "page_id", F.col("node_id").alias("record_id"), "tag", class_tokens().alias("cls_tokens"),
-        F.coalesce(F.col("attrs")["class"], F.lit("")).alias("cls_attr"),
-    )
-    matched = elements.join(F.broadcast(recipes), "tag").where(
+        "page_id", F.col("node_id").alias("record_id"), "tag", F.col("attrs")["class"].alias("cls_attr"),
+    ).where("cls_attr is not null")
+    # Most elements with a recipe's tag don't even contain its class; only the others are split into classes.
+    matched = elements.join(F.broadcast(recipes), "tag").where(F.col("cls_attr").contains(F.col("cls"))).where(
         F.when(F.col("cls").contains(" "), F.col("cls_attr") == F.col("cls")).otherwise(
-            F.array_contains(F.col("cls_tokens"), F.col("cls"))
+            F.array_contains(class_tokens(F.col("cls_attr")), F.col("cls"))
         )
     )
     tokens = record_tokens(nodes, matched)

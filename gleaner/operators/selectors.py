@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.operators.dom import TEXT
+from gleaner.operators.dom import TEXT, _TreeBuilder
 
 STEP = re.compile(r"^([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?$")
 MATCHES = "page_id long, node_id int, selector string"
@@ -76,6 +76,12 @@ class SelectorIndex:
             # Elements without a match of their own share their parent's set.
             below[node] = waiting | open_here if open_here else waiting
 
+    def matches_page(self, page: _TreeBuilder) -> bool:
+        """Whether any element of a parsed page matches a selector."""
+        nodes = zip(range(len(page.tags)), page.parents, page.tags, page.attrs)
+        elements = ((node, parent, tag, dict(attributes)) for node, parent, tag, attributes in nodes if attributes is not None)
+        return next(self.match(elements), None) is not None
+
 
 def match_selectors(nodes: DataFrame, selectors: dict[str, str]) -> DataFrame:
     """Every element that a selector matches: ``page_id``, ``node_id``, ``selector`` (its name)."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gleaner.operators.cards import CARD_RECIPES, read_cards
+from gleaner.operators.cards import CARD_RECIPES, read_cards, record_selectors
 from gleaner.operators.dom import shred_pages
 from gleaner.operators.recipes import filter_people
 from gleaner.operators.selectors import SelectorIndex, match_selectors
@@ -77,3 +77,11 @@ def test_pages_are_matched_in_one_stream(spark):
         assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
+def test_only_pages_with_a_record_are_kept(spark):
+    rows = [(i, f"<html><body>{html}</body></html>") for i, (html, _) in enumerate(PAGES.values())]
+    rows.append((99, '<div class="big person"><p>Ann Lee</p></div>'))
+    wanted = SelectorIndex(record_selectors()).matches_page
+    kept = shred_pages(spark.createDataFrame(rows, "page_id long, body string"), wanted).select("page_id").distinct().collect()
+    assert {r.page_id for r in kept} == {i for i, _ in rows} - {list(PAGES).index("nothing")}
